@@ -26,11 +26,12 @@ from segmentflow.operators import timeline
 CENSUS_KEYS = ("segment_type", "user_segment")
 
 
-def census_from_intervals(iv: DataFrame, keys: Sequence[str] = CENSUS_KEYS) -> DataFrame:
-    """Count, per day and key, the intervals ``[start_date, end_date)`` covering it.
+def endpoint_deltas(iv: DataFrame, keys: Sequence[str] = CENSUS_KEYS) -> DataFrame:
+    """+1 at each interval start and -1 at each end, summed per key and date.
 
-    ``iv`` must hold non-empty intervals; any extra grouping columns (for
-    example ``country``) can be passed in ``keys``.
+    ``iv`` must hold non-empty intervals ``[start_date, end_date)``. The sum
+    runs as a partial aggregate before the shuffle, so the output has at
+    most one row per key and date whatever the input size.
     """
     keys = list(keys)
     endpoints = iv.select(
@@ -42,7 +43,13 @@ def census_from_intervals(iv: DataFrame, keys: Sequence[str] = CENSUS_KEYS) -> D
             )
         ),
     )
-    deltas = endpoints.groupBy(*keys, "d").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+    return endpoints.groupBy(*keys, "d").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+
+
+def census_from_deltas(deltas: DataFrame, keys: Sequence[str] = CENSUS_KEYS) -> DataFrame:
+    """Census rows from end-point deltas: a running sum per key, then each
+    positive total expanded up to the day before the next end-point."""
+    keys = list(keys)
     w = Window.partitionBy(*keys).orderBy("d")
     running = deltas.select(
         *keys,
@@ -57,6 +64,15 @@ def census_from_intervals(iv: DataFrame, keys: Sequence[str] = CENSUS_KEYS) -> D
     )
 
 
+def census_from_intervals(iv: DataFrame, keys: Sequence[str] = CENSUS_KEYS) -> DataFrame:
+    """Count, per day and key, the intervals ``[start_date, end_date)`` covering it.
+
+    ``iv`` must hold non-empty intervals; any extra grouping columns (for
+    example ``country``) can be passed in ``keys``.
+    """
+    return census_from_deltas(endpoint_deltas(iv, keys), keys)
+
+
 def daily_census(log: DataFrame, as_of: dt.date, clip: bool = False) -> DataFrame:
     """Users per segment per day from a canonical observation log.
 

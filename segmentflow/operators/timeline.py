@@ -169,7 +169,11 @@ def first_segment(log: DataFrame) -> DataFrame:
 
 def intervals(log: DataFrame, as_of: dt.date) -> DataFrame:
     """Non-empty intervals of distinct observations: the days each is held."""
-    obs = timeline_neighbours(log)
+    return intervals_of(timeline_neighbours(log), as_of)
+
+
+def intervals_of(obs: DataFrame, as_of: dt.date) -> DataFrame:
+    """Non-empty intervals from observations that already have neighbours."""
     return obs.select(
         "user_id",
         "segment_type",
