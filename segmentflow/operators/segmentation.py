@@ -80,8 +80,9 @@ def activity_profiles(daily: DataFrame, accounts: DataFrame, last_run: dt.date,
 
     ``daily`` holds (user_id, activity_date, plays, seconds) from
     de-duplicated listens; ``accounts`` the user ids to profile. Output:
-    user_id, run_date, active_days, active_weeks, seconds, plays, with
-    zeros for accounts without activity in a window.
+    user_id, run_date, active_days, active_weeks, seconds, plays and
+    recent_days (active days in the last week), with zeros for accounts
+    without activity in a window.
     """
     first_start = last_run - dt.timedelta(days=WEEK_DAYS * (runs - 1) + PERIOD_DAYS)
     gap = F.datediff(F.lit(last_run), F.col("activity_date"))
@@ -101,6 +102,7 @@ def activity_profiles(daily: DataFrame, accounts: DataFrame, last_run: dt.date,
         F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), week - 1))).cast("int").alias("active_weeks"),
         F.sum("seconds").cast("long").alias("seconds"),
         F.sum("plays").cast("long").alias("plays"),
+        F.count(F.when(week == 1, 1)).cast("int").alias("recent_days"),
     )
     grid = accounts.select("user_id").select("user_id", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("_k"))
     return grid.join(per_run, ["user_id", "_k"], "left").select(
@@ -110,6 +112,7 @@ def activity_profiles(daily: DataFrame, accounts: DataFrame, last_run: dt.date,
         F.coalesce("active_weeks", F.lit(0)).cast("int").alias("active_weeks"),
         F.coalesce("seconds", F.lit(0)).cast("long").alias("seconds"),
         F.coalesce("plays", F.lit(0)).cast("long").alias("plays"),
+        F.coalesce("recent_days", F.lit(0)).cast("int").alias("recent_days"),
     )
 
 

@@ -109,9 +109,11 @@ def _join(root: str, name: str) -> str:
 # --- census and transitions ---------------------------------------------
 
 def daily_census_job(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Recompute the census from the whole log and replace the census table."""
+    """Recompute the census from the whole log and replace the census table.
+
+    The first commit creates the table; later ones replace it atomically.
+    """
     table = VersionedTable(spark, _join(output, "census"), {"data": schemas.CENSUS})
-    table.ensure(schemas.CENSUS)
     log = facts.canonical_log(tables.segment_facts(spark, folder))
     table.commit(census.daily_census(log, as_of), {"as_of": as_of})
     return table.read()
@@ -122,7 +124,6 @@ def daily_transitions_job(spark: SparkSession, folder: str, output: str, as_of:
     """Recompute transitions and replace the whole table, so no earlier run's
     terminal rows (dated by an earlier ``as_of``) remain."""
     table = VersionedTable(spark, _join(output, "transitions"), {"data": schemas.TRANSITIONS})
-    table.ensure(schemas.TRANSITIONS)
     log = facts.canonical_log(tables.segment_facts(spark, folder))
     counts = transitions.daily_transitions(log, as_of, label).withColumn("users", F.col("users").cast("long"))
     table.commit(counts, {"as_of": as_of, "label": label})

@@ -51,7 +51,9 @@ def activity_profiles_at(spark: SparkSession, folder: str, as_of: dt.date, runs:
 
 
 def activity_profile(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return activity_profiles_at(spark, folder, as_of).drop("run_date")
+    return activity_profiles_at(spark, folder, as_of).select(
+        "user_id", "active_days", "active_weeks", "seconds", "plays"
+    )
 
 
 def value_segment_assignment(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -207,3 +207,19 @@ def flow_graph_document(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     log = observation_log(spark, folder).where(F.col("segment_type") == F.lit(scheme))
     flows = transitions.flow_totals(transitions.daily_transitions(log, as_of))
     return graph.document(graph.nodes(flows), graph.edges(flows))
+
+
+# --- transition matrices -------------------------------------------------
+
+def segment_steady_state(spark: SparkSession, folder: str) -> DataFrame:
+    from segmentflow.operators import markov
+
+    log = observation_log(spark, folder)
+    return markov.steady_state(log, transitions.segment_moves(log))
+
+
+def segment_census_forecast(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                            weeks: int = 12) -> DataFrame:
+    from segmentflow.operators import markov
+
+    return markov.census_forecast(observation_log(spark, folder), as_of, weeks)
