@@ -119,6 +119,17 @@ def daily_census_job(spark: SparkSession, folder: str, output: str, as_of: dt.da
     return table.read()
 
 
+def census_text_export(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Write the census as tab-separated text lines into ``output``, replacing it.
+
+    Lines carry no header; a null segment is written ``\\N`` as in the old
+    text format. The lines are returned as read back from the files.
+    """
+    log = facts.canonical_log(tables.segment_facts(spark, folder))
+    census.text_lines(census.daily_census(log, as_of)).write.mode("overwrite").text(output)
+    return spark.read.text(output).withColumnRenamed("value", "line")
+
+
 def daily_transitions_job(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF,
                           label: str = transitions.TERMINAL_LABEL) -> DataFrame:
     """Recompute transitions and replace the whole table, so no earlier run's

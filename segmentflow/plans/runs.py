@@ -22,6 +22,10 @@ def run_daily_census(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_census_job(spark, folder, new_job_folder(spark, "census"))
 
 
+def run_census_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.census_text_export(spark, folder, new_job_folder(spark, "census_text"))
+
+
 def run_daily_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_transitions_job(spark, folder, new_job_folder(spark, "transitions"))
 
