@@ -1,7 +1,9 @@
 """Listening events: de-duplication and per-user daily totals.
 
 A listen can be delivered more than once; copies share ``listen_id`` and all
-values except ``received_at``. Every listening metric counts a listen once.
+values except ``received_at``. Every listening metric counts a listen once,
+identifying it by all of those values (an id reused for a different event is
+a different listen).
 """
 
 from __future__ import annotations
@@ -27,16 +29,27 @@ def period_filter(listens: DataFrame, start: dt.date | None, end: dt.date | None
 
 
 def unique_listens(listens: DataFrame, columns: tuple[str, ...] = LISTEN_COLUMNS) -> DataFrame:
-    """One row per ``listen_id`` with its values and earliest arrival.
+    """One row per listen with its earliest arrival (``arrived_at``).
 
-    Grouping by the listen id spreads the work evenly whatever the user
-    skew, and the partial aggregate drops map-side copies before the shuffle.
+    Copies of a listen agree on every column except ``received_at``, so
+    the listen's identity is all of those columns together: a listen id
+    reused for a different event is not mistaken for a copy. The partial
+    aggregate drops map-side copies before the shuffle, and the key includes
+    the listen id, so the work spreads evenly whatever the user skew.
     """
-    others = [c for c in columns if c != "listen_id"]
-    aggs = [F.any_value(c).alias(c) for c in others]
+    keys = [c for c in columns if c in listens.columns]
     if "received_at" in listens.columns:
-        aggs.append(F.min("received_at").alias("arrived_at"))
-    return listens.groupBy("listen_id").agg(*aggs)
+        return listens.groupBy(*keys).agg(F.min("received_at").alias("arrived_at"))
+    return listens.select(*keys).distinct()
+
+
+def same_listen(left: DataFrame, right: DataFrame, columns: tuple[str, ...] = LISTEN_COLUMNS) -> F.Column:
+    """Null-safe join condition matching the same listen in two DataFrames."""
+    cond = None
+    for c in columns:
+        part = left[c].eqNullSafe(right[c])
+        cond = part if cond is None else cond & part
+    return cond
 
 
 def device_family(c: str = "device") -> F.Column:

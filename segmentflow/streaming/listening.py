@@ -2,10 +2,11 @@
 the stream of listening events.
 
 Copies of one listen can arrive in different micro-batches and weeks late.
-Each micro-batch is de-duplicated on ``listen_id`` against the stored set of
-listens already counted, only genuinely new listens are added, and the
-totals of the (user, day) pairs they touch are recomputed from the stored
-listens, so redeliveries count once and nothing is dropped for lateness.
+Each micro-batch is de-duplicated against the stored set of listens already
+counted (a listen is identified by every column but ``received_at``); only
+genuinely new listens are added, and the totals of the (user, day) pairs
+they touch are recomputed from the stored listens, so redeliveries count
+once and nothing is dropped for lateness.
 Every stored version records its micro-batch id, so a batch replayed after
 a restart is skipped.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from segmentflow.operators import segmentation
 from segmentflow.plans.store import VersionedTable
-from segmentflow.sources.listening import daily_activity, unique_listens
+from segmentflow.sources.listening import daily_activity, same_listen, unique_listens
 
 SEEN_SCHEMA = T.StructType(
     [
@@ -75,7 +76,7 @@ def apply_listens(spark: SparkSession, root: str, batch: DataFrame, meta: dict,
     fresh = unique_listens(batch).select(*SEEN_SCHEMA.fieldNames())
     if store.exists():
         seen = store.read("seen")
-        new = fresh.join(seen.select("listen_id"), "listen_id", "left_anti")
+        new = fresh.join(seen, same_listen(fresh, seen), "left_anti")
         new = store.write_part(version, "new", new)
         touched = (
             new.where(F.col("user_id").isNotNull())

@@ -7,18 +7,13 @@ query, compared without order; doubles are compared to 1e-9.
 
 from __future__ import annotations
 
-import math
-import os
-
-import duckdb
 import pytest
+from conftest import duck, rows
 
 from segmentflow.plans import segment_reports as R
 from segmentflow.plans import segment_sql as S
 from segmentflow.plans import quality_reports as Q
 
-TABLES = ["segment_facts", "segment_exports", "listens", "listeners", "tracks"]
-
 CASES = {
     "canonical_segment_log": (R.canonical_segment_log, S.CANONICAL_SEGMENT_LOG_SQL),
     "segment_fact_rejects": (R.segment_fact_rejects, S.SEGMENT_FACT_REJECTS_SQL),
@@ -60,27 +55,6 @@ CASES = {
 }
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = f"{folder}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 9) if not math.isnan(value) else "nan"
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    return value
-
-
-def rows(records) -> list:
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     return f"{data_root}/{request.param}"
