@@ -344,7 +344,7 @@ def census_incremental_refresh(spark: SparkSession, folder: str, root: str, as_o
     last = _last_loaded(store.meta())
     rows = _pending(spark, folder, last, loaded_before)
     apply_to_census(spark, root, rows, as_of, {"last_loaded_at": _max_loaded(rows, last)})
-    return store.read("census")
+    return store.refresh().read("census")
 
 
 def transitions_incremental_refresh(spark: SparkSession, folder: str, root: str, as_of: dt.date = AS_OF,
@@ -355,7 +355,7 @@ def transitions_incremental_refresh(spark: SparkSession, folder: str, root: str,
     last = _last_loaded(store.meta())
     rows = _pending(spark, folder, last, loaded_before)
     apply_to_transitions(spark, root, rows, as_of, label, {"last_loaded_at": _max_loaded(rows, last)})
-    return store.read("transitions")
+    return store.refresh().read("transitions")
 
 
 def current_segment_upsert(spark: SparkSession, folder: str, root: str, days_per_merge: int = 31,
@@ -375,7 +375,7 @@ def current_segment_upsert(spark: SparkSession, folder: str, root: str, days_per
     if through is not None:
         log = log.where(F.col("load_date") <= F.lit(through))
     while True:
-        done = store.meta().get("last_load_date")
+        done = store.refresh().meta().get("last_load_date")
         pending = log if done is None else log.where(F.col("load_date") > F.lit(dt.date.fromisoformat(done)))
         first = pending.agg(F.min("load_date")).first()[0]
         if first is None:
@@ -384,6 +384,6 @@ def current_segment_upsert(spark: SparkSession, folder: str, root: str, days_per
         batch = pending.where(F.col("load_date") <= F.lit(until))
         last = batch.agg(F.max("load_date")).first()[0]
         apply_to_current(spark, root, batch.drop("load_date"), {"last_load_date": last.isoformat()})
-    if not store.exists():
+    if not store.refresh().exists():
         store.commit(spark.createDataFrame([], incremental.CURRENT_SCHEMA), {}, "current")
     return store.read("current")

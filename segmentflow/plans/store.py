@@ -68,6 +68,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas or {}
+        self._log: list[dict] | None = None
 
     @property
     def _log_path(self) -> str:
@@ -77,15 +78,26 @@ class VersionedTable:
         return f"{self.root}/v={version}/{part}"
 
     def commits(self) -> list[dict]:
-        """The commit log, oldest first (one small row per replacement)."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted(
-            ({"version": r.version, "meta": json.loads(r.meta or "{}")} for r in rows if r.version is not None),
-            key=lambda c: c["version"],
-        )
+        """The commit log, oldest first (one small row per replacement).
+
+        The log is read once per instance and kept up to date by
+        :meth:`record`; create a new instance to see other writers' commits.
+        """
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted(
+                ({"version": r.version, "meta": json.loads(r.meta or "{}")} for r in rows if r.version is not None),
+                key=lambda c: c["version"],
+            )
+        return list(self._log)
+
+    def refresh(self) -> "VersionedTable":
+        """Forget the cached commit log, so commits made elsewhere are seen."""
+        self._log = None
+        return self
 
     def current(self) -> dict | None:
         log = self.commits()
@@ -127,6 +139,9 @@ class VersionedTable:
             COMMIT_SCHEMA,
         )
         row.coalesce(1).write.mode("append").json(self._log_path)
+        log = self.commits()
+        log.append({"version": version, "meta": json.loads(json.dumps(meta or {}, default=str))})
+        self._log = sorted(log, key=lambda c: c["version"])
         return version
 
     def commit(self, df: DataFrame, meta: dict | None = None, part: str = DEFAULT_PART) -> int:
