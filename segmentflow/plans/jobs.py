@@ -279,7 +279,6 @@ def apply_to_census(spark: SparkSession, root: str, new_rows: DataFrame, as_of:
     if store.exists():
         before, after, untouched = incremental.split_state(store.read("state"), new_obs)
         after = store.write_part(version, "touched", after)
-        before = store.write_part(version, "previous", before)
         delta = incremental.census_endpoint_delta(before, after, as_of)
         endpoints = store.write_part(
             version, "endpoints", incremental.combine_endpoints(store.read("endpoints"), delta)
@@ -307,7 +306,6 @@ def apply_to_transitions(spark: SparkSession, root: str, new_rows: DataFrame, as
     if store.exists():
         before, after, untouched = incremental.split_state(store.read("state"), new_obs)
         after = store.write_part(version, "touched", after)
-        before = store.write_part(version, "previous", before)
         delta = incremental.transition_delta(before, after, as_of, label)
         store.write_part(
             version, "transitions", incremental.combine_transitions(store.read("transitions"), delta)
