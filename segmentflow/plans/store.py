@@ -1,11 +1,11 @@
 """Stored tables that are replaced atomically and survive stopped runs.
 
 A :class:`VersionedTable` keeps each full replacement in its own numbered
-folder (``v=1``, ``v=2``, ...) and appends one row per successful
-replacement to a commit log (``_commits``). The current table is the
-highest committed version. A run stopped while writing leaves no commit, so
-readers keep seeing the previous version and a rerun simply writes the same
-version again. Everything goes through Spark's own writers, so the same code
+folder (``v=1-<attempt>``, ``v=2-<attempt>``, ...) and appends one row per
+successful replacement to a commit log (``_commits``) naming that folder.
+The current table is the highest committed version. A run stopped while
+writing leaves no commit, so readers keep seeing the previous version, and a
+rerun writes the same version into a fresh folder of its own. Everything goes through Spark's own writers, so the same code
 works on local disk, HDFS or object stores.
 
 Older versions are never deleted by the library; retention is left to the
@@ -69,13 +69,21 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schemas = schemas or {}
         self._log: list[dict] | None = None
+        self._attempt = uuid.uuid4().hex[:12]
 
     @property
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    def _folder(self, version: int) -> str:
+        """Folder of ``version``: the committed one, else this attempt's own."""
+        for c in self.commits():
+            if c["version"] == version and c.get("folder"):
+                return c["folder"]
+        return f"v={version}-{self._attempt}"
+
     def _part_path(self, version: int, part: str) -> str:
-        return f"{self.root}/v={version}/{part}"
+        return f"{self.root}/{self._folder(version)}/{part}"
 
     def commits(self) -> list[dict]:
         """The commit log, oldest first (one small row per replacement).
@@ -89,11 +97,16 @@ class VersionedTable:
             except AnalysisException:
                 rows = []
             self._log = sorted(
-                ({"version": r.version, "meta": json.loads(r.meta or "{}")} for r in rows if r.version is not None),
+                (self._entry(r.version, r.meta) for r in rows if r.version is not None),
                 key=lambda c: c["version"],
             )
         return list(self._log)
 
+    @staticmethod
+    def _entry(version: int, meta_json: str | None) -> dict:
+        meta = json.loads(meta_json or "{}")
+        return {"version": version, "folder": meta.pop("_folder", None), "meta": meta}
+
     def refresh(self) -> "VersionedTable":
         """Forget the cached commit log, so commits made elsewhere are seen."""
         self._log = None
@@ -128,19 +141,24 @@ class VersionedTable:
 
     def write_part(self, version: int, part: str, df: DataFrame) -> DataFrame:
         """Write one part of an uncommitted version and return it read back,
-        which also cuts the lineage of whatever produced it."""
-        df.write.mode("overwrite").parquet(self._part_path(version, part))
+        which also cuts the lineage of whatever produced it.
+
+        Each attempt writes into a folder of its own, so nothing written
+        before (by a stopped run, say) is ever overwritten or deleted.
+        """
+        df.write.mode("errorifexists").parquet(self._part_path(version, part))
         return self.read_version(version, part)
 
     def record(self, version: int, meta: dict | None = None) -> int:
         """Mark ``version`` committed; call after all its parts are written."""
+        stored = json.dumps({**(meta or {}), "_folder": self._folder(version)}, default=str)
         row = self.spark.createDataFrame(
-            [(version, json.dumps(meta or {}, default=str), dt.datetime.now(dt.timezone.utc).isoformat())],
+            [(version, stored, dt.datetime.now(dt.timezone.utc).isoformat())],
             COMMIT_SCHEMA,
         )
         row.coalesce(1).write.mode("append").json(self._log_path)
         log = self.commits()
-        log.append({"version": version, "meta": json.loads(json.dumps(meta or {}, default=str))})
+        log.append(self._entry(version, stored))
         self._log = sorted(log, key=lambda c: c["version"])
         return version
 
