@@ -46,7 +46,8 @@ def day(text: str) -> dt.date:
 
 @pytest.fixture
 def make_log(spark):
-    """Build a canonical log from (user_id, scheme, segment, 'YYYY-MM-DD') tuples."""
+    """Build a canonical log from (user_id, scheme, segment, 'YYYY-MM-DD') tuples
+    made up by each test."""
 
     def build(rows):
         full = [(u, t, s, day(d), dt.datetime(2020, 1, 1)) for (u, t, s, d) in rows]

@@ -8,6 +8,7 @@ from segmentflow.sources import exports, facts
 
 
 def lines(spark, items):
+    """Export lines made up for the test, some deliberately malformed."""
     return spark.createDataFrame(
         [("f.csv", i + 1, text) for i, text in enumerate(items)], "file_name string, line_no long, line string"
     )
