@@ -108,17 +108,25 @@ def _join(root: str, name: str) -> str:
 
 # --- census and transitions ---------------------------------------------
 
-def daily_census_job(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF) -> DataFrame:
+def daily_census_job(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF,
+                     neighbours: DataFrame | None = None) -> DataFrame:
     """Recompute the census from the whole log and replace the census table.
 
     The first commit creates the table; later ones replace it atomically.
+    ``neighbours`` (windowed timelines already written by the caller) saves
+    the timeline shuffle when several jobs share one run.
     """
     table = VersionedTable(spark, _join(output, "census"), {"data": schemas.CENSUS})
-    log = facts.canonical_log(tables.segment_facts(spark, folder))
-    table.commit(census.daily_census(log, as_of), {"as_of": as_of})
+    nb = neighbours if neighbours is not None else _neighbours(spark, folder)
+    counts = census.census_from_intervals(timeline.intervals_of(nb, as_of)).select(*schemas.CENSUS.fieldNames())
+    table.commit(counts, {"as_of": as_of})
     return table.read()
 
 
+def _neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.timeline_neighbours(facts.canonical_log(tables.segment_facts(spark, folder)))
+
+
 def census_text_export(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Write the census as tab-separated text lines into ``output``, replacing it.
 
@@ -131,16 +139,37 @@ def census_text_export(spark: SparkSession, folder: str, output: str, as_of: dt.
 
 
 def daily_transitions_job(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF,
-                          label: str = transitions.TERMINAL_LABEL) -> DataFrame:
+                          label: str = transitions.TERMINAL_LABEL,
+                          neighbours: DataFrame | None = None) -> DataFrame:
     """Recompute transitions and replace the whole table, so no earlier run's
     terminal rows (dated by an earlier ``as_of``) remain."""
     table = VersionedTable(spark, _join(output, "transitions"), {"data": schemas.TRANSITIONS})
-    log = facts.canonical_log(tables.segment_facts(spark, folder))
-    counts = transitions.daily_transitions(log, as_of, label).withColumn("users", F.col("users").cast("long"))
+    nb = neighbours if neighbours is not None else _neighbours(spark, folder)
+    counts = transitions.count_transitions(transitions.transition_events(nb, as_of, label)).withColumn(
+        "users", F.col("users").cast("long")
+    )
     table.commit(counts, {"as_of": as_of, "label": label})
     return table.read()
 
 
+def stored_transitions(spark: SparkSession, output: str) -> DataFrame:
+    """The transitions table last committed under ``output``, for reporting."""
+    return VersionedTable(spark, _join(output, "transitions"), {"data": schemas.TRANSITIONS}).read()
+
+
+def graph_from_transitions(transitions_df: DataFrame, scheme: str = VALUE_SCHEME) -> DataFrame:
+    """One scheme's graph document from a transitions table (stored or fresh)."""
+    flows = transitions.flow_totals(transitions_df.where(F.col("segment_type") == F.lit(scheme)))
+    return graph.document(graph.nodes(flows), graph.edges(flows))
+
+
+def write_graph(spark: SparkSession, doc: DataFrame, output: str) -> DataFrame:
+    """Write a graph document as one JSON file in ``output/graph``, replacing it."""
+    path = _join(output, "graph")
+    doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(GRAPH_SCHEMA).json(path)
+
+
 def flow_graph_export(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF,
                       scheme: str = VALUE_SCHEME) -> DataFrame:
     """Write one scheme's flow graph as a single JSON document.
@@ -152,11 +181,7 @@ def flow_graph_export(spark: SparkSession, folder: str, output: str, as_of: dt.d
     log = facts.canonical_log(tables.segment_facts(spark, folder)).where(
         F.col("segment_type") == F.lit(scheme)
     )
-    flows = transitions.flow_totals(transitions.daily_transitions(log, as_of))
-    doc = graph.document(graph.nodes(flows), graph.edges(flows))
-    path = _join(output, "graph")
-    doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    return spark.read.schema(GRAPH_SCHEMA).json(path)
+    return write_graph(spark, graph_from_transitions(transitions.daily_transitions(log, as_of), scheme), output)
 
 
 # --- ingest and curation ----------------------------------------------------
@@ -225,9 +250,15 @@ def daily_refresh(spark: SparkSession, folder: str, output: str, as_of: dt.date
     run_date = as_of or dt.date.today()
     observations = segment_export_ingest(spark, folder, _join(output, "ingest"))
     rejects = VersionedTable(spark, _join(output, "ingest/rejects")).read()
-    census_df = daily_census_job(spark, folder, output, run_date)
-    transitions_df = daily_transitions_job(spark, folder, output, run_date)
-    graph_df = flow_graph_export(spark, folder, output, run_date)
+    # The windowed timelines feed both census and transitions; writing them
+    # once saves a second shuffle and window over the whole log.
+    timelines = VersionedTable(spark, _join(output, "_timelines"))
+    version = timelines.next_version()
+    nb = timelines.write_part(version, "neighbours", _neighbours(spark, folder))
+    timelines.record(version, {"as_of": run_date})
+    census_df = daily_census_job(spark, folder, output, run_date, neighbours=nb)
+    transitions_df = daily_transitions_job(spark, folder, output, run_date, neighbours=nb)
+    graph_df = write_graph(spark, graph_from_transitions(stored_transitions(spark, output)), output)
     counts = [
         ("observations", observations.count()),
         ("rejects", rejects.count()),

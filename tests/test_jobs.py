@@ -123,3 +123,14 @@ def test_census_text_export_round_trip(spark, sf, tmp_path):
         parsed.append((dt.date.fromisoformat(d), t, None if s == "\\N" else s, int(n)))
     assert rows(parsed) == rows(census)
     assert not any(r.line != r.line.rstrip() for r in lines)
+
+
+def test_daily_refresh_counts_and_shared_timelines(spark, sf, tmp_path):
+    out = str(tmp_path / "run")
+    counts = dict(jobs.daily_refresh(spark, sf, out, dt.date(2022, 7, 1)).collect())
+    assert counts["census"] == segment_reports.daily_census(spark, sf).count()
+    assert counts["transitions"] == segment_reports.daily_transitions(spark, sf).count()
+    assert counts["graph"] == 1
+    alone = jobs.flow_graph_export(spark, sf, str(tmp_path / "alone")).collect()[0]
+    shared = spark.read.schema(jobs.GRAPH_SCHEMA).json(f"{out}/graph").collect()[0]
+    assert shared.nodes == alone.nodes and shared.edges == alone.edges
