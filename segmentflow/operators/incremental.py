@@ -1,16 +1,18 @@
 """Incremental maintenance of timeline results as new observations arrive.
 
-State is the table of distinct observations (``user_id, segment_type,
-event_date, user_segment, copies``). A load touches some timelines; only
+State is the table of observations (``user_id, segment_type, event_date,
+user_segment, copies``), kept append-only: each load adds its own distinct
+observations and nothing is rewritten. A load touches some timelines; only
 those are recomputed. Their old and new contributions to a result (census
 end-points, transition counts, current segments) are differenced and the
 difference is applied to the stored result, so a late row that splits a
 stretch, cancels a move or changes a current segment is handled exactly and
 the updated result equals a full recompute.
 
-Work per load is proportional to the touched timelines plus the stored
-result tables (which are aggregates bounded by segments and days); the
-untouched timelines are carried over without any window or shuffle.
+Work per load is a scan of the state to find the touched timelines, the
+windows over those timelines only, and a rewrite of the stored results
+(aggregates bounded by segments and days, or one row per timeline for
+current segments); the state itself only grows by the load's additions.
 """
 
 from __future__ import annotations
@@ -53,23 +55,26 @@ CURRENT_SCHEMA = T.StructType(
 )
 
 
-def split_state(state: DataFrame, new_obs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split state by the timelines a load touches.
-
-    Returns (touched before the load, touched after it, untouched). The key
-    set is one row per touched timeline; the semi- and anti-joins shuffle
-    the state on the timeline key, which any sort-merge plan needs anyway.
-    """
-    keys = new_obs.select(*timeline.TIMELINE).distinct()
-    before = state.join(keys, list(timeline.TIMELINE), "left_semi")
-    untouched = state.join(keys, list(timeline.TIMELINE), "left_anti")
-    after = (
-        before.unionByName(new_obs.select(*STATE_SCHEMA.fieldNames()))
-        .groupBy(*timeline.OBSERVATION)
+def _merge_copies(obs: DataFrame) -> DataFrame:
+    return (
+        obs.groupBy(*timeline.OBSERVATION)
         .agg(F.sum("copies").cast("long").alias("copies"))
         .select(*STATE_SCHEMA.fieldNames())
     )
-    return before, after, untouched
+
+
+def split_state(state: DataFrame, new_obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The timelines a load touches, before and after it.
+
+    ``state`` may hold one observation in several rows (it is the union of
+    the additions of earlier loads); both results are distinct observations
+    with summed copies. The key set is one row per touched timeline; the
+    semi-join shuffles the state on the timeline key.
+    """
+    keys = new_obs.select(*timeline.TIMELINE).distinct()
+    before = _merge_copies(state.join(keys, list(timeline.TIMELINE), "left_semi"))
+    after = _merge_copies(before.unionByName(new_obs.select(*STATE_SCHEMA.fieldNames())))
+    return before, after
 
 
 def _signed(df: DataFrame, col: str, sign: int) -> DataFrame:

@@ -293,34 +293,43 @@ def _max_loaded(rows: DataFrame, previous: dt.datetime | None) -> dt.datetime |
     return latest if previous is None else max(previous, latest)
 
 
+def _add_state(store: VersionedTable, version: int, new_rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Write the load's distinct observations as this version's addition to
+    the state; return them with the state committed before this load."""
+    state = store.read_all("state_add")
+    added = store.write_part(
+        version, "state_add",
+        timeline.distinct_observations(new_rows).select(*incremental.STATE_SCHEMA.fieldNames()),
+    )
+    return added, state
+
+
 def apply_to_census(spark: SparkSession, root: str, new_rows: DataFrame, as_of: dt.date,
                     meta: dict | None = None) -> int:
     """Apply canonical log rows to a stored census; returns the new version.
 
-    Parts: ``state`` (distinct observations), ``endpoints`` (census
-    end-point deltas) and ``census`` (the table readers use).
+    Parts: ``state_add`` (the load's distinct observations, append-only),
+    ``endpoints`` (census end-point deltas) and ``census`` (what readers use).
     """
     store = VersionedTable(
         spark,
         root,
-        {"state": incremental.STATE_SCHEMA, "endpoints": incremental.ENDPOINTS_SCHEMA, "census": schemas.CENSUS},
+        {"state_add": incremental.STATE_SCHEMA, "endpoints": incremental.ENDPOINTS_SCHEMA, "census": schemas.CENSUS},
     )
     version = store.next_version()
-    new_obs = timeline.distinct_observations(new_rows)
-    if store.exists():
-        before, after, untouched = incremental.split_state(store.read("state"), new_obs)
+    added, state = _add_state(store, version, new_rows)
+    if state is not None:
+        before, after = incremental.split_state(state, added)
         after = store.write_part(version, "touched", after)
         delta = incremental.census_endpoint_delta(before, after, as_of)
         endpoints = store.write_part(
             version, "endpoints", incremental.combine_endpoints(store.read("endpoints"), delta)
         )
-        store.write_part(version, "state", untouched.unionByName(after))
     else:
-        state = store.write_part(version, "state", new_obs.select(*incremental.STATE_SCHEMA.fieldNames()))
         endpoints = store.write_part(
             version,
             "endpoints",
-            census.endpoint_deltas(timeline.intervals_of(timeline.with_neighbours(state), as_of)),
+            census.endpoint_deltas(timeline.intervals_of(timeline.with_neighbours(added), as_of)),
         )
     store.write_part(version, "census", census.census_from_deltas(endpoints).select(*schemas.CENSUS.fieldNames()))
     return store.record(version, {"as_of": as_of, **(meta or {})})
@@ -330,39 +339,35 @@ def apply_to_transitions(spark: SparkSession, root: str, new_rows: DataFrame, as
                          label: str = transitions.TERMINAL_LABEL, meta: dict | None = None) -> int:
     """Apply canonical log rows to stored transitions; returns the new version."""
     store = VersionedTable(
-        spark, root, {"state": incremental.STATE_SCHEMA, "transitions": schemas.TRANSITIONS}
+        spark, root, {"state_add": incremental.STATE_SCHEMA, "transitions": schemas.TRANSITIONS}
     )
     version = store.next_version()
-    new_obs = timeline.distinct_observations(new_rows)
-    if store.exists():
-        before, after, untouched = incremental.split_state(store.read("state"), new_obs)
+    added, state = _add_state(store, version, new_rows)
+    if state is not None:
+        before, after = incremental.split_state(state, added)
         after = store.write_part(version, "touched", after)
         delta = incremental.transition_delta(before, after, as_of, label)
         store.write_part(
             version, "transitions", incremental.combine_transitions(store.read("transitions"), delta)
         )
-        store.write_part(version, "state", untouched.unionByName(after))
     else:
-        state = store.write_part(version, "state", new_obs.select(*incremental.STATE_SCHEMA.fieldNames()))
-        store.write_part(version, "transitions", incremental.transition_counts(state, as_of, label))
+        store.write_part(version, "transitions", incremental.transition_counts(added, as_of, label))
     return store.record(version, {"as_of": as_of, "label": label, **(meta or {})})
 
 
 def apply_to_current(spark: SparkSession, root: str, new_rows: DataFrame, meta: dict | None = None) -> int:
     """Merge canonical log rows into a stored current-segment table."""
     store = VersionedTable(
-        spark, root, {"state": incremental.STATE_SCHEMA, "current": incremental.CURRENT_SCHEMA}
+        spark, root, {"state_add": incremental.STATE_SCHEMA, "current": incremental.CURRENT_SCHEMA}
     )
     version = store.next_version()
-    new_obs = timeline.distinct_observations(new_rows)
-    if store.exists():
-        _, after, untouched = incremental.split_state(store.read("state"), new_obs)
+    added, state = _add_state(store, version, new_rows)
+    if state is not None:
+        _, after = incremental.split_state(state, added)
         after = store.write_part(version, "touched", after)
         store.write_part(version, "current", incremental.upsert_current(store.read("current"), after))
-        store.write_part(version, "state", untouched.unionByName(after))
     else:
-        state = store.write_part(version, "state", new_obs.select(*incremental.STATE_SCHEMA.fieldNames()))
-        store.write_part(version, "current", incremental.current_segments(state))
+        store.write_part(version, "current", incremental.current_segments(added))
     return store.record(version, meta or {})
 
 

@@ -70,6 +70,7 @@ class VersionedTable:
         self.schemas = schemas or {}
         self._log: list[dict] | None = None
         self._attempt = uuid.uuid4().hex[:12]
+        self._written: dict[int, list[str]] = {}
 
     @property
     def _log_path(self) -> str:
@@ -105,7 +106,8 @@ class VersionedTable:
     @staticmethod
     def _entry(version: int, meta_json: str | None) -> dict:
         meta = json.loads(meta_json or "{}")
-        return {"version": version, "folder": meta.pop("_folder", None), "meta": meta}
+        folder = meta.pop("_folder", None)
+        return {"version": version, "folder": folder, "meta": meta}
 
     def refresh(self) -> "VersionedTable":
         """Forget the cached commit log, so commits made elsewhere are seen."""
@@ -131,6 +133,23 @@ class VersionedTable:
             reader = reader.schema(self.schemas[part])
         return reader.parquet(self._part_path(version, part))
 
+    def read_all(self, part: str) -> DataFrame | None:
+        """Union of ``part`` over every committed version that wrote it.
+
+        Append-only parts (each version adds rows) are read this way, in one
+        scan over all their folders; None when no version has the part.
+        """
+        paths = []
+        for c in self.commits():
+            if part in c["meta"].get("_parts", []):
+                paths.append(f"{self.root}/{c['folder']}/{part}")
+        if not paths:
+            return None
+        reader = self.spark.read
+        if part in self.schemas:
+            reader = reader.schema(self.schemas[part])
+        return reader.parquet(*paths)
+
     def meta(self) -> dict:
         head = self.current()
         return head["meta"] if head else {}
@@ -139,6 +158,9 @@ class VersionedTable:
         head = self.current()
         return (head["version"] if head else 0) + 1
 
+    def _note_part(self, version: int, part: str) -> None:
+        self._written.setdefault(version, []).append(part)
+
     def write_part(self, version: int, part: str, df: DataFrame) -> DataFrame:
         """Write one part of an uncommitted version and return it read back,
         which also cuts the lineage of whatever produced it.
@@ -147,11 +169,13 @@ class VersionedTable:
         before (by a stopped run, say) is ever overwritten or deleted.
         """
         df.write.mode("errorifexists").parquet(self._part_path(version, part))
+        self._note_part(version, part)
         return self.read_version(version, part)
 
     def record(self, version: int, meta: dict | None = None) -> int:
         """Mark ``version`` committed; call after all its parts are written."""
-        stored = json.dumps({**(meta or {}), "_folder": self._folder(version)}, default=str)
+        parts = self._written.get(version, [])
+        stored = json.dumps({**(meta or {}), "_folder": self._folder(version), "_parts": parts}, default=str)
         row = self.spark.createDataFrame(
             [(version, stored, dt.datetime.now(dt.timezone.utc).isoformat())],
             COMMIT_SCHEMA,

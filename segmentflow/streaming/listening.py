@@ -4,7 +4,7 @@ the stream of listening events.
 Copies of one listen can arrive in different micro-batches and weeks late.
 Each micro-batch is de-duplicated against the stored set of listens already
 counted (a listen is identified by every column but ``received_at``); only
-genuinely new listens are added, and the totals of the (user, day) pairs
+genuinely new listens are appended to that set (it is never rewritten), and the totals of the (user, day) pairs
 they touch are recomputed from the stored listens, so redeliveries count
 once and nothing is dropped for lateness.
 Every stored version records its micro-batch id, so a batch replayed after
@@ -61,7 +61,7 @@ def _store(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(
         spark,
         root,
-        {"seen": SEEN_SCHEMA, "activity": ACTIVITY_SCHEMA, "profile": PROFILE_SCHEMA},
+        {"seen_add": SEEN_SCHEMA, "activity": ACTIVITY_SCHEMA, "profile": PROFILE_SCHEMA},
     )
 
 
@@ -74,16 +74,15 @@ def apply_listens(spark: SparkSession, root: str, batch: DataFrame, meta: dict,
     store = _store(spark, root)
     version = store.next_version()
     fresh = unique_listens(batch).select(*SEEN_SCHEMA.fieldNames())
-    if store.exists():
-        seen = store.read("seen")
-        new = fresh.join(seen, same_listen(fresh, seen), "left_anti")
-        new = store.write_part(version, "new", new)
+    seen = store.read_all("seen_add")
+    if seen is not None:
+        new = store.write_part(version, "seen_add", fresh.join(seen, same_listen(fresh, seen), "left_anti"))
         touched = (
             new.where(F.col("user_id").isNotNull())
             .select("user_id", F.to_date("started_at").alias("activity_date"))
             .distinct()
         )
-        all_seen = store.write_part(version, "seen", seen.unionByName(new))
+        all_seen = seen.unionByName(new)
         recomputed = daily_activity(
             all_seen.join(touched, (all_seen["user_id"] == touched["user_id"])
                           & (F.to_date(all_seen["started_at"]) == touched["activity_date"]), "left_semi")
@@ -91,8 +90,8 @@ def apply_listens(spark: SparkSession, root: str, batch: DataFrame, meta: dict,
         kept = store.read("activity").join(touched, ["user_id", "activity_date"], "left_anti")
         activity = store.write_part(version, "activity", kept.unionByName(recomputed))
     else:
-        all_seen = store.write_part(version, "seen", fresh)
-        activity = store.write_part(version, "activity", daily_activity(all_seen))
+        new = store.write_part(version, "seen_add", fresh)
+        activity = store.write_part(version, "activity", daily_activity(new))
     if accounts is not None and as_of is not None:
         profile = segmentation.activity_profiles(activity, accounts, as_of).select(*PROFILE_SCHEMA.fieldNames())
         store.write_part(version, "profile", profile)
