@@ -277,3 +277,34 @@ def monthly_rates(moves: DataFrame, census: DataFrame) -> DataFrame:
         F.coalesce(F.col("_base"), F.lit(0)).cast("long").alias("base_users"),
         F.when(F.col("_base") > 0, F.col("moves") / F.col("_base")).alias("rate"),
     )
+
+
+def retention_curve(log: DataFrame, as_of: dt.date, horizons: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Share of timelines still in their first segment ``h`` days after their
+    first observation, per scheme, first segment and horizon.
+
+    Only timelines whose first observation is at least ``h`` days before
+    ``as_of`` are judged at horizon ``h``. A timeline is retained when its
+    first move (if any) comes more than ``h`` days after its start. One pass
+    over the windowed timelines, then per-timeline and per-segment
+    aggregates; horizons fan out per timeline, not per day.
+    """
+    nb = timeline.timeline_neighbours(log)
+    per_timeline = nb.groupBy("user_id", "segment_type").agg(
+        F.min(F.struct("event_date", "user_segment")).alias("_first"),
+        F.min(F.when(timeline.is_move(), F.col("event_date"))).alias("_moved"),
+    )
+    fanned = per_timeline.select(
+        "segment_type",
+        F.col("_first.user_segment").alias("first_segment"),
+        F.col("_first.event_date").alias("_start"),
+        "_moved",
+        F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_days"),
+    ).where(F.date_add("_start", F.col("horizon_days")) <= F.lit(as_of))
+    retained = F.col("_moved").isNull() | (F.col("_moved") > F.date_add("_start", F.col("horizon_days")))
+    return (
+        fanned.groupBy("segment_type", "first_segment", "horizon_days")
+        .agg(F.count(F.lit(1)).alias("timelines"), F.count(F.when(retained, 1)).alias("retained"))
+        .withColumn("share", F.col("retained") / F.col("timelines"))
+        .withColumn("horizon_days", F.col("horizon_days").cast("int"))
+    )

@@ -223,3 +223,8 @@ def segment_census_forecast(spark: SparkSession, folder: str, as_of: dt.date = A
     from segmentflow.operators import markov
 
     return markov.census_forecast(observation_log(spark, folder), as_of, weeks)
+
+
+def segment_retention_curve(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of timelines still in their first segment after 7, 30 and 90 days."""
+    return transitions.retention_curve(observation_log(spark, folder), as_of)

@@ -74,3 +74,25 @@ def test_graph_weights_match_edges_and_no_self_loops(log):
     edges = graph.edges(flows)
     assert nodes == edges.agg(F.sum("sum_users")).first()[0]
     assert edges.where(F.col("before_segment").eqNullSafe(F.col("after_segment"))).count() == 0
+
+
+def test_retention_curve_matches_brute_force(log):
+    got = {(r.segment_type, r.first_segment, r.horizon_days): (r.timelines, r.retained)
+           for r in transitions.retention_curve(log, AS_OF).collect()}
+    by_timeline: dict = {}
+    for r in log.collect():
+        by_timeline.setdefault((r.user_id, r.segment_type), set()).add(
+            (r.event_date, (r.user_segment is not None, r.user_segment or ""), r.user_segment)
+        )
+    expected: dict = {}
+    for (_, scheme), obs in by_timeline.items():
+        ordered = sorted(obs)
+        start, first = ordered[0][0], ordered[0][2]
+        moved = next((d for (d, _, s), (_, _, p) in zip(ordered[1:], ordered) if s != p), None)
+        for h in (7, 30, 90):
+            if start + dt.timedelta(days=h) <= AS_OF:
+                key = (scheme, first, h)
+                n, kept = expected.get(key, (0, 0))
+                stays = moved is None or moved > start + dt.timedelta(days=h)
+                expected[key] = (n + 1, kept + int(stays))
+    assert got == expected
