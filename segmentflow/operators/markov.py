@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from segmentflow.operators import timeline
 
-ENTRY_SCHEMA = "segment_type string, kind string, a string, b string, n double"
 STEADY_SCHEMA = T.StructType(
     [
         T.StructField("segment_type", T.StringType()),
