@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentflow.plans import jobs
-from segmentflow.plans.store import new_job_folder
+from segmentflow.sources.shared import new_job_folder
 
 INCREMENTAL_CUT = dt.datetime(2022, 4, 1)
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -32,29 +31,6 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    When the session names none (a local run), a new folder under the
-    system temporary directory is created and registered as the session's
-    checkpoint folder, so later calls agree.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="run-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
-
-
-def new_job_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one job run under the shared folder."""
-    return f"{shared_folder(spark)}/segmentflow/{job}/{uuid.uuid4().hex}"
-
-
 class VersionedTable:
     """Parquet data at ``root`` replaced atomically on every commit.
 
