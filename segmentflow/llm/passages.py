@@ -21,8 +21,9 @@ from segmentflow.sources.shared import stored
 
 #: Where the next unit starts: at a line, after the end of a sentence, and at a capitalised word.
 UNIT_START = regex.compile(r"\n\s*|(?<=[.!?…。！？]\S?)\s+|\s+(?=\p{Lu})")
-#: Fewest words in a run of repeated units that is removed.
-MIN_WORDS = 50
+#: Fewest words in a run of repeated units that is removed. A passage of 50 words that begins and ends within
+#: sentences still has about half of its words in whole ones.
+MIN_WORDS = 25
 
 
 def units(text: str) -> list[tuple[int, int, int, int]]:
