@@ -54,11 +54,13 @@ def repeated_runs(documents: DataFrame, id_column: str, text_column: str, min_wo
         "passages",
     )
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "number")
-    firsts = (
+    # written, so that the join below deals both sides out by itself and can split a unit that half the texts share
+    firsts = stored(
         rows.groupBy("digest", "words")
         .agg(F.min(place).alias("first"), F.count("*").alias("found"))
         .where("found > 1")
-        .drop("found")
+        .drop("found"),
+        "passages",
     )
     later = rows.join(firsts, ["digest", "words"]).where(
         (F.col("key") != F.col("first.key")) | (F.col("number") != F.col("first.number"))
