@@ -80,11 +80,16 @@ def deal_of(url: str | None) -> int:
 
 
 def label_of(tag: str, attributes: str) -> str:
-    """The element's tag, marked ``-`` if it is no part of an article and ``+`` if it is one."""
-    names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if tag in ASIDE_TAGS or names & ASIDE_NAMES and tag not in ("html", "body") or HIDDEN.search(attributes):
-        return f"{tag}-"
-    return f"{tag}+" if tag in MAIN_TAGS or names & MAIN_NAMES and tag != "body" else tag
+    """The element's tag and first name, marked ``-`` if it is no part of an article and ``+`` if it is one.
+
+    Names are the words of its class, id and role; numbers in them differ from page to page and are left out.
+    """
+    texts = (m[1] or m[2] or m[3] or "" for m in NAMES.finditer(attributes))
+    names = [w for text in texts for w in re.split(r"[^a-z]+", text.lower()) if w]
+    label = f"{tag}.{names[0]}" if names else tag
+    if tag in ASIDE_TAGS or HIDDEN.search(attributes) or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names):
+        return f"{label}-"
+    return f"{label}+" if tag in MAIN_TAGS or tag != "body" and not MAIN_NAMES.isdisjoint(names) else label
 
 
 def text_blocks(page: str | None) -> Iterator[tuple[tuple[tuple[str, int], ...], str, int]]:
