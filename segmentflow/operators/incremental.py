@@ -5,7 +5,8 @@ user_segment, copies``), kept append-only: each load adds its own distinct
 observations and nothing is rewritten. A load touches some timelines; only
 those are recomputed. Their old and new contributions to a result (census
 end-points, transition counts, current segments) are differenced and the
-difference is applied to the stored result, so a late row that splits a
+difference is applied to the stored result. What is stored does not depend on
+the run date, which is applied when a result is written. So a late row that splits a
 stretch, cancels a move or changes a current segment is handled exactly and
 the updated result equals a full recompute.
 
@@ -19,11 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmentflow.operators import census, timeline, transitions
+from segmentflow.operators import timeline, transitions
+from segmentflow.sources import schemas
 
 STATE_SCHEMA = T.StructType(
     [
@@ -40,10 +42,13 @@ ENDPOINTS_SCHEMA = T.StructType(
         T.StructField("segment_type", T.StringType()),
         T.StructField("user_segment", T.StringType()),
         T.StructField("d", T.DateType()),
+        T.StructField("open", T.BooleanType()),
         T.StructField("delta", T.LongType()),
     ]
 )
 
+FLOWS_SCHEMA = schemas.TRANSITIONS
+
 CURRENT_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -81,11 +86,40 @@ def _signed(df: DataFrame, col: str, sign: int) -> DataFrame:
     return df.withColumn(col, F.col(col) * F.lit(sign))
 
 
-def census_endpoint_delta(before: DataFrame, after: DataFrame, as_of: dt.date) -> DataFrame:
-    """Change in census end-points caused by replacing ``before`` with ``after``."""
-    new = census.endpoint_deltas(timeline.intervals_of(timeline.with_neighbours(after), as_of))
-    old = census.endpoint_deltas(timeline.intervals_of(timeline.with_neighbours(before), as_of))
-    return combine_endpoints(new, _signed(old, "delta", -1))
+def endpoints(obs: DataFrame) -> DataFrame:
+    """Starts (+1) and ends (-1) of the intervals of ``obs``, without a run date.
+
+    A timeline's last observation has no end yet: only its start is kept,
+    marked ``open``, until :func:`endpoints_at` applies a run date.
+    """
+    def point(day: str, delta: int, is_open: bool) -> Column:
+        return F.struct(F.col(day).alias("d"), F.lit(is_open).alias("open"), F.lit(delta).cast("long").alias("delta"))
+
+    ends = F.when(F.col("next_date").isNull(), F.array(point("event_date", 1, True))).when(
+        F.col("event_date") < F.col("next_date"),
+        F.array(point("event_date", 1, False), point("next_date", -1, False)),
+    )
+    return combine_endpoints(
+        timeline.with_neighbours(obs).select("segment_type", "user_segment", F.inline(ends))
+    )
+
+
+def endpoints_at(stored: DataFrame, as_of: dt.date) -> DataFrame:
+    """Census end-points at a run date: open intervals that began before it end there."""
+    closed = stored.where(~F.col("open")).select("segment_type", "user_segment", "d", "delta")
+    started = stored.where(F.col("open") & (F.col("d") < F.lit(as_of)))
+    ended = started.select("segment_type", "user_segment", F.lit(as_of).alias("d"), (-F.col("delta")).alias("delta"))
+    return (
+        closed.unionByName(started.drop("open")).unionByName(ended)
+        .groupBy("segment_type", "user_segment", "d")
+        .agg(F.sum("delta").cast("long").alias("delta"))
+        .where(F.col("delta") != 0)
+    )
+
+
+def census_endpoint_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Change in stored end-points caused by replacing ``before`` with ``after``."""
+    return combine_endpoints(endpoints(after), _signed(endpoints(before), "delta", -1))
 
 
 def combine_endpoints(*parts: DataFrame) -> DataFrame:
@@ -94,22 +128,29 @@ def combine_endpoints(*parts: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return (
-        out.groupBy("segment_type", "user_segment", "d")
+        out.groupBy("segment_type", "user_segment", "d", "open")
         .agg(F.sum("delta").cast("long").alias("delta"))
         .where(F.col("delta") != 0)
     )
 
 
-def transition_counts(obs: DataFrame, as_of: dt.date, label: str) -> DataFrame:
+def transition_counts(obs: DataFrame, label: str) -> DataFrame:
+    """Moves and terminal rows, the latter without a date until :func:`transitions_at` applies a run date."""
+    undated = F.lit(None).cast("date")
     return transitions.count_transitions(
-        transitions.transition_events(timeline.with_neighbours(obs), as_of, label)
+        transitions.transition_events(timeline.with_neighbours(obs), undated, label)
     ).withColumn("users", F.col("users").cast("long"))
 
 
-def transition_delta(before: DataFrame, after: DataFrame, as_of: dt.date, label: str) -> DataFrame:
-    """Change in transition counts caused by replacing ``before`` with ``after``."""
+def transitions_at(stored: DataFrame, as_of: dt.date) -> DataFrame:
+    """Transitions at a run date, which terminal rows get as their date."""
+    return stored.withColumn("change_date", F.coalesce("change_date", F.lit(as_of)))
+
+
+def transition_delta(before: DataFrame, after: DataFrame, label: str) -> DataFrame:
+    """Change in stored transition counts caused by replacing ``before`` with ``after``."""
     return combine_transitions(
-        transition_counts(after, as_of, label), _signed(transition_counts(before, as_of, label), "users", -1)
+        transition_counts(after, label), _signed(transition_counts(before, label), "users", -1)
     )
 
 

@@ -33,7 +33,7 @@ def _move_struct() -> Column:
     )
 
 
-def _terminal_struct(as_of: dt.date, label: str) -> Column:
+def _terminal_struct(as_of: dt.date | Column, label: str) -> Column:
     return F.when(
         F.col("next_date").isNull(),
         F.struct(
@@ -44,7 +44,7 @@ def _terminal_struct(as_of: dt.date, label: str) -> Column:
     )
 
 
-def transition_events(obs: DataFrame, as_of: dt.date | None, label: str = TERMINAL_LABEL) -> DataFrame:
+def transition_events(obs: DataFrame, as_of: dt.date | Column | None, label: str = TERMINAL_LABEL) -> DataFrame:
     """One row per move (and per terminal row unless ``as_of`` is None).
 
     ``obs`` is the output of :func:`timeline.with_neighbours`.

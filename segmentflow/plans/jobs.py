@@ -2,7 +2,8 @@
 export, export ingest, log curation, value segmentation and the incremental
 refreshes.
 
-Every job takes the folder of raw tables and an output folder it owns. Tables
+Every job takes the folder of raw tables and an output folder it owns. The run
+date ``as_of`` is today unless given, and is read once per run. Tables
 are :class:`~segmentflow.plans.store.VersionedTable` s, so each run replaces a
 table atomically, a rerun writes the same result and a run stopped half way
 leaves the previous version in place.
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from segmentflow.operators import census, graph, incremental, timeline, transitions
 from segmentflow.plans import listening_reports
-from segmentflow.plans.segment_reports import AS_OF, VALUE_SCHEME
+from segmentflow.plans.segment_reports import VALUE_SCHEME
 from segmentflow.plans.store import VersionedTable
 from segmentflow.sources import exports, facts, schemas, tables
 
@@ -108,7 +109,7 @@ def _join(root: str, name: str) -> str:
 
 # --- census and transitions ---------------------------------------------
 
-def daily_census_job(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF,
+def daily_census_job(spark: SparkSession, folder: str, output: str, as_of: dt.date | None = None,
                      neighbours: DataFrame | None = None) -> DataFrame:
     """Recompute the census from the whole log and replace the census table.
 
@@ -116,6 +117,7 @@ def daily_census_job(spark: SparkSession, folder: str, output: str, as_of: dt.da
     ``neighbours`` (windowed timelines already written by the caller) saves
     the timeline shuffle when several jobs share one run.
     """
+    as_of = as_of or dt.date.today()
     table = VersionedTable(spark, _join(output, "census"), {"data": schemas.CENSUS})
     nb = neighbours if neighbours is not None else _neighbours(spark, folder)
     counts = census.census_from_intervals(timeline.intervals_of(nb, as_of)).select(*schemas.CENSUS.fieldNames())
@@ -127,22 +129,24 @@ def _neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.timeline_neighbours(facts.canonical_log(tables.segment_facts(spark, folder)))
 
 
-def census_text_export(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF) -> DataFrame:
+def census_text_export(spark: SparkSession, folder: str, output: str, as_of: dt.date | None = None) -> DataFrame:
     """Write the census as tab-separated text lines into ``output``, replacing it.
 
     Lines carry no header; a null segment is written ``\\N`` as in the old
     text format. The lines are returned as read back from the files.
     """
+    as_of = as_of or dt.date.today()
     log = facts.canonical_log(tables.segment_facts(spark, folder))
     census.text_lines(census.daily_census(log, as_of)).write.mode("overwrite").text(output)
     return spark.read.text(output).withColumnRenamed("value", "line")
 
 
-def daily_transitions_job(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF,
+def daily_transitions_job(spark: SparkSession, folder: str, output: str, as_of: dt.date | None = None,
                           label: str = transitions.TERMINAL_LABEL,
                           neighbours: DataFrame | None = None) -> DataFrame:
     """Recompute transitions and replace the whole table, so no earlier run's
     terminal rows (dated by an earlier ``as_of``) remain."""
+    as_of = as_of or dt.date.today()
     table = VersionedTable(spark, _join(output, "transitions"), {"data": schemas.TRANSITIONS})
     nb = neighbours if neighbours is not None else _neighbours(spark, folder)
     counts = transitions.count_transitions(transitions.transition_events(nb, as_of, label)).withColumn(
@@ -170,7 +174,7 @@ def write_graph(spark: SparkSession, doc: DataFrame, output: str) -> DataFrame:
     return spark.read.schema(GRAPH_SCHEMA).json(path)
 
 
-def flow_graph_export(spark: SparkSession, folder: str, output: str, as_of: dt.date = AS_OF,
+def flow_graph_export(spark: SparkSession, folder: str, output: str, as_of: dt.date | None = None,
                       scheme: str = VALUE_SCHEME) -> DataFrame:
     """Write one scheme's flow graph as a single JSON document.
 
@@ -178,6 +182,7 @@ def flow_graph_export(spark: SparkSession, folder: str, output: str, as_of: dt.d
     so it is written as one file; null fields are kept (a null segment is a
     null id).
     """
+    as_of = as_of or dt.date.today()
     log = facts.canonical_log(tables.segment_facts(spark, folder)).where(
         F.col("segment_type") == F.lit(scheme)
     )
@@ -220,22 +225,28 @@ def segment_log_curation(spark: SparkSession, folder: str, output: str) -> DataF
 
 # --- value segmentation -----------------------------------------------------
 
-def value_segmentation_job(spark: SparkSession, folder: str, log_path: str, as_of: dt.date = AS_OF) -> DataFrame:
+def value_segmentation_job(spark: SparkSession, folder: str, log_path: str, as_of: dt.date | None = None) -> DataFrame:
     """Assign every listener a value segment and merge the day into a log.
 
-    The log is partitioned by ``event_date`` and written with dynamic
-    partition overwrite: a rerun for the same day replaces that day's rows,
-    other days are untouched, and the partition is swapped in at job commit
-    so a stopped run leaves no partial day.
+    The log is partitioned by scheme and ``event_date`` and written with
+    dynamic partition overwrite: a rerun for the same day replaces that day's
+    value segments, other days and schemes are untouched, and the partition is
+    swapped in at job commit so a stopped run leaves no partial day.
     """
+    as_of = as_of or dt.date.today()
     rows = listening_reports.value_segment_rows(spark, folder, as_of)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
+        .partitionBy("segment_type", "event_date")
         .parquet(log_path)
     )
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("event_date") == F.lit(as_of))
+    return (
+        spark.read.schema(LOG_SCHEMA)
+        .parquet(log_path)
+        .where((F.col("segment_type") == F.lit(VALUE_SCHEME)) & (F.col("event_date") == F.lit(as_of)))
+        .select(*LOG_SCHEMA.fieldNames())
+    )
 
 
 # --- one run date end to end ------------------------------------------------
@@ -275,7 +286,8 @@ def _pending(spark: SparkSession, folder: str, after: dt.datetime | None,
              before: dt.datetime | None) -> DataFrame:
     log = facts.canonical_log(tables.segment_facts(spark, folder))
     if after is not None:
-        log = log.where(F.col("loaded_at") > F.lit(after))
+        # rows of the last moment may have arrived since; applying a row again changes nothing
+        log = log.where(F.col("loaded_at") >= F.lit(after))
     if before is not None:
         log = log.where(F.col("loaded_at") < F.lit(before))
     return log
@@ -309,7 +321,8 @@ def apply_to_census(spark: SparkSession, root: str, new_rows: DataFrame, as_of:
     """Apply canonical log rows to a stored census; returns the new version.
 
     Parts: ``state_add`` (the load's distinct observations, append-only),
-    ``endpoints`` (census end-point deltas) and ``census`` (what readers use).
+    ``endpoints`` (census end-point deltas, for any run date) and ``census``
+    (what readers use, at ``as_of``).
     """
     store = VersionedTable(
         spark,
@@ -321,17 +334,13 @@ def apply_to_census(spark: SparkSession, root: str, new_rows: DataFrame, as_of:
     if state is not None:
         before, after = incremental.split_state(state, added)
         after = store.write_part(version, "touched", after)
-        delta = incremental.census_endpoint_delta(before, after, as_of)
-        endpoints = store.write_part(
-            version, "endpoints", incremental.combine_endpoints(store.read("endpoints"), delta)
-        )
+        delta = incremental.census_endpoint_delta(before, after)
+        endpoints = incremental.combine_endpoints(store.read("endpoints"), delta)
     else:
-        endpoints = store.write_part(
-            version,
-            "endpoints",
-            census.endpoint_deltas(timeline.intervals_of(timeline.with_neighbours(added), as_of)),
-        )
-    store.write_part(version, "census", census.census_from_deltas(endpoints).select(*schemas.CENSUS.fieldNames()))
+        endpoints = incremental.endpoints(added)
+    endpoints = store.write_part(version, "endpoints", endpoints.select(*incremental.ENDPOINTS_SCHEMA.fieldNames()))
+    now = census.census_from_deltas(incremental.endpoints_at(endpoints, as_of))
+    store.write_part(version, "census", now.select(*schemas.CENSUS.fieldNames()))
     return store.record(version, {"as_of": as_of, **(meta or {})})
 
 
@@ -339,19 +348,19 @@ def apply_to_transitions(spark: SparkSession, root: str, new_rows: DataFrame, as
                          label: str = transitions.TERMINAL_LABEL, meta: dict | None = None) -> int:
     """Apply canonical log rows to stored transitions; returns the new version."""
     store = VersionedTable(
-        spark, root, {"state_add": incremental.STATE_SCHEMA, "transitions": schemas.TRANSITIONS}
+        spark, root, {"state_add": incremental.STATE_SCHEMA, "flows": incremental.FLOWS_SCHEMA, "transitions": schemas.TRANSITIONS},
     )
     version = store.next_version()
     added, state = _add_state(store, version, new_rows)
     if state is not None:
         before, after = incremental.split_state(state, added)
         after = store.write_part(version, "touched", after)
-        delta = incremental.transition_delta(before, after, as_of, label)
-        store.write_part(
-            version, "transitions", incremental.combine_transitions(store.read("transitions"), delta)
-        )
+        delta = incremental.transition_delta(before, after, label)
+        flows = incremental.combine_transitions(store.read("flows"), delta)
     else:
-        store.write_part(version, "transitions", incremental.transition_counts(added, as_of, label))
+        flows = incremental.transition_counts(added, label)
+    flows = store.write_part(version, "flows", flows.select(*schemas.TRANSITIONS.fieldNames()))
+    store.write_part(version, "transitions", incremental.transitions_at(flows, as_of))
     return store.record(version, {"as_of": as_of, "label": label, **(meta or {})})
 
 
@@ -371,9 +380,10 @@ def apply_to_current(spark: SparkSession, root: str, new_rows: DataFrame, meta:
     return store.record(version, meta or {})
 
 
-def census_incremental_refresh(spark: SparkSession, folder: str, root: str, as_of: dt.date = AS_OF,
+def census_incremental_refresh(spark: SparkSession, folder: str, root: str, as_of: dt.date | None = None,
                                loaded_before: dt.datetime | None = None) -> DataFrame:
     """Apply facts loaded since the last run (and before ``loaded_before``)."""
+    as_of = as_of or dt.date.today()
     store = VersionedTable(spark, root, {"census": schemas.CENSUS})
     last = _last_loaded(store.meta())
     rows = _pending(spark, folder, last, loaded_before)
@@ -381,10 +391,11 @@ def census_incremental_refresh(spark: SparkSession, folder: str, root: str, as_o
     return store.refresh().read("census")
 
 
-def transitions_incremental_refresh(spark: SparkSession, folder: str, root: str, as_of: dt.date = AS_OF,
+def transitions_incremental_refresh(spark: SparkSession, folder: str, root: str, as_of: dt.date | None = None,
                                     loaded_before: dt.datetime | None = None,
                                     label: str = transitions.TERMINAL_LABEL) -> DataFrame:
     """Apply facts loaded since the last run (and before ``loaded_before``)."""
+    as_of = as_of or dt.date.today()
     store = VersionedTable(spark, root, {"transitions": schemas.TRANSITIONS})
     last = _last_loaded(store.meta())
     rows = _pending(spark, folder, last, loaded_before)
@@ -398,9 +409,10 @@ def current_segment_upsert(spark: SparkSession, folder: str, root: str, days_per
 
     Loads are the facts grouped by the calendar date of ``loaded_at``. Each
     merge applies the next ``days_per_merge`` pending load days and records
-    the last load date applied, so a restart resumes after it and reapplying
-    a load is impossible. Merging is by timeline and order-independent, so
-    late rows for older dates never override newer observations.
+    the last load date applied. Every run applies that day again first, for
+    rows that were loaded later on it; applying a row again changes nothing.
+    Merging is by timeline and order-independent, so late rows for older
+    dates never override newer observations.
     """
     store = VersionedTable(spark, root, {"current": incremental.CURRENT_SCHEMA})
     log = facts.canonical_log(tables.segment_facts(spark, folder)).withColumn(
@@ -408,9 +420,9 @@ def current_segment_upsert(spark: SparkSession, folder: str, root: str, days_per
     )
     if through is not None:
         log = log.where(F.col("load_date") <= F.lit(through))
+    done = store.meta().get("last_load_date")
+    pending = log if done is None else log.where(F.col("load_date") >= F.lit(dt.date.fromisoformat(done)))
     while True:
-        done = store.refresh().meta().get("last_load_date")
-        pending = log if done is None else log.where(F.col("load_date") > F.lit(dt.date.fromisoformat(done)))
         first = pending.agg(F.min("load_date")).first()[0]
         if first is None:
             break
@@ -418,6 +430,7 @@ def current_segment_upsert(spark: SparkSession, folder: str, root: str, days_per
         batch = pending.where(F.col("load_date") <= F.lit(until))
         last = batch.agg(F.max("load_date")).first()[0]
         apply_to_current(spark, root, batch.drop("load_date"), {"last_load_date": last.isoformat()})
+        pending = log.where(F.col("load_date") > F.lit(last))
     if not store.refresh().exists():
         store.commit(spark.createDataFrame([], incremental.CURRENT_SCHEMA), {}, "current")
     return store.read("current")

@@ -47,10 +47,14 @@ def _profile_ctes(as_of: dt.date) -> str:
     start = as_of - dt.timedelta(days=28)
     return UNIQUE_LISTENS_CTE + f"""
 , d AS (
-    SELECT user_id, CAST(started_at AS DATE) AS day, count(*) AS plays, sum(coalesce(seconds, 0)) AS secs
-    FROM u
-    WHERE started_at >= TIMESTAMP '{start} 00:00:00' AND started_at < TIMESTAMP '{as_of} 00:00:00'
-      AND user_id IS NOT NULL
+    SELECT user_id, day, count(listen_id) AS plays, sum(coalesce(seconds, 0)) AS secs
+    FROM (
+        SELECT user_id, CAST(started_at AS DATE) AS day, listen_id, max(seconds) AS seconds
+        FROM u
+        WHERE started_at >= TIMESTAMP '{start} 00:00:00' AND started_at < TIMESTAMP '{as_of} 00:00:00'
+          AND user_id IS NOT NULL
+        GROUP BY ALL
+    )
     GROUP BY ALL
 )
 , p AS (
@@ -82,10 +86,17 @@ def _profile_ctes(as_of: dt.date) -> str:
 """
 
 
-LISTEN_DAILY_ACTIVITY_SQL = UNIQUE_LISTENS_CTE + """
-SELECT user_id, CAST(started_at AS DATE) AS activity_date, CAST(count(*) AS BIGINT) AS plays,
-       CAST(sum(coalesce(seconds, 0)) AS BIGINT) AS seconds, CAST(count(DISTINCT track_id) AS BIGINT) AS tracks
-FROM u WHERE user_id IS NOT NULL GROUP BY ALL
+LISTEN_DAILY_ACTIVITY_SQL = """
+WITH l AS (SELECT *, CAST(started_at AS DATE) AS activity_date FROM listens WHERE user_id IS NOT NULL),
+plays AS (
+    SELECT user_id, activity_date, count(listen_id) AS plays, sum(coalesce(seconds, 0)) AS seconds
+    FROM (SELECT user_id, activity_date, listen_id, max(seconds) AS seconds FROM l GROUP BY ALL)
+    GROUP BY ALL
+),
+tracks AS (SELECT user_id, activity_date, count(DISTINCT track_id) AS tracks FROM l GROUP BY ALL)
+SELECT user_id, activity_date, CAST(plays AS BIGINT) AS plays, CAST(seconds AS BIGINT) AS seconds,
+       CAST(tracks AS BIGINT) AS tracks
+FROM plays JOIN tracks USING (user_id, activity_date)
 """
 
 ACTIVITY_PROFILE_SQL = _profile_ctes(AS_OF) + """
@@ -264,8 +275,12 @@ SEGMENT_LISTENING_VOLUME_SQL = OBSERVATIONS_CTE + """
                                ORDER BY received_at) = 1
 )
 , act AS (
-    SELECT user_id, CAST(started_at AS DATE) AS day, count(*) AS plays, sum(coalesce(seconds, 0)) AS secs
-    FROM u WHERE user_id IS NOT NULL GROUP BY ALL
+    SELECT user_id, day, count(listen_id) AS plays, sum(coalesce(seconds, 0)) AS secs
+    FROM (
+        SELECT user_id, CAST(started_at AS DATE) AS day, listen_id, max(seconds) AS seconds
+        FROM u WHERE user_id IS NOT NULL GROUP BY ALL
+    )
+    GROUP BY ALL
 )
 SELECT m.segment_date, m.user_segment, CAST(count(*) AS BIGINT) AS members,
        CAST(count(a.user_id) AS BIGINT) AS active, CAST(coalesce(sum(a.plays), 0) AS BIGINT) AS plays,
@@ -288,8 +303,12 @@ FROM assigned a LEFT JOIN logged lg USING (user_id) GROUP BY ALL
 
 SEGMENTATION_HISTORY_SQL = UNIQUE_LISTENS_CTE + f"""
 , d AS (
-    SELECT user_id, CAST(started_at AS DATE) AS day, sum(coalesce(seconds, 0)) AS secs
-    FROM u WHERE user_id IS NOT NULL GROUP BY ALL
+    SELECT user_id, day, sum(coalesce(seconds, 0)) AS secs
+    FROM (
+        SELECT user_id, CAST(started_at AS DATE) AS day, listen_id, max(seconds) AS seconds
+        FROM u WHERE user_id IS NOT NULL GROUP BY ALL
+    )
+    GROUP BY ALL
 )
 , runs AS (SELECT CAST(DATE '{AS_OF}' - CAST(7 * k AS INTEGER) AS DATE) AS r FROM range(22) t(k))
 , p AS (

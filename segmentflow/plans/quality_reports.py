@@ -48,5 +48,9 @@ def export_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return exports.file_report(classified_export_lines(spark, folder))
 
 
-def export_order_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.order_violations(export_observations(spark, folder))
+def export_order_violations(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Lines whose date goes backwards; in strict mode any such line raises ValueError."""
+    found = exports.order_violations(export_observations(spark, folder))
+    if strict and (first := found.first()):
+        raise ValueError(f"dates go backwards in {first.file_name}, line {first.line_no}")
+    return found

@@ -13,25 +13,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentflow.plans import jobs
+from segmentflow.plans.segment_reports import AS_OF
 from segmentflow.sources.shared import new_job_folder
 
 INCREMENTAL_CUT = dt.datetime(2022, 4, 1)
 
 
 def run_daily_census(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.daily_census_job(spark, folder, new_job_folder(spark, "census"))
+    return jobs.daily_census_job(spark, folder, new_job_folder(spark, "census"), AS_OF)
 
 
 def run_census_text_export(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.census_text_export(spark, folder, new_job_folder(spark, "census_text"))
+    return jobs.census_text_export(spark, folder, new_job_folder(spark, "census_text"), AS_OF)
 
 
 def run_daily_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.daily_transitions_job(spark, folder, new_job_folder(spark, "transitions"))
+    return jobs.daily_transitions_job(spark, folder, new_job_folder(spark, "transitions"), AS_OF)
 
 
 def run_flow_graph_export(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.flow_graph_export(spark, folder, new_job_folder(spark, "graph"))
+    return jobs.flow_graph_export(spark, folder, new_job_folder(spark, "graph"), AS_OF)
 
 
 def run_segment_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,25 +44,25 @@ def run_segment_log_curation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_value_segmentation(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.value_segmentation_job(spark, folder, new_job_folder(spark, "value_log"))
+    return jobs.value_segmentation_job(spark, folder, new_job_folder(spark, "value_log"), AS_OF)
 
 
 def run_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.daily_refresh(spark, folder, new_job_folder(spark, "refresh"), jobs.AS_OF)
+    return jobs.daily_refresh(spark, folder, new_job_folder(spark, "refresh"), AS_OF)
 
 
 def run_census_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the census of loads before the cut, then bring it up to date."""
     root = new_job_folder(spark, "census_incremental")
-    jobs.census_incremental_refresh(spark, folder, root, loaded_before=INCREMENTAL_CUT)
-    return jobs.census_incremental_refresh(spark, folder, root)
+    jobs.census_incremental_refresh(spark, folder, root, AS_OF, loaded_before=INCREMENTAL_CUT)
+    return jobs.census_incremental_refresh(spark, folder, root, AS_OF)
 
 
 def run_transitions_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store transitions of loads before the cut, then bring them up to date."""
     root = new_job_folder(spark, "transitions_incremental")
-    jobs.transitions_incremental_refresh(spark, folder, root, loaded_before=INCREMENTAL_CUT)
-    return jobs.transitions_incremental_refresh(spark, folder, root)
+    jobs.transitions_incremental_refresh(spark, folder, root, AS_OF, loaded_before=INCREMENTAL_CUT)
+    return jobs.transitions_incremental_refresh(spark, folder, root, AS_OF)
 
 
 def run_current_segment_upsert(spark: SparkSession, folder: str) -> DataFrame:

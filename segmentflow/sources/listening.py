@@ -58,16 +58,22 @@ def device_family(c: str = "device") -> F.Column:
 
 
 def daily_activity(unique: DataFrame) -> DataFrame:
-    """Per user and day: plays, seconds (null counts 0) and distinct tracks.
+    """Per user and day: plays, seconds and distinct tracks.
 
-    Null user ids are left out; ids without an account are kept.
+    Within a user's day all rows with one listen id are one play. It counts
+    with the largest of their seconds, or 0 if none is known. Null user ids are
+    left out; ids without an account are kept.
     """
-    return (
+    plays = (
         unique.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", F.to_date("started_at").alias("activity_date"))
-        .agg(
-            F.count(F.lit(1)).alias("plays"),
-            F.sum(F.coalesce(F.col("seconds"), F.lit(0)).cast("long")).alias("seconds"),
-            F.count_distinct("track_id").alias("tracks"),
-        )
+        .groupBy("user_id", F.to_date("started_at").alias("activity_date"), "listen_id")
+        .agg(F.max("seconds").alias("seconds"), F.collect_set("track_id").alias("tracks"))
+    )
+    # a play with several tracks has a row for each; the first stands for the play
+    rows = plays.select("user_id", "activity_date", "listen_id", "seconds", F.posexplode_outer("tracks").alias("n", "track_id"))
+    is_first = F.coalesce("n", F.lit(0)) == 0
+    return rows.groupBy("user_id", "activity_date").agg(
+        F.count(F.when(is_first, F.col("listen_id"))).alias("plays"),
+        F.coalesce(F.sum(F.when(is_first, F.col("seconds").cast("long"))), F.lit(0)).alias("seconds"),
+        F.count_distinct("track_id").alias("tracks"),
     )

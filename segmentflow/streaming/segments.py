@@ -26,27 +26,25 @@ from segmentflow.plans import jobs
 from segmentflow.plans.store import VersionedTable
 from segmentflow.sources import facts
 
-AS_OF = jobs.AS_OF
-
 
 def _already_applied(store: VersionedTable, batch_id: int) -> bool:
     done = store.meta().get("batch_id")
     return done is not None and int(done) >= batch_id
 
 
-def census_handler(root: str, as_of: dt.date = AS_OF) -> Callable[[DataFrame, int], None]:
+def census_handler(root: str, as_of: dt.date | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function merging raw facts into the census at ``root``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _already_applied(VersionedTable(spark, root), batch_id):
             return
-        jobs.apply_to_census(spark, root, facts.canonical_log(batch), as_of, {"batch_id": batch_id})
+        jobs.apply_to_census(spark, root, facts.canonical_log(batch), as_of or dt.date.today(), {"batch_id": batch_id})
 
     return handle
 
 
-def transitions_handler(root: str, as_of: dt.date = AS_OF,
+def transitions_handler(root: str, as_of: dt.date | None = None,
                         label: str = transitions.TERMINAL_LABEL) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function merging raw facts into transitions at ``root``."""
 
@@ -54,7 +52,7 @@ def transitions_handler(root: str, as_of: dt.date = AS_OF,
         spark = batch.sparkSession
         if _already_applied(VersionedTable(spark, root), batch_id):
             return
-        jobs.apply_to_transitions(spark, root, facts.canonical_log(batch), as_of, label, {"batch_id": batch_id})
+        jobs.apply_to_transitions(spark, root, facts.canonical_log(batch), as_of or dt.date.today(), label, {"batch_id": batch_id})
 
     return handle
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import as_set, day
+from comparing import as_set, day
 
 from segmentflow.operators import census, timeline
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import as_set
+from comparing import as_set
 
 from segmentflow.operators import graph
 

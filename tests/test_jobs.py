@@ -7,11 +7,13 @@ import json
 import os
 
 import pytest
-from conftest import rows
+from comparing import rows
 
-from segmentflow.operators import incremental, timeline
-from segmentflow.plans import jobs, segment_reports
+from segmentflow.operators import census, incremental, timeline, transitions
+from segmentflow.plans import jobs, quality_reports, segment_reports
+from segmentflow.plans.segment_reports import AS_OF
 from segmentflow.plans.store import VersionedTable
+from segmentflow.sources import schemas
 
 
 @pytest.fixture
@@ -21,8 +23,8 @@ def sf(data_root):
 
 def test_census_job_rerun_replaces_table(spark, sf, tmp_path):
     out = str(tmp_path / "out")
-    first = rows(jobs.daily_census_job(spark, sf, out).collect())
-    second = rows(jobs.daily_census_job(spark, sf, out).collect())
+    first = rows(jobs.daily_census_job(spark, sf, out, AS_OF).collect())
+    second = rows(jobs.daily_census_job(spark, sf, out, AS_OF).collect())
     assert first == second
     assert len(VersionedTable(spark, f"{out}/census").commits()) == 2
 
@@ -38,18 +40,18 @@ def test_transitions_job_drops_old_terminal_rows(spark, sf, tmp_path):
 def test_stopped_run_leaves_previous_version(spark, sf, tmp_path):
     out = str(tmp_path / "out")
     table = VersionedTable(spark, f"{out}/census")
-    before = rows(jobs.daily_census_job(spark, sf, out).collect())
+    before = rows(jobs.daily_census_job(spark, sf, out, AS_OF).collect())
     # A run that wrote its data but stopped before committing.
     table.write_part(table.next_version(), "data", spark.createDataFrame([], jobs.schemas.CENSUS))
     assert rows(table.read().collect()) == before
-    assert rows(jobs.daily_census_job(spark, sf, out).collect()) == before
+    assert rows(jobs.daily_census_job(spark, sf, out, AS_OF).collect()) == before
 
 
 def test_incremental_census_equals_full(spark, sf, tmp_path):
     root = str(tmp_path / "inc")
-    jobs.census_incremental_refresh(spark, sf, root, loaded_before=dt.datetime(2022, 4, 1))
-    jobs.census_incremental_refresh(spark, sf, root, loaded_before=dt.datetime(2022, 6, 1))
-    updated = jobs.census_incremental_refresh(spark, sf, root)
+    jobs.census_incremental_refresh(spark, sf, root, AS_OF, loaded_before=dt.datetime(2022, 4, 1))
+    jobs.census_incremental_refresh(spark, sf, root, AS_OF, loaded_before=dt.datetime(2022, 6, 1))
+    updated = jobs.census_incremental_refresh(spark, sf, root, AS_OF)
     assert rows(updated.collect()) == rows(segment_reports.daily_census(spark, sf).collect())
     meta = VersionedTable(spark, root).meta()
     assert meta["last_loaded_at"]
@@ -57,10 +59,10 @@ def test_incremental_census_equals_full(spark, sf, tmp_path):
 
 def test_incremental_transitions_equal_full(spark, sf, tmp_path):
     root = str(tmp_path / "inc")
-    jobs.transitions_incremental_refresh(spark, sf, root, loaded_before=dt.datetime(2022, 4, 1))
-    updated = jobs.transitions_incremental_refresh(spark, sf, root)
+    jobs.transitions_incremental_refresh(spark, sf, root, AS_OF, loaded_before=dt.datetime(2022, 4, 1))
+    updated = jobs.transitions_incremental_refresh(spark, sf, root, AS_OF)
     assert rows(updated.collect()) == rows(segment_reports.daily_transitions(spark, sf).collect())
-    again = jobs.transitions_incremental_refresh(spark, sf, root)
+    again = jobs.transitions_incremental_refresh(spark, sf, root, AS_OF)
     assert rows(again.collect()) == rows(updated.collect())
 
 
@@ -103,7 +105,7 @@ def test_value_segmentation_rerun_replaces_only_its_day(spark, sf, tmp_path):
 
 def test_graph_export_writes_one_json_document(spark, sf, tmp_path):
     out = str(tmp_path / "g")
-    doc = jobs.flow_graph_export(spark, sf, out).collect()
+    doc = jobs.flow_graph_export(spark, sf, out, AS_OF).collect()
     files = [f for f in os.listdir(f"{out}/graph") if f.endswith(".json")]
     assert len(doc) == 1 and len(files) == 1
     with open(f"{out}/graph/{files[0]}") as fh:
@@ -115,7 +117,7 @@ def test_graph_export_writes_one_json_document(spark, sf, tmp_path):
 
 
 def test_census_text_export_round_trip(spark, sf, tmp_path):
-    lines = jobs.census_text_export(spark, sf, str(tmp_path / "txt")).collect()
+    lines = jobs.census_text_export(spark, sf, str(tmp_path / "txt"), AS_OF).collect()
     census = segment_reports.daily_census(spark, sf).collect()
     parsed = []
     for r in lines:
@@ -131,6 +133,50 @@ def test_daily_refresh_counts_and_shared_timelines(spark, sf, tmp_path):
     assert counts["census"] == segment_reports.daily_census(spark, sf).count()
     assert counts["transitions"] == segment_reports.daily_transitions(spark, sf).count()
     assert counts["graph"] == 1
-    alone = jobs.flow_graph_export(spark, sf, str(tmp_path / "alone")).collect()[0]
+    alone = jobs.flow_graph_export(spark, sf, str(tmp_path / "alone"), AS_OF).collect()[0]
     shared = spark.read.schema(jobs.GRAPH_SCHEMA).json(f"{out}/graph").collect()[0]
     assert shared.nodes == alone.nodes and shared.edges == alone.edges
+
+
+def test_results_follow_the_run_date(spark, make_log, tmp_path):
+    """Two made-up users; only one has new rows, then nobody has."""
+    first = [(1, "S", "A", "2022-05-01"), (2, "S", "B", "2022-05-02")]
+    more = [(1, "S", "C", "2022-05-04")]
+    loads = [(first, dt.date(2022, 5, 4)), (more, dt.date(2022, 5, 6)), ([], dt.date(2022, 5, 9))]
+    seen = []
+    for new, as_of in loads:
+        seen += new
+        log = make_log(new)
+        jobs.apply_to_census(spark, str(tmp_path / "c"), log, as_of)
+        jobs.apply_to_transitions(spark, str(tmp_path / "t"), log, as_of)
+        for root, part, full in (("c", "census", census.daily_census), ("t", "transitions", transitions.daily_transitions)):
+            stored = VersionedTable(spark, str(tmp_path / root)).read(part)
+            expected = full(make_log(seen), as_of)
+            assert rows(stored.select(*expected.columns).collect()) == rows(expected.collect())
+
+
+def test_rows_loaded_later_on_the_same_day_count(spark, tmp_path):
+    """Made-up facts: the second row arrives between two runs on one day."""
+    folder, root = str(tmp_path / "raw"), str(tmp_path / "current")
+    loads = [(1, dt.datetime(2022, 5, 2, 9)), (2, dt.datetime(2022, 5, 2, 15)), (3, dt.datetime(2022, 5, 2, 15))]
+    for n, (user, loaded_at) in enumerate(loads):
+        fact = [(user, "S", "A", "2022", "5", "1", loaded_at)]
+        spark.createDataFrame(fact, schemas.TABLES["segment_facts"]).write.mode("append").parquet(f"{folder}/segment_facts.parquet")
+        assert jobs.current_segment_upsert(spark, folder, root).count() == n + 1
+        counted = jobs.census_incremental_refresh(spark, folder, str(tmp_path / "census"), dt.date(2022, 5, 2))
+        assert [r.users for r in counted.collect()] == [n + 1]
+
+
+def test_value_segmentation_keeps_other_schemes(spark, sf, tmp_path):
+    log = str(tmp_path / "log")
+    other = [(1, "Life-stage", "Made up", AS_OF)]
+    spark.createDataFrame(other, jobs.LOG_SCHEMA).write.partitionBy("segment_type", "event_date").parquet(log)
+    for _ in range(2):
+        jobs.value_segmentation_job(spark, sf, log, AS_OF)
+    assert spark.read.schema(jobs.LOG_SCHEMA).parquet(log).where("segment_type = 'Life-stage'").count() == 1
+
+
+def test_strict_order_audit(spark, sf):
+    assert quality_reports.export_order_violations(spark, sf).count()
+    with pytest.raises(ValueError, match="backwards"):
+        quality_reports.export_order_violations(spark, sf, strict=True)

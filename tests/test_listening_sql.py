@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck, rows
+from comparing import duck, rows
 
 from segmentflow.plans import listening_reports as L
 from segmentflow.plans import listening_sql as S

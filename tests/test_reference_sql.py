@@ -8,7 +8,7 @@ query, compared without order; doubles are compared to 1e-9.
 from __future__ import annotations
 
 import pytest
-from conftest import duck, rows
+from comparing import duck, rows
 
 from segmentflow.plans import segment_reports as R
 from segmentflow.plans import segment_sql as S
