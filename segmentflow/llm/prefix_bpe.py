@@ -32,7 +32,7 @@ from segmentflow.llm.remembered import Remembered
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Words, pieces and pairs of tokens that a Python worker remembers of each kind.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: A space that no word follows.
 LOOSE_SPACE = regex.compile(r" (?!\S)")
 #: Stands for the token before the first.
