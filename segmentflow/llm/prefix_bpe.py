@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Words, pieces and pairs of tokens that a Python worker remembers of each kind.
 REMEMBERED = 150_000
 #: A space that no word follows.
-LOOSE_SPACE = regex.compile(r" (?!\S)")
+LOOSE_SPACE = re.compile(r" (?!\S)")
 #: Stands for the token before the first.
 START = -1
 NEVER = 1 << 60
@@ -146,16 +147,15 @@ class Prefixes:
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is stored for shorter prefixes stays right."""
         last, beside = self.last, self.vocabulary.beside
-        missing = len(last)
-        skip = max(0, missing - self.vocabulary.longest)
+        skip = max(0, len(last) - self.vocabulary.longest)
+        missing = len(last) - skip - 1
         self.text += more
         # each match is a token that ends at the byte with the given number
         for end, (length, rank) in self.vocabulary.endings.iter(self.text[skip:].decode("latin-1")):
-            end += skip + 1
-            if end == missing and beside[last[end - length], rank]:
+            if end == missing and beside[last[-length], rank]:
                 last.append(rank)
                 missing += 1
-        if missing <= len(self.text):
+        if len(last) <= len(self.text):
             raise ValueError("the vocabulary must hold all single bytes")
 
     def replace(self, start: int, end: int, new: bytes) -> int:
