@@ -118,12 +118,16 @@ def listening_volume(membership: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def cohort_activity(accounts: DataFrame, unique: DataFrame, months: list[dt.date]) -> DataFrame:
-    """Share of each sign-up month's accounts active in each listed month."""
+def cohort_activity(accounts: DataFrame, listens: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Share of each sign-up month's accounts active in each listed month.
+
+    Only whether an account listened in a month matters, so repeated
+    deliveries of a listen need no removal first.
+    """
     cohorts = accounts.select("user_id", F.trunc("signup_at", "month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     user_months = (
-        unique.where(F.col("user_id").isNotNull())
+        listens.where(F.col("user_id").isNotNull())
         .select("user_id", F.trunc("started_at", "month").alias("activity_month"))
         .where(F.col("activity_month").isin(*months))
         .distinct()

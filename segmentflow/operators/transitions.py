@@ -252,20 +252,21 @@ def monthly_rates(moves: DataFrame, census: DataFrame) -> DataFrame:
     """Monthly moves per pair as a rate of the source's users on the 1st.
 
     Both inputs are already aggregated (one row per key and day), so the
-    join is between two small tables.
+    join is between two small tables. Null-safe comparisons push no filters
+    below the timelines, so Spark builds those once for both inputs.
     """
     monthly = moves.groupBy(
         "segment_type", F.trunc("change_date", "month").alias("month"), "before_segment", "after_segment"
     ).agg(F.sum("users").cast("long").alias("moves"))
-    firsts = census.where(F.dayofmonth("segment_date") == 1).select(
+    firsts = census.where(F.dayofmonth("segment_date").eqNullSafe(F.lit(1))).select(
         F.col("segment_type").alias("_st"),
         F.col("segment_date").alias("_month"),
         F.col("user_segment").alias("_seg"),
         F.col("users").alias("_base"),
     )
     on = (
-        (F.col("segment_type") == F.col("_st"))
-        & (F.col("month") == F.col("_month"))
+        F.col("segment_type").eqNullSafe(F.col("_st"))
+        & F.col("month").eqNullSafe(F.col("_month"))
         & F.col("before_segment").eqNullSafe(F.col("_seg"))
     )
     return monthly.join(firsts, on, "left").select(

@@ -166,7 +166,7 @@ def segment_listening_volume(spark: SparkSession, folder: str, as_of: dt.date =
 def signup_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     return listening.cohort_activity(
         tables.listeners(spark, folder),
-        _unique(spark, folder, LISTENING_MONTHS[0], dt.date(2022, 7, 1)),
+        period_filter(tables.listens(spark, folder), LISTENING_MONTHS[0], dt.date(2022, 7, 1)),
         LISTENING_MONTHS,
     )
 

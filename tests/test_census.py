@@ -8,10 +8,9 @@ from comparing import as_set, day
 
 from segmentflow.operators import census, timeline
 
-AS_OF = dt.date(2014, 11, 12)
-VS = "Value Segment"
-OTHER = "Other Segment"
-U1, U2, U3 = 1500868, 9999999, 8888888
+AS_OF = dt.date(2021, 3, 12)
+MOOD, PACE = "Mood", "Pace"
+U1, U2, U3 = 11, 12, 13
 
 
 def days(start, end, scheme, segment, users=1):
@@ -26,83 +25,66 @@ def run(make_log, rows, as_of=AS_OF):
     return as_set(census.daily_census(make_log(rows), as_of))
 
 
-def test_carry_forward(make_log):
-    assert run(make_log, [(U1, VS, "Loyals", "2014-11-08")]) == days("2014-11-08", "2014-11-11", VS, "Loyals")
-
-
-def test_output_fields(make_log):
-    assert run(make_log, [(U1, VS, "Loyals", "2014-11-11")]) == [(day("2014-11-11"), VS, "Loyals", 1)]
-
-
-def test_repeat_adds_no_days(make_log):
-    rows = [(U1, VS, "Loyals", "2014-11-06"), (U1, VS, "Loyals", "2014-11-08"), (U1, VS, "Loyals", "2014-11-08")]
-    assert run(make_log, rows) == days("2014-11-06", "2014-11-11", VS, "Loyals")
-
-
-def test_new_segment(make_log):
-    rows = [(U1, VS, "Casual", "2014-11-06"), (U1, VS, "Loyals", "2014-11-08")]
-    expected = days("2014-11-06", "2014-11-07", VS, "Casual") + days("2014-11-08", "2014-11-11", VS, "Loyals")
-    assert run(make_log, rows) == sorted(expected, key=repr)
-
-
-def test_new_scheme_and_user(make_log):
-    rows = [(U1, VS, "Casual", "2014-11-06"), (U2, OTHER, "Loyals", "2014-11-08")]
-    expected = days("2014-11-06", "2014-11-11", VS, "Casual") + days("2014-11-08", "2014-11-11", OTHER, "Loyals")
+def test_segment_lasts_until_the_next_one_or_the_run(make_log):
+    # a month end, a repeated observation and a return to the first segment; rows come in no order
+    rows = [(U1, MOOD, "lively", "2021-02-27"), (U1, MOOD, "calm", "2021-02-24"), (U1, MOOD, "calm", "2021-03-09"),
+            (U1, MOOD, "calm", "2021-02-25")]
+    expected = (
+        days("2021-02-24", "2021-02-26", MOOD, "calm")
+        + days("2021-02-27", "2021-03-08", MOOD, "lively")
+        + days("2021-03-09", "2021-03-11", MOOD, "calm")
+    )
     assert run(make_log, rows) == sorted(expected, key=repr)
 
 
-def test_year_boundary(make_log):
-    out = run(make_log, [(U1, VS, "Casual", "2013-11-06")])
-    assert len(out) == 371
-    assert min(r[0] for r in out) == day("2013-11-06") and max(r[0] for r in out) == day("2014-11-11")
+def test_listeners_add_up_within_a_scheme_only(make_log):
+    rows = [(U1, MOOD, "calm", "2021-03-09"), (U2, MOOD, "calm", "2021-03-10"), (U3, MOOD, "calm", "2021-03-11"),
+            (U2, PACE, "calm", "2021-03-10")]
+    expected = [(day(f"2021-03-{d:02d}"), MOOD, "calm", n) for d, n in ((9, 1), (10, 2), (11, 3))]
+    assert run(make_log, rows) == sorted(expected + days("2021-03-10", "2021-03-11", PACE, "calm"), key=repr)
 
 
-def test_future_date_gives_nothing(make_log):
-    assert run(make_log, [(U1, VS, "Casual", "2014-12-06")]) == []
-
-
-def test_overlapping_users(make_log):
-    rows = [(U1, VS, "Casual", "2014-11-06"), (U3, VS, "Casual", "2014-11-06"), (U2, VS, "Casual", "2014-11-08")]
-    expected = days("2014-11-06", "2014-11-07", VS, "Casual", 2) + days("2014-11-08", "2014-11-11", VS, "Casual", 3)
-    assert run(make_log, rows) == sorted(expected, key=repr)
+def test_every_day_of_a_leap_year_counts(make_log):
+    out = run(make_log, [(U1, MOOD, "calm", "2019-12-31")])
+    assert len(out) == 1 + 366 + 31 + 28 + 11
+    assert (day("2020-02-29"), MOOD, "calm", 1) in out
 
 
-def test_input_order_does_not_matter(make_log):
-    rows = [(U1, VS, "Loyals", "2014-11-08"), (U1, VS, "Loyals", "2014-11-06")]
-    assert run(make_log, rows) == days("2014-11-06", "2014-11-11", VS, "Loyals")
+def test_run_date_itself_is_not_counted(make_log):
+    assert run(make_log, [(U1, MOOD, "calm", "2021-03-12"), (U2, MOOD, "lively", "2021-07-01")]) == []
 
 
 def test_next_row_after_as_of_stretches_past_it(make_log):
-    rows = [(U1, VS, "A", "2014-11-10"), (U1, VS, "B", "2014-11-15")]
-    assert run(make_log, rows) == days("2014-11-10", "2014-11-14", VS, "A")
+    rows = [(U1, MOOD, "A", "2021-03-10"), (U1, MOOD, "B", "2021-03-15")]
+    assert run(make_log, rows) == days("2021-03-10", "2021-03-14", MOOD, "A")
 
 
 def test_clip_drops_rows_on_or_after_as_of(make_log):
-    rows = [(U1, VS, "A", "2014-11-10"), (U1, VS, "B", "2014-11-15")]
+    rows = [(U1, MOOD, "A", "2021-03-10"), (U1, MOOD, "B", "2021-03-15")]
     out = as_set(census.daily_census(make_log(rows), AS_OF, clip=True))
-    assert out == days("2014-11-10", "2014-11-11", VS, "A")
+    assert out == days("2021-03-10", "2021-03-11", MOOD, "A")
 
 
 def test_same_day_rows_order_by_segment_name(make_log):
     # Same-day rows order by name: A@10 comes before B@10, so B holds the day.
-    rows = [(U1, VS, "A", "2014-11-08"), (U1, VS, "B", "2014-11-10"), (U1, VS, "A", "2014-11-10")]
-    expected = days("2014-11-08", "2014-11-09", VS, "A") + days("2014-11-10", "2014-11-11", VS, "B")
+    rows = [(U1, MOOD, "A", "2021-03-08"), (U1, MOOD, "B", "2021-03-10"), (U1, MOOD, "A", "2021-03-10")]
+    expected = days("2021-03-08", "2021-03-09", MOOD, "A") + days("2021-03-10", "2021-03-11", MOOD, "B")
     assert run(make_log, rows) == sorted(expected, key=repr)
 
 
 def test_segment_empties_and_refills(make_log):
-    rows = [(U1, VS, "A", "2014-11-04"), (U1, VS, "B", "2014-11-06"), (U1, VS, "A", "2014-11-10")]
+    rows = [(U1, MOOD, "A", "2021-03-04"), (U1, MOOD, "B", "2021-03-06"), (U1, MOOD, "A", "2021-03-10")]
     expected = (
-        days("2014-11-04", "2014-11-05", VS, "A")
-        + days("2014-11-06", "2014-11-09", VS, "B")
-        + days("2014-11-10", "2014-11-11", VS, "A")
+        days("2021-03-04", "2021-03-05", MOOD, "A")
+        + days("2021-03-06", "2021-03-09", MOOD, "B")
+        + days("2021-03-10", "2021-03-11", MOOD, "A")
     )
     assert run(make_log, rows) == sorted(expected, key=repr)
 
 
 def test_null_segment_is_a_value(make_log):
-    rows = [(U1, VS, "A", "2014-11-08"), (U1, VS, None, "2014-11-10")]
-    expected = days("2014-11-08", "2014-11-09", VS, "A") + days("2014-11-10", "2014-11-11", VS, None)
+    rows = [(U1, MOOD, "A", "2021-03-08"), (U1, MOOD, None, "2021-03-10")]
+    expected = days("2021-03-08", "2021-03-09", MOOD, "A") + days("2021-03-10", "2021-03-11", MOOD, None)
     assert run(make_log, rows) == sorted(expected, key=repr)
 
 
@@ -112,7 +94,7 @@ def test_empty_log(make_log):
 
 def test_running_sum_equals_expansion(make_log):
     rows = [
-        (u, VS, seg, f"2014-{m:02d}-{d:02d}")
+        (u, MOOD, seg, f"2020-{m:02d}-{d:02d}")
         for u in range(1, 40)
         for (m, d, seg) in [(1 + u % 10, 1 + u % 27, "A"), (3 + u % 9, 2 + u % 25, "B" if u % 3 else "A"),
                             (5 + u % 6, 1 + u % 20, None if u % 7 == 0 else "C")]
@@ -124,7 +106,7 @@ def test_running_sum_equals_expansion(make_log):
 
 
 def test_sorted_positions_are_dense(make_log):
-    rows = [(U1, VS, "b", "2014-11-08"), (U2, VS, "B", "2014-11-09"), (U3, VS, None, "2014-11-10")]
+    rows = [(U1, MOOD, "b", "2021-03-08"), (U2, MOOD, "B", "2021-03-09"), (U3, MOOD, None, "2021-03-10")]
     out = census.sorted_positions(census.daily_census(make_log(rows), AS_OF)).orderBy("position").collect()
     assert [r.position for r in out] == list(range(1, len(out) + 1))
     assert [r.user_segment for r in out][:2] == [None, None]
@@ -132,6 +114,6 @@ def test_sorted_positions_are_dense(make_log):
 
 
 def test_text_lines(make_log):
-    rows = [(U1, VS, None, "2014-11-11")]
+    rows = [(U1, MOOD, None, "2021-03-11")]
     lines = [r.line for r in census.text_lines(census.daily_census(make_log(rows), AS_OF)).collect()]
-    assert lines == ["2014-11-11\tValue Segment\t\\N\t1"]
+    assert lines == ["2021-03-11\tMood\t\\N\t1"]

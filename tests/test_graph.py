@@ -8,16 +8,15 @@ from segmentflow.operators import graph
 
 VS = "Value Segment"
 FLOWS = [
-    ("Loyals", "Casual", 820790),
-    ("Loyals", "Current Segment", 50780),
-    ("Loyals", "Getting to grips", 230),
-    ("Loyals", "Superstars", 137752),
-    ("Loyals", "Unconvinced", 37631),
-    ("Loyals", "Up and coming", 851791),
-    ("Superstars", "Casual", 505),
-    ("Superstars", "Current Segment", 9231),
-    ("Superstars", "Loyals", 108314),
-    ("Superstars", "Up and coming", 41091),
+    ("Loyals", "Casual", 437),
+    ("Loyals", "Current Segment", 29),
+    ("Loyals", "Getting to grips", 4),
+    ("Loyals", "Superstars", 70),
+    ("Loyals", "Unconvinced", 60),
+    ("Loyals", "Up and coming", 400),
+    ("Superstars", "Casual", 15),
+    ("Superstars", "Current Segment", 1),
+    ("Superstars", "Loyals", 244),
 ]
 
 
@@ -31,23 +30,24 @@ def flows(spark):
 def test_edges_floor_and_hide(spark):
     got = {(r.before_segment, r.after_segment): (r.value, r.visible, r.label, r.color)
            for r in graph.edges(flows(spark)).collect()}
-    assert got[("Loyals", "Casual")] == (43, True, "43%", "green")
-    assert got[("Loyals", "Current Segment")] == (2, False, "2%", "green")
-    assert got[("Loyals", "Getting to grips")][:2] == (0, False)
-    assert got[("Loyals", "Superstars")][:2] == (7, True)
-    assert got[("Loyals", "Unconvinced")][:2] == (1, False)
-    assert got[("Loyals", "Up and coming")][:2] == (44, True)
-    assert got[("Superstars", "Casual")][:2] == (0, False)
-    assert got[("Superstars", "Current Segment")][:2] == (5, False)
-    assert got[("Superstars", "Loyals")] == (68, True, "68%", "lightgreen")
-    assert got[("Superstars", "Up and coming")][:2] == (25, True)
+    assert got == {
+        ("Loyals", "Casual"): (43, True, "43%", "green"),
+        ("Loyals", "Current Segment"): (2, False, "2%", "green"),
+        ("Loyals", "Getting to grips"): (0, False, "0%", "green"),
+        ("Loyals", "Superstars"): (7, True, "7%", "green"),
+        ("Loyals", "Unconvinced"): (6, True, "6%", "green"),
+        ("Loyals", "Up and coming"): (40, True, "40%", "green"),
+        ("Superstars", "Casual"): (5, False, "5%", "lightgreen"),
+        ("Superstars", "Current Segment"): (0, False, "0%", "lightgreen"),
+        ("Superstars", "Loyals"): (93, True, "93%", "lightgreen"),
+    }
 
 
 def test_nodes(spark):
     got = as_set(graph.nodes(flows(spark)), ["id", "color", "weight", "pct", "label"])
     assert got == [
-        ("Loyals", "green", 1898974, 92, "Loyals\n1898974 events\n92% of customers"),
-        ("Superstars", "lightgreen", 159141, 7, "Superstars\n159141 events\n7% of customers"),
+        ("Loyals", "green", 1000, 79, "Loyals\n1000 events\n79% of customers"),
+        ("Superstars", "lightgreen", 260, 20, "Superstars\n260 events\n20% of customers"),
     ]
 
 
@@ -59,7 +59,7 @@ def test_summary_and_unknown_colour(spark):
     nodes = graph.nodes(df)
     assert {r.id: r.color for r in nodes.collect()}[None] == "lightgrey"
     s = graph.summary(nodes, graph.edges(df)).collect()[0]
-    assert (s.total, s.nodes, s.edges, s.hidden_edges) == (1898974 + 159141 + 10, 3, 11, 5)
+    assert (s.total, s.nodes, s.edges, s.hidden_edges) == (1000 + 260 + 10, 3, 10, 4)
 
 
 def test_document_sorted(spark):

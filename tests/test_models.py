@@ -8,7 +8,7 @@ from comparing import rows
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from segmentflow.operators import models
+from segmentflow.operators import models, segmentation, timeline, transitions
 from segmentflow.plans import listening_reports, model_reports, segment_reports
 
 
@@ -68,6 +68,26 @@ def test_next_segment_predictions_cover_value_timelines(spark, sf001):
     assert pred.where((F.col("probability") <= 0) | (F.col("probability") > 1)).count() == 0
 
 
+def test_next_segment_beats_most_common_one_on_later_moves(spark, sf001):
+    cut = dt.date(2022, 4, 1)
+    log = segment_reports.observation_log(spark, sf001).where(F.col("segment_type") == "Value Segment")
+    bands = segmentation.assign(listening_reports.activity_profiles_at(spark, sf001, cut, 12))
+    predicted = models.next_segment(
+        log.where(F.col("event_date") < cut), bands.select("user_id", "run_date", "frequency_band"), cut
+    )
+    moves = transitions.transition_events(timeline.timeline_neighbours(log), None)
+    known = moves.where(F.col("change_date") < cut).groupBy("after_segment").count()
+    common = known.orderBy(F.desc("count"), "after_segment").first().after_segment
+    later = moves.where(F.col("change_date") >= cut).groupBy("user_id").agg(F.min_by("after_segment", "change_date").alias("next"))
+    scores = later.join(predicted, "user_id").agg(
+        F.count("*").alias("moves"),
+        F.count_if(F.col("next").eqNullSafe(F.col("predicted_segment"))).alias("model"),
+        F.count_if(F.col("next").eqNullSafe(F.lit(common))).alias("common"),
+    ).first()
+    assert scores.moves > 100
+    assert scores.model >= scores.common
+
+
 def test_activity_clusters_are_stable(spark, sf001):
     a = model_reports.activity_clusters(spark, sf001)
     b = model_reports.activity_clusters(spark, sf001)
