@@ -13,7 +13,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,14 +37,9 @@ FORECAST_SCHEMA = T.StructType(
 )
 
 
-def _entries(kind: str, df: DataFrame, a: str, b: str | None, n: str | None) -> DataFrame:
-    return df.select(
-        "segment_type",
-        F.lit(kind).alias("kind"),
-        F.col(a).alias("a"),
-        (F.col(b) if b else F.lit(None)).cast("string").alias("b"),
-        (F.col(n) if n else F.lit(0.0)).cast("double").alias("n"),
-    )
+def _counted(steps: DataFrame) -> DataFrame:
+    """Number of steps of each kind: ``start`` in segment a, or ``move`` from a to b."""
+    return steps.groupBy("segment_type", "kind", "a", "b").agg(F.count(F.lit(1)).cast("double").alias("n"))
 
 
 def _index(names: list) -> dict:
@@ -80,7 +75,7 @@ def _clean(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf
 
 
-def steady_state(log: DataFrame, moves: DataFrame, tol: float = 1e-12, max_steps: int = 10_000) -> DataFrame:
+def steady_state(log: DataFrame, tol: float = 1e-12, max_steps: int = 10_000) -> DataFrame:
     """Long-run segment shares per scheme from observed move probabilities.
 
     P(a, b) is the share of moves out of ``a`` that go to ``b``; a segment
@@ -88,17 +83,16 @@ def steady_state(log: DataFrame, moves: DataFrame, tol: float = 1e-12, max_steps
     scheme's first observations. Shares are propagated until no share
     changes by more than ``tol`` or ``max_steps`` is reached.
     """
-    pairs = moves.groupBy("segment_type", "before_segment", "after_segment").agg(
-        F.sum("users").alias("n")
-    )
-    starts = timeline.first_segment(log).groupBy("segment_type", "user_segment").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    names = log.select("segment_type", "user_segment").distinct()
-    entries = (
-        _entries("move", pairs, "before_segment", "after_segment", "n")
-        .unionByName(_entries("start", starts, "user_segment", None, "n"))
-        .unionByName(_entries("name", names, "user_segment", None, None))
+    is_first = F.col("prev_date").isNull()
+    entries = _counted(
+        timeline.timeline_neighbours(log)
+        .where(timeline.is_stay_start())
+        .select(
+            "segment_type",
+            F.when(is_first, "start").otherwise("move").alias("kind"),
+            F.when(is_first, F.col("user_segment")).otherwise(F.col("prev_segment")).alias("a"),
+            F.when(~is_first, F.col("user_segment")).alias("b"),
+        )
     )
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -154,19 +148,15 @@ def census_forecast(log: DataFrame, as_of: dt.date, weeks: int = 12) -> DataFram
     snapshots over the last ``weeks`` weeks; a segment with no observed
     pairs keeps its users.
     """
-    snaps = snapshot_segments(log, as_of, weeks)
-    newer = snaps.select(
-        "user_id", "segment_type", (F.col("k") + 1).alias("k"), F.col("user_segment").alias("_newer")
-    )
-    pairs = (
-        snaps.where(F.col("k") >= 1)
-        .join(newer, ["user_id", "segment_type", "k"], "inner")
-        .groupBy("segment_type", "user_segment", "_newer")
-        .agg(F.count(F.lit(1)).alias("n"))
+    newer = F.lead(F.struct("k", "user_segment")).over(
+        Window.partitionBy("user_id", "segment_type").orderBy(F.desc("k"))
     )
-    start = snaps.where(F.col("k") == 0).groupBy("segment_type", "user_segment").agg(F.count(F.lit(1)).alias("n"))
-    entries = _entries("move", pairs, "user_segment", "_newer", "n").unionByName(
-        _entries("start", start, "user_segment", None, "n")
+    kind = F.when(F.col("k") == 0, "start").when(F.col("newer.k") == F.col("k") - 1, "move")
+    entries = _counted(
+        snapshot_segments(log, as_of, weeks)
+        .withColumn("newer", newer)
+        .select("segment_type", kind.alias("kind"), F.col("user_segment").alias("a"), F.col("newer.user_segment").alias("b"))
+        .where("kind is not null")
     )
 
     def project(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -56,7 +56,7 @@ def with_neighbours(obs: DataFrame) -> DataFrame:
 
 
 def timeline_neighbours(log: DataFrame) -> DataFrame:
-    """Distinct observations of ``log`` with their neighbours, one shuffle."""
+    """Distinct observations of ``log`` with their neighbours: one shuffle for each of the two."""
     return with_neighbours(distinct_observations(log))
 
 

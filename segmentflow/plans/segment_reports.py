@@ -214,8 +214,7 @@ def flow_graph_document(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
 def segment_steady_state(spark: SparkSession, folder: str) -> DataFrame:
     from segmentflow.operators import markov
 
-    log = observation_log(spark, folder)
-    return markov.steady_state(log, transitions.segment_moves(log))
+    return markov.steady_state(observation_log(spark, folder))
 
 
 def segment_census_forecast(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
