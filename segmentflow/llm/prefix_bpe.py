@@ -34,6 +34,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Words, pieces and pairs of tokens that a Python worker remembers of each kind.
 REMEMBERED = 150_000
+#: Texts that are held in memory together with their ids.
+ROWS = 500
 #: A space that no word follows.
 LOOSE_SPACE = re.compile(r" (?!\S)")
 #: Stands for the token before the first.
@@ -46,9 +48,8 @@ class Vocabulary:
 
     def __init__(self, ranks_file: bytes):
         """``ranks_file``: one base64 token and its rank on each line."""
-        pairs = (line.split() for line in ranks_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = tokens_from(ranks_file)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.longest = max(map(len, self.ranks))
         #: Finds all tokens that end at each byte; bytes are looked up as the characters of Latin-1.
         self.endings = ahocorasick.Automaton()
@@ -56,8 +57,10 @@ class Vocabulary:
             self.endings.add_word(token.decode("latin-1"), (len(token), rank))
         self.endings.make_automaton()
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        #: (left id, right id): whether BPE leaves the two tokens standing side by side.
-        self.beside = Remembered(lambda pair: self._stand(*map(self.tokens.get, pair)), 2 * REMEMBERED)
+        #: By left id * 2^32 + right id: whether BPE leaves the two tokens standing side by side.
+        self.beside = Remembered(
+            lambda pair: self._stand(self.tokens.get(pair >> 32), self.tokens[pair & 0xFFFFFFFF]), 2 * REMEMBERED
+        )
         self.pieces = Remembered(self._encode_piece, REMEMBERED)
         self.words = Remembered(self._encode_word, REMEMBERED)
 
@@ -116,7 +119,10 @@ class Vocabulary:
         return array("i", Prefixes(self, raw).ids() if whole is None else [whole]).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
-        return self._encode_pieces(" " + word)
+        pieces = SPLIT.findall(" " + word)
+        # a word of one piece is remembered as a word only
+        encode = self._encode_piece if len(pieces) == 1 else self.pieces.__getitem__
+        return b"".join(map(encode, pieces))
 
     def _encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, SPLIT.findall(text)))
@@ -152,7 +158,7 @@ class Prefixes:
         self.text += more
         # each match is a token that ends at the byte with the given number
         for end, (length, rank) in self.vocabulary.endings.iter(self.text[skip:].decode("latin-1")):
-            if end == missing and beside[last[-length], rank]:
+            if end == missing and beside[last[-length] << 32 | rank]:
                 last.append(rank)
                 missing += 1
         if len(last) <= len(self.text):
@@ -189,6 +195,13 @@ class Prefixes:
         return found
 
 
+@lru_cache(maxsize=4)
+def tokens_from(ranks_file: bytes) -> dict[int, bytes]:
+    """Tokens by rank; all that decoding needs."""
+    pairs = (line.split() for line in ranks_file.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in pairs}
+
+
 @lru_cache(maxsize=4)
 def vocabulary_from(ranks_file: bytes) -> Vocabulary:
     """One vocabulary for each Python worker, with all that it remembers."""
@@ -214,7 +227,7 @@ def encode_texts(
 
     def encode(batches):
         vocabulary = vocabulary_from(ranks.value)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             ids = [vocabulary.encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, ends[:0]])))
@@ -231,7 +244,7 @@ def decode_ids(encoded: DataFrame, ids_column: str = "ids", folder: str | None =
         ranks = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(rows):
-        token = vocabulary_from(ranks.value).tokens.__getitem__
+        token = tokens_from(ranks.value).__getitem__
         return rows.map(lambda ids: b"" if ids is None else b"".join(map(token, ids.tolist())))
 
     return encoded.withColumn("decoded", F.pandas_udf(decode, "binary")(ids_column))
