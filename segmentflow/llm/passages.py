@@ -1,16 +1,20 @@
 """Remove passages that other documents already hold.
 
-Texts are cut into small units: lines, and within lines wherever a sentence
-ends or a capitalised word follows, so that a passage pasted into the middle of
-a line still starts a unit of its own. Units are normalised and hashed, and the
-digests are grouped over all documents. The first occurrence of each unit, by
-document id and place, stays; a later one goes if it lies in an unbroken run of
-such repeats with enough words. Short lines that many texts share, such as
-greetings, are too few words to go.
+Texts are cut into small units: wherever a line or a sentence ends or a
+capitalised word follows, so that a passage pasted into the middle of a line still
+starts a unit of its own. Each unit is hashed together with those
+after it, up to the fewest words that are worth removing, and the digests of these
+stretches are grouped over all documents. The first occurrence of a stretch, by
+document id and place, stays; later ones go, and overlapping ones go as one
+passage. So only words go that stand elsewhere in the same order, and what many
+texts share in a few words, such as greetings and names, stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,21 +25,35 @@ from segmentflow.sources.shared import stored
 
 #: Where the next unit starts: at a line, after the end of a sentence, and at a capitalised word.
 UNIT_START = regex.compile(r"\n\s*|(?<=[.!?…。！？]\S?)\s+|\s+(?=\p{Lu})")
-#: Fewest words in a run of repeated units that is removed. A passage of 50 words that begins and ends within
+#: Fewest words in a stretch that is removed. A passage of 50 words that begins and ends within
 #: sentences still has about half of its words in whole ones.
 MIN_WORDS = 25
 
 
-def units(text: str) -> list[tuple[int, int, int, int]]:
-    """(start, end, words, digest) of each unit; white space between units belongs to the one before."""
-    found, start = [], 0
+def units(text: str) -> Iterator[tuple[int, list[str]]]:
+    """(start, words in lower case) of each unit; white space between units belongs to the one before."""
+    start = 0
     for cut in [*(m.end() for m in UNIT_START.finditer(text)), len(text)]:
         words = text[start:cut].lower().split()
         if words:
-            digest = xxh64_intdigest(" ".join(words).encode("utf-8", "replace"))
-            found.append((start, cut, len(words), digest - (digest >> 63 << 64)))
+            yield start, words
             start = cut
-    return found
+
+
+def stretches(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(number of the first word, start, end, words, digest) of the fewest units from each one on that have enough words."""
+    found = list(units(text))
+    starts = [*(start for start, _ in found), len(text)]
+    numbers = [0, *accumulate(len(words) for _, words in found)]
+    joined = [" ".join(words).encode("utf-8", "replace") for _, words in found]
+    last = 0
+    for first, number in enumerate(numbers[:-1]):
+        while numbers[last] < number + max(min_words, 1):
+            last += 1
+            if last == len(numbers):
+                return
+        digest = xxh64_intdigest(b" ".join(joined[first:last]))
+        yield number, starts[first], starts[last], numbers[last] - number, digest - (digest >> 63 << 64)
 
 
 def repeated_runs(documents: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
@@ -47,40 +65,42 @@ def repeated_runs(documents: DataFrame, id_column: str, text_column: str, min_wo
             documents,
             {"id": F.col(id_column), "key": F.xxhash64(id_column, text), "text": text},
             lambda ids, keys, texts: (
-                (i, k, n, *unit) for i, k, t in zip(ids, keys, texts) for n, unit in enumerate(units(t or ""))
+                (i, k, *stretch) for i, k, t in zip(ids, keys, texts) for stretch in stretches(t or "", min_words)
             ),
             f"id {kind}, key long, number int, start int, end int, words int, digest long",
         ),
         "passages",
     )
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "number")
-    # written, so that the join below deals both sides out by itself and can split a unit that half the texts share
+    # written, so that the join below deals both sides out by itself and can split a stretch that half the texts share
     firsts = stored(
-        rows.groupBy("digest", "words")
+        rows.groupBy("digest")
         .agg(F.min(place).alias("first"), F.count("*").alias("found"))
         .where("found > 1")
         .drop("found"),
         "passages",
     )
-    later = rows.join(firsts, ["digest", "words"]).where(
+    later = rows.join(firsts, "digest").where(
         (F.col("key") != F.col("first.key")) | (F.col("number") != F.col("first.number"))
     )
-    # a row that repeats id and text has the same key and numbers: its units are counted once
+    # a row that repeats id and text has the same key and numbers: its stretches are counted once
     later = later.groupBy("key", "number").agg(
         *(F.first(c).alias(c) for c in ("id", "start", "end", "words")), F.first("first.id").alias("first_id")
     )
-    run = F.col("number") - F.row_number().over(Window.partitionBy("key").orderBy("number"))
+    in_order = Window.partitionBy("key").orderBy("number")
+    before = F.max(F.col("number") + F.col("words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("number") > before, F.lit(True)).cast("int")
     return (
-        later.withColumn("run", run)
+        later.withColumn("apart", apart)
+        .withColumn("run", F.sum("apart").over(in_order))
         .groupBy("key", "run")
         .agg(
             F.first("id").alias("id"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("words").alias("words"),
+            (F.max(F.col("number") + F.col("words")) - F.min("number")).cast("long").alias("words"),
             F.min_by("first_id", "number").alias("first_id"),
         )
-        .where(F.col("words") >= min_words)
         .drop("run")
     )
 

@@ -72,3 +72,11 @@ def test_passages(spark):
     texts = sorted(((r.doc_id, r.text) for r in cleaned.collect()), key=repr)
     assert texts == sorted([r if r[0] != 2 else (2, "and in the middle of a line it goes on") for r in rows], key=repr)
     assert passages.repeated_passages(documents.limit(0)).count() == 0
+
+
+def test_passages_need_one_source(spark):
+    """Short lines that other documents hold in other places are no passage."""
+    chance = random.Random(5)
+    names = [f"Name{i}" for i in range(60)]
+    documents = spark.createDataFrame([(i, "\n".join(chance.sample(names, 60))) for i in range(20)], "doc_id long, text string")
+    assert passages.repeated_passages(documents).count() == 0
