@@ -1,8 +1,9 @@
 """Remove passages that other documents already hold.
 
 Texts are cut into small units: wherever a line or a sentence ends or a
-capitalised word follows, so that a passage pasted into the middle of a line still
-starts a unit of its own. Each unit is hashed together with those
+capitalised word follows, and within longer units at words chosen by their hash
+among their neighbours, so that both copies of a passage are cut alike however it
+is written and wherever it was pasted. Each unit is hashed together with those
 after it, up to the fewest words that are worth removing, and the digests of these
 stretches are grouped over all documents. The first occurrence of a stretch, by
 document id and place, stays; later ones go, and overlapping ones go as one
@@ -12,8 +13,11 @@ texts share in a few words, such as greetings and names, stays.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
+from zlib import crc32
 
 import regex
 from pyspark.sql import DataFrame, Window
@@ -23,21 +27,50 @@ from xxhash import xxh64_intdigest
 from segmentflow.llm.batches import map_batches
 from segmentflow.sources.shared import stored
 
-#: Where the next unit starts: at a line, after the end of a sentence, and at a capitalised word.
-UNIT_START = regex.compile(r"\n\s*|(?<=[.!?…。！？]\S?)\s+|\s+(?=\p{Lu})")
-#: Fewest words in a stretch that is removed. A passage of 50 words that begins and ends within
-#: sentences still has about half of its words in whole ones.
+#: Where the next unit starts, besides lines: after the end of a sentence, and at a capitalised word.
+UNIT_START = regex.compile(r"(?<=[.!?…。！？]\S?)\s+|\s+(?=\p{Lu})")
+WORD = re.compile(r"\S+")
+#: Of so many words in a row, at least one starts a unit.
+NEIGHBOURS = 12
+#: Fewest words in a stretch that is removed. A passage of 50 words that begins and ends within units has as many
+#: in whole ones.
 MIN_WORDS = 25
 
 
+def chosen_words(words: list[str]) -> list[int]:
+    """Places of the words whose hash is the least among NEIGHBOURS in a row; the first of equal ones."""
+    hashes = [*map(crc32, " ".join(words).encode("utf-8", "replace").split(b" "))]
+    found, least = [], -1
+    for last in range(NEIGHBOURS - 1, len(hashes)):
+        first = last - NEIGHBOURS + 1
+        if least < first:
+            least = min(range(first, last + 1), key=hashes.__getitem__)
+        elif hashes[last] < hashes[least]:
+            least = last
+        else:
+            continue
+        found.append(least)
+    return found
+
+
 def units(text: str) -> Iterator[tuple[int, list[str]]]:
     """(start, words in lower case) of each unit; white space between units belongs to the one before."""
     start = 0
     for cut in [*(m.end() for m in UNIT_START.finditer(text)), len(text)]:
-        words = text[start:cut].lower().split()
-        if words:
+        part = text[start:cut]
+        words = part.lower().split()
+        if not words:
+            continue
+        if len(words) <= NEIGHBOURS and "\n" not in part.strip():
             yield start, words
-            start = cut
+        else:
+            places = [m.start() for m in WORD.finditer(part)]
+            lines = (bisect_left(places, m.end()) for m in re.finditer("\n", part))
+            # the first word starts a unit in any case, so the others are chosen among those after it
+            firsts = sorted({0, *(i + 1 for i in chosen_words(words[1:])), *lines} - {len(words)})
+            for a, b in zip(firsts, [*firsts[1:], len(words)]):
+                yield start + (places[a] if a else 0), words[a:b]
+        start = cut
 
 
 def stretches(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:

@@ -80,3 +80,11 @@ def test_passages_need_one_source(spark):
     names = [f"Name{i}" for i in range(60)]
     documents = spark.createDataFrame([(i, "\n".join(chance.sample(names, 60))) for i in range(20)], "doc_id long, text string")
     assert passages.repeated_passages(documents).count() == 0
+
+
+def test_passages_within_a_sentence(spark):
+    shared = " ".join(f"w{i * i}" for i in range(51))
+    rows = [(i, f"so {i} {shared} {i} more") for i in range(2)]
+    (found,) = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (found.doc_id, found.first_id) == (1, 0) and 25 <= found.words <= 51
+    assert rows[1][1][found.start : found.end].strip() in shared
