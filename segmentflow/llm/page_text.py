@@ -7,8 +7,9 @@ with their host's wrapper one after the other. An element that the wrapper doesn
 have, or that a page lacks, becomes optional; one that returns to an earlier place
 makes a repeated group of all between; a text that differs becomes a slot.
 
-The finished wrapper says which elements hold the article, and the text of each
-page is taken from those. Each task builds wrappers of its own pages first, so a
+A page that marks its article is taken at its word. For others, the finished
+wrapper says which elements hold the article, and which hold text of the page's own
+if its layout is another than most pages of the host have. Each task builds wrappers of its own pages first, so a
 host with most of the pages is only a few wrappers to put together.
 """
 
@@ -245,18 +246,14 @@ class Wrapper:
         for label in self.order:
             yield from self.parts[label].elements((*path, label))
 
-    def article(self) -> list[str]:
-        """Paths of the elements whose text belongs to the article.
+    def article(self) -> tuple[list[str], list[str]]:
+        """Paths of the elements whose text belongs to the article on pages that don't mark it, and of all that may.
 
-        Where the host marks articles, that is all text within them but for what
-        is marked as something else. Elsewhere it is the text of the innermost
-        element that holds most of it, without lists of links and without texts
-        that are the same on every page.
+        The second are all without lists of links and without texts that are the
+        same on every page. The first are those in the innermost element that
+        holds most of their text.
         """
-        texts = [(p, w) for p, w in self.elements() if w.text and not any(x.endswith("-") for x in p)]
-        marked = [p for p, _ in texts if any(x.endswith("+") for x in p)]
-        if marked:
-            return ["/".join(p) for p in marked]
+        texts = [(p, w) for p, w in self.elements() if w.text and not any(x.endswith(("-", "+")) for x in p)]
         varied = any(w.text == VARIES for _, w in texts)
         texts = [
             (p, w)
@@ -271,12 +268,25 @@ class Wrapper:
                     held[p[: len(inner) + 1]] = held.get(p[: len(inner) + 1], 0) + w.chars
             best = max(held, key=held.get, default=None)
             if best is None or held[best] < MAIN_SHARE * total or best[-1] in ("p", "li", "td"):
-                return ["/".join(p) for p, _ in texts if p[: len(inner)] == inner]
+                return ["/".join(p) for p, _ in texts if p[: len(inner)] == inner], ["/".join(p) for p, _ in texts]
             inner = best
 
 
+def article_text(page: str | None, article: set[str], own: set[str]) -> str:
+    """The page's text in the elements that it marks, else in those of ``article``, or of ``own`` if much lies elsewhere."""
+    blocks = [([label for label, _ in path], text) for path, text, _ in text_blocks(page)]
+    blocks = [(path, text) for path, text in blocks if not any(x.endswith("-") for x in path)]
+    found = [text for path, text in blocks if any(x.endswith("+") for x in path)]
+    if not found:
+        found = [text for path, text in blocks if "/".join(path) in article]
+        every = [text for path, text in blocks if "/".join(path) in own]
+        if sum(map(len, found)) < MAIN_SHARE * sum(map(len, every)):
+            found = every
+    return "\n".join(found)
+
+
 def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """``host``, ``wrapper`` (the expression) and ``article`` (paths of elements) of every host."""
+    """``host``, ``wrapper`` (the expression), ``article`` and ``own`` (paths of elements) of every host."""
     state = pa.schema([("host", pa.string()), ("deal", pa.int32()), ("state", pa.string())])
 
     def rows(found: dict[str, Wrapper], deal: int) -> pa.RecordBatch:
@@ -307,10 +317,13 @@ def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str =
 
     def finish(host, text):
         found = Wrapper.from_json(json.loads(text))
-        return host, found.expression(), found.article()
+        return host, found.expression(), *found.article()
 
     return map_rows(
-        states, {"host": F.col("host"), "state": F.col("state")}, finish, "host string, wrapper string, article array<string>"
+        states,
+        {"host": F.col("host"), "state": F.col("state")},
+        finish,
+        "host string, wrapper string, article array<string>, own array<string>",
     )
 
 
@@ -326,17 +339,16 @@ def extract_text(
     host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     rows = pages.select(
         F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).cast("string").alias("html"), host.alias("host")
-    ).join(infer_wrappers(pages, url_column, html_column).select("host", "article"), "host", "left")
+    ).join(infer_wrappers(pages, url_column, html_column).select("host", "article", "own"), "host", "left")
 
-    def extract(page, url, text, article):
-        paths = set(article or ())
-        found = "\n".join(t for path, t, _ in text_blocks(text) if "/".join(label for label, _ in path) in paths)
+    def extract(page, url, text, article, own):
+        found = article_text(text, set(article or ()), set(own or ()))
         return page, url, found, len(found)
 
     kinds = [pages.schema[c].dataType.simpleString() for c in (id_column, url_column)]
     return map_rows(
         rows,
-        {c: F.col(c) for c in ("id", "url", "html", "article")},
+        {c: F.col(c) for c in ("id", "url", "html", "article", "own")},
         extract,
         f"`{id_column}` {kinds[0]}, `{url_column}` {kinds[1]}, text string, n_chars long",
     )

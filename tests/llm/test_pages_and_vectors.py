@@ -35,6 +35,19 @@ def test_page_text(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_layouts_of_one_host(spark):
+    """Pages keep their text beside others that mark an article, or that hold most of the host's text elsewhere."""
+    other = "<body><div class=story><p>Story {0} stands in another element</p></div></body>"
+    rows = [(i, "http://c.org/x", PLAIN.format(i)) for i in range(30)]
+    rows += [(40, "http://c.org/y", MARKED.format(40)), (41, "http://c.org/z", other.format(41)), (42, "http://c.org/z", other.format(42))]
+    rows += [(50, None, "<article>Marked</article>"), (51, None, "<p>Not marked")]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert texts[12] == "Title 12\nText 12 is long enough to count as what this page is about\nAnd more 12"
+    assert texts[40] == "A & 40\nOne 40 two\nThree" and texts[41] == "Story 41 stands in another element"
+    assert (texts[50], texts[51]) == ("Marked", "Not marked")
+
+
 def test_wrapper_expression():
     wrapper = page_text.Wrapper()
     for page in ("<ul><li>a<li>b</ul><p>x", "<ul><li>c</ul><h2>new</h2><p>x"):
