@@ -48,6 +48,13 @@ def test_layouts_of_one_host(spark):
     assert (texts[50], texts[51]) == ("Marked", "Not marked")
 
 
+@pytest.mark.parametrize(
+    "start", ["<svg-icon></svg-icon>", "<select-box>", "<template-card/>", "<svg class='a>b' />", "<svg/>", "<svg><path/>x</svg>"]
+)
+def test_elements_without_text_end(start):
+    assert [text for _, text, _ in page_text.text_blocks(f"{start}<p>text</p><svg>y</svg>")] == ["text"]
+
+
 def test_wrapper_expression():
     wrapper = page_text.Wrapper()
     for page in ("<ul><li>a<li>b</ul><p>x", "<ul><li>c</ul><h2>new</h2><p>x"):
