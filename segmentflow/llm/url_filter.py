@@ -92,9 +92,9 @@ def filter_urls(
     """Judge every page: id, host, path, rule, verdict, strict_hits, soft_hits.
 
     The longest matching rule decides; without one, the vocabulary does: block
-    on one strict hit or ``soft_limit`` different soft terms in host and path.
-    An address that is null or has no ``://`` has an empty host and path and is
-    allowed. Repeated rows are judged alike, each by itself; other columns of
+    on one strict hit or ``soft_limit`` different soft terms anywhere in the
+    address, query and fragment included. An address without ``://`` has an empty
+    host and path, so only the vocabulary judges it; a null one is allowed. Repeated rows are judged alike, each by itself; other columns of
     ``pages`` are ignored.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
@@ -103,7 +103,7 @@ def filter_urls(
 
     def judge(page, url):
         host, path = split_address(url)
-        hits = term_hits((host + path).translate(LOWER), automaton(strict, soft))
+        hits = term_hits((url or "").translate(LOWER), automaton(strict, soft))
         rule, verdict = matching_rule(host, path, by_host) or (
             None, "block" if hits[0] or hits[1] >= soft_limit else "allow"
         )

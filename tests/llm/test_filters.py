@@ -20,6 +20,9 @@ from segmentflow.llm import line_quality, url_filter
         ("http://x.org/cheap-cheap", None, "allow"),
         ("http://cheap-pills.org", None, "block"),
         ("http://a.net", None, "allow"),
+        ("http://forum.example.com/list?cat=Porn", None, "block"),
+        ("http://x.org/a#cheap-pills", None, "block"),
+        ("x.org/casino", None, "block"),
         ("no address", None, "allow"),
         ("", None, "allow"),
         (None, None, "allow"),
