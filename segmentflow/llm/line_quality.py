@@ -8,6 +8,7 @@ base rules over the whole text: too few words, or mostly repeated word runs.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,17 @@ SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Marks between the entries of menus and breadcrumbs.
 SEPARATORS = (b"|", b">", b"/", b"\xc2\xb7", b"\xc2\xbb", b"\xe2\x80\xa2")
-#: Phrases of lines that sites repeat on every page; judged in short lines only.
+#: Phrases of lines that sites repeat on every page; judged in short lines that hold little else.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript",
     "log in", "powered by", "privacy policy", "read more", "share this", "sign in", "sign up",
     "subscribe to", "terms of service", "terms of use", "use cookies",
 )
+PHRASES = re.compile(rf"\b(?:{'|'.join(BOILERPLATE)})\b")
+#: Marks that headings and code are written with.
+NOTATION = re.compile(r"^\s*#{1,6}(?=\s)|(?<!\S)(?:===|!==|<<<|>>>)(?!\S)")
+MARKS = r"#*$%&<>{}\~^_="
+MARK_RUNS = re.compile(rf"[{re.escape(MARKS)}]{{3,}}|!!|\?\?")
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -32,6 +38,7 @@ MAX_LOST_SHARE = 0.3
 MAX_MARKS_PER_WORD = 0.3
 MIN_SEPARATOR_SHARE = 0.2
 BOILERPLATE_WORDS = 20
+MIN_BOILERPLATE_SHARE = 0.5
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -50,17 +57,27 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
     return total
 
 
+def is_junk(line: str, n_words: int) -> bool:
+    """Whether a line with many marks has them in runs, or has little else; single ones are usual in code."""
+    line = NOTATION.sub("", line)
+    if sum(map(len, MARK_RUNS.findall(line))) > MAX_MARKS_PER_WORD * n_words:
+        return True
+    return sum(map(line.count, MARKS)) > max(2, sum(map(str.isalnum, line)))
+
+
 def line_fault(line: str, words: list[bytes]) -> str | None:
     """The rule that a line with words fails, or None."""
-    marks = sum(line.count(c) for c in "#*$%&<>{}\\~^_=") + line.count("!!") + line.count("??")
-    if marks > MAX_MARKS_PER_WORD * len(words):
+    marks = sum(line.count(c) for c in MARKS) + line.count("!!") + line.count("??")
+    if marks > MAX_MARKS_PER_WORD * len(words) and is_junk(line, len(words)):
         return "punctuation"
     if sum(words.count(s) for s in SEPARATORS) >= MIN_SEPARATOR_SHARE * len(words):
         return "navigation"
     if len(words) <= BOILERPLATE_WORDS:
         lower = line.lower()
         if any(phrase in lower for phrase in BOILERPLATE):
-            return "boilerplate"
+            held = sum(len(phrase.split()) for phrase in PHRASES.findall(lower))
+            if held and held >= MIN_BOILERPLATE_SHARE * len(words):
+                return "boilerplate"
     return None
 
 

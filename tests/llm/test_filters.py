@@ -46,6 +46,29 @@ def test_repeated_words(text):
     assert line_quality.repeated_words(text.encode().split()) == repeated(text.split())
 
 
+@pytest.mark.parametrize(
+    ("line", "fault"),
+    [
+        ("a design in wood", None),
+        ("the catalog in print", None),
+        ("I read more books than my sister", None),
+        ("and whoever wants to sign in has to wait until the", None),
+        ("Sign in", "boilerplate"),
+        ("© Example. All rights reserved.", "boilerplate"),
+        ("# Results", None),
+        ("### Results", None),
+        ("x = 1", None),
+        ("if a === b {", None),
+        ("}", None),
+        ("some### words$$$ here%%%", "punctuation"),
+        ("WHAT!! A!! DAY!!", "punctuation"),
+        ("# $ % & *", "punctuation"),
+    ],
+)
+def test_line_faults(line, fault):
+    assert line_quality.line_fault(line, line.encode().split()) == fault
+
+
 def test_documents(spark):
     good = " ".join(f"word{i}" for i in range(60)) + "."
     menu = " | ".join(f"entry{i}" for i in range(60))
