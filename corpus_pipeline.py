@@ -31,8 +31,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources, so that they count for more in training."""
-    return mixing.mix_sources(docs).select("row.*")
+    """Repeat documents of small sources, so that they count for more in training.
+
+    The documents are in the order of training, those of one block by a hash.
+    """
+    return mixing.mix_sources(docs).orderBy("place", F.xxhash64("row.doc_id", "pass")).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from segmentflow.llm import mixing, page_text, top_products, warc
+from segmentflow.sources.shared import stored
 
 MARKED = (
     "<html><head><title>T</title><script>x='</p>'</script></head><body><nav><a href=/>Menu</a></nav><article><h1>A &amp; {0}</h1>"
@@ -99,6 +101,16 @@ def test_mixture(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mixed_corpus_is_in_order(spark):
+    rows = [(i, "big" if i % 4 else "small", "a b c") for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    places = {r.doc_id: r.place for r in mixing.mix_sources(documents).where("row.source = 'big'").select("row.doc_id", "place").collect()}
+    written = stored(corpus_pipeline.source_mixture(spark, documents, ""), "mixed")
+    files = sorted(written.inputFiles())
+    found = [places[r.doc_id] for f in files for r in spark.read.parquet(f).collect() if r.source == "big"]
+    assert len(found) == 300 and found == sorted(found)
+
+
 def test_top_products(spark):
     random = np.random.default_rng(4)
     vectors = random.normal(size=(300, 8)) * random.lognormal(size=(300, 1))
