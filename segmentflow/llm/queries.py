@@ -2,8 +2,8 @@
 
 Each function takes (spark, folder), applies one operator to its whole table
 and returns the result. The tables are ``documents`` (doc_id, text, lang,
-source, n_chars), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding).
+source, n_chars), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from segmentflow.llm import (
     page_text,
     passages,
     prefix_bpe,
+    quality_classifier,
     simhash,
     token_files,
     top_products,
@@ -101,3 +102,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest inner products for every hundredth vector."""
     return top_products.top_products(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality by a classifier learned from two thirds of the labelled ones.
+
+    The last third, chosen by a checksum of the id, is held out to measure it.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").select("doc_id", "quality")
+    model = quality_classifier.learn(documents.join(labels, "doc_id").where(~held_out))
+    return quality_classifier.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
