@@ -123,22 +123,28 @@ class Repair:
         self.survivors = new
         for leaf in ended:
             self.drop(leaf)
+        for survivor in new.values() if ended else ():
+            self.join(survivor)
         return self.certain()
 
     def drop(self, leaf: Edits) -> None:
-        """Remove a way that ends here, and join stretches that no longer fork."""
+        """Remove a way that ends here, up to where another one forks off."""
         while leaf is not self.root and not leaf.children:
             leaf.parent.children.remove(leaf)
             leaf = leaf.parent
-        if leaf is not self.root and len(leaf.children) == 1:
-            (child,) = leaf.children
-            leaf.letters += child.letters
-            leaf.children = child.children
-            for below in leaf.children:
-                below.parent = leaf
-            for survivor in self.survivors.values():
-                if survivor.leaf is child:
-                    survivor.leaf = leaf
+
+    def join(self, survivor: Survivor) -> None:
+        """Join the stretches above a survivor that no longer fork."""
+        node = survivor.leaf
+        while node is not self.root and (above := node.parent) is not self.root:
+            if len(above.children) == 1:
+                above.letters += node.letters
+                above.children = node.children
+                for below in node.children:
+                    below.parent = above
+                if survivor.leaf is node:
+                    survivor.leaf = above
+            node = above
 
     def certain(self) -> list[str]:
         """Take the edits that all survivors share out of the tree."""

@@ -65,6 +65,31 @@ def test_cheapest_edits():
         assert (cost, "".join(letters + rest), found) == (*expected[:2], digest(expected[2])), turns
 
 
+def test_long_conversations():
+    """Against a table of the best letters for each role that a repaired conversation can end with."""
+    chance = random.Random(5)
+    for _ in range(60):
+        turns = [(r, f"{t}{chance.randint(0, 99)}" + chance.choice(["", "."])) for r, t in made_up(chance, 200)]
+        repair, letters, ways = Repair(), [], {"": (0, "")}
+        for (role, text), fault in zip(turns, faults(turns)):
+            letters += repair.turn(role, text, fault)
+            new = {}
+            for end, (cost, before) in ways.items():
+                options = [(cost + 4, before + "D", end)]
+                for inserted in range(3) if fault != "duplicate" else ():
+                    price, start = cost + 3 * inserted + 3 * (fault == "truncated"), before + "I" * inserted
+                    if role[:1] == NEXT[end] or (role[:1] == "s" and end == ""):
+                        options.append((price, start + "K", role[:1]))
+                    options.append((price + 3, start + "R", NEXT[end]))
+                    end = NEXT[end]
+                for price, found, last in options:
+                    new[last] = min(new.get(last, (price, found)), (price, found))
+            ways = new
+        rest, cost, _ = repair.finish()
+        missing = {"": 0, "a": 0, "u": 1, "s": 2}
+        assert (cost, "".join(letters + rest)) == min((c + 3 * missing[e], w + "I" * missing[e]) for e, (c, w) in ways.items())
+
+
 def test_edits_leave_the_tree_early():
     repair = Repair()
     for n in range(1000):
