@@ -98,7 +98,7 @@ class Classifier:
                     duals[i] = dual
 
 
-def log_ratios(labelled: DataFrame, text: str, label: str) -> np.ndarray:
+def log_ratios(labelled: DataFrame) -> np.ndarray:
     """Log-count ratio of every n-gram, from all labelled texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def log_ratios(labelled: DataFrame, text: str, label: str) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (used, *counts[:, used])], names=["gram", "poor", "good"])
 
     counts = (
-        labelled.select(text, F.col(label) == 1)
+        labelled.select("text", "good")
         .mapInArrow(counted, "gram long, poor long, good long")
         .groupBy("gram").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good"))
         .toArrow()
@@ -121,21 +121,19 @@ def log_ratios(labelled: DataFrame, text: str, label: str) -> np.ndarray:
     return np.log(good / poor)
 
 
-def learn(labelled: DataFrame, sample: int = 10_000, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "quality") -> Classifier:
-    """A classifier from texts labelled 1 (good) or 0.
+def learn(texts: DataFrame, labels: DataFrame, sample: int = 10_000, id_column: str = "doc_id",
+          text_column: str = "text", label_column: str = "quality") -> Classifier:
+    """A classifier from ``texts`` and the ``labels`` of some of them, 1 (good) or 0.
 
     The linear model sees at most ``sample`` texts, chosen by a hash of their id.
-    Rows without a label don't count; a null text counts as an empty one. Without any
-    labelled text, every text gets a margin of 0.
+    Other labels and ids without a text don't count; a null text counts as an empty
+    one. Without any labelled text, every text gets a margin of 0.
     """
-    rows = labelled.where(F.col(label_column).isin(0, 1))
-    model = Classifier(log_ratios(rows, text_column, label_column), np.zeros(1 << BITS))
-    chosen = rows.select(F.col(id_column).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
-    # at most ``sample`` ids
-    texts = rows.join(F.broadcast(chosen), rows[id_column].eqNullSafe(chosen["id"]), "left_semi").select(
-        text_column, F.col(label_column) == 1
-    )
+    texts = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    labels = labels.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("id"), (F.col(label_column) == 1).alias("good"))
+    # labels grow with the texts, so they are never broadcast
+    model = Classifier(log_ratios(texts.join(labels.hint("merge"), "id")), np.zeros(1 << BITS))
+    chosen = labels.orderBy(F.xxhash64("id"), "id").limit(sample)
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, found, good = Features(), [], []
@@ -146,7 +144,7 @@ def learn(labelled: DataFrame, sample: int = 10_000, id_column: str = "doc_id",
         yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.constant])], names=["w", "c"])
 
     # a repeated id may bring more texts than asked for
-    fit = texts.limit(sample).repartition(1).mapInArrow(fitted, "w binary, c double").first()
+    fit = texts.join(F.broadcast(chosen), "id").select("text", "good").limit(sample).repartition(1).mapInArrow(fitted, "w binary, c double").first()
     return model if fit is None else Classifier(model.ratios, np.frombuffer(fit.w), fit.c)
 
 

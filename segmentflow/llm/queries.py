@@ -112,7 +112,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     documents = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", "quality")
-    model = quality_classifier.learn(documents.join(labels, "doc_id").where(~held_out))
+    model = quality_classifier.learn(documents, labels.where(~held_out))
     return quality_classifier.score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

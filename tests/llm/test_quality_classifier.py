@@ -40,11 +40,11 @@ def test_odd_tables(spark):
     rows = [(str(i), "good words come here" if i % 2 else "bad $$$ %%% bad", i % 2, 0) for i in range(20)]
     rows += [("x", None, None, 0), (None, "", 1, 0), ("long", "word " * 200_000, None, 0), ("x", None, None, 0), ("y", "z", 7, 0)]
     table = spark.createDataFrame(rows, kind)
-    model = learn(table)
+    model = learn(table, table.drop("text"))
     scores = score_texts(table, model).collect()
     assert len(scores) == len(rows) and all(0 <= r.score <= 1 for r in scores)
     found = {r.doc_id: r.score for r in scores}
     assert found["1"] > 0.5 > found["0"]
-    none = learn(table.limit(0))
+    none = learn(table, table.limit(0))
     assert {r.score for r in score_texts(table, none).collect()} == {0.5}
     assert score_texts(table.limit(0), model).count() == 0
