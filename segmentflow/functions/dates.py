@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def today() -> dt.date:
+    return dt.date.today()
+
+
+def dated(report: Callable) -> Callable:
+    """Let a function of (spark, folder, as_of, ...) run for today unless a run date is given.
+
+    The date is read once per call, so all steps of a report agree on it.
+    """
+
+    @wraps(report)
+    def run(spark, folder, as_of: dt.date | None = None, *args, **kwargs):
+        return report(spark, folder, as_of or today(), *args, **kwargs)
+
+    return run
+
+
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentflow.operators import timeline
@@ -205,3 +205,81 @@ def monthly_reach_approx(log: DataFrame, as_of: dt.date, rsd: float = 0.01) -> D
     return months.groupBy("month", "segment_type", "user_segment").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("users")
     )
+
+
+def month_end_restatements(log: DataFrame, as_of: dt.date) -> DataFrame:
+    """Month-end censuses before ``as_of``, as first published and as known now.
+
+    The census published for a day knew the rows loaded by the day after it. So an
+    observation counts from the later of its own date and the day before it was
+    loaded; what was known on a day is the latest observation, in timeline order,
+    among those that count by then: a running maximum of (date, segment). What is
+    known now follows from the same steps with every observation counting from its
+    date. Both run over one shuffle of the timelines, and only end-points are summed.
+    """
+    held = F.struct("event_date", "user_segment").alias("held")
+    loaded = F.date_sub(F.to_date("loaded_at"), 1)
+    versions = F.array(
+        F.struct(F.lit(True).alias("published"), F.greatest("event_date", loaded).alias("start_date")),
+        F.struct(F.lit(False).alias("published"), F.col("event_date").alias("start_date")),
+    )
+    by_time = Window.partitionBy(*timeline.TIMELINE, "published").orderBy("start_date")
+    known = (
+        log.groupBy(*timeline.OBSERVATION).agg(F.min("loaded_at").alias("loaded_at"))
+        .repartition(*timeline.TIMELINE)
+        .select(*timeline.TIMELINE, held, F.inline(versions))
+        .select(
+            "published",
+            "segment_type",
+            # rows of one start date share the maximum, and only the last of them covers any days
+            F.max("held").over(by_time)["user_segment"].alias("user_segment"),
+            "start_date",
+            F.coalesce(F.lead("start_date").over(by_time), F.lit(as_of)).alias("end_date"),
+        )
+        .where(F.col("start_date") < F.col("end_date"))
+    )
+    counts = month_end(census_from_intervals(known, ("published", *CENSUS_KEYS))).where(F.col("segment_date") < F.lit(as_of))
+
+    def users(published: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("published") == published, F.col("users"))), F.lit(0)).cast("long")
+
+    return counts.groupBy("segment_date", *CENSUS_KEYS).agg(
+        users(True).alias("published_users"), users(False).alias("current_users")
+    )
+
+
+def joint_census(log: DataFrame, as_of: dt.date, first_scheme: str, second_scheme: str) -> DataFrame:
+    """Users per day and pair of segments held together in two schemes (``first_segment``, ``second_segment``).
+
+    One sweep over each user's intervals of both schemes, by start: at every start
+    the latest interval of each scheme is known, and the pair holds until the next
+    start or the end of either. Pairs are then counted by their end-points, so neither
+    user-days nor a join of intervals is needed.
+    """
+    schemes = log.where(F.col("segment_type").isin(first_scheme, second_scheme))
+    # one shuffle by user serves the timelines and the sweep
+    obs = timeline.with_neighbours(timeline.distinct_observations(schemes).repartition("user_id"))
+    by_start = Window.partitionBy("user_id").orderBy("start_date")
+
+    def latest(scheme: str) -> Column:
+        held = F.struct("user_segment", "end_date")
+        return F.last(F.when(F.col("segment_type") == scheme, held), ignorenulls=True).over(by_start)
+
+    pairs = (
+        timeline.intervals_of(obs, as_of)
+        .select(
+            "start_date",
+            F.lead("start_date").over(by_start).alias("next_start"),
+            latest(first_scheme).alias("first"),
+            latest(second_scheme).alias("second"),
+        )
+        .where(F.col("first").isNotNull() & F.col("second").isNotNull())
+        .select(
+            F.col("first.user_segment").alias("first_segment"),
+            F.col("second.user_segment").alias("second_segment"),
+            "start_date",
+            F.least("next_start", "first.end_date", "second.end_date").alias("end_date"),
+        )
+        .where(F.col("start_date") < F.col("end_date"))
+    )
+    return census_from_intervals(pairs, ("first_segment", "second_segment"))

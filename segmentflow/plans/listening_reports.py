@@ -1,8 +1,8 @@
 """Reports over listening activity, accounts and value segments.
 
 Functions take a SparkSession and the folder of raw tables and return lazy
-DataFrames. The run date defaults to 2022-07-01, the day after the last
-listens; the four-week period is the 28 days before it.
+DataFrames. The run date ``as_of`` is today unless given; the four-week period
+is the 28 days before it.
 """
 
 from __future__ import annotations
@@ -12,16 +12,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentflow.functions.dates import dated
 from segmentflow.operators import listening, segmentation, timeline
-from segmentflow.plans.segment_reports import AS_OF, VALUE_SCHEME, observation_log
+from segmentflow.plans.segment_reports import VALUE_SCHEME, observation_log
 from segmentflow.sources import tables
 from segmentflow.sources.listening import daily_activity, period_filter, unique_listens
 
-LISTENING_START = dt.date(2022, 1, 1)
-LISTENING_MONTHS = [dt.date(2022, m, 1) for m in range(1, 7)]
+#: Full months before the run date that long reports cover.
+MONTHS = 6
 HISTORY_RUNS = 22
 
 
+def _months_before(as_of: dt.date) -> list[dt.date]:
+    """First days of the ``MONTHS`` full months before ``as_of``."""
+    last = as_of.year * 12 + as_of.month - 1
+    return [dt.date(m // 12, m % 12 + 1, 1) for m in range(last - MONTHS, last)]
+
+
 def _period_start(as_of: dt.date) -> dt.date:
     return as_of - dt.timedelta(days=segmentation.PERIOD_DAYS)
 
@@ -50,19 +57,22 @@ def activity_profiles_at(spark: SparkSession, folder: str, as_of: dt.date, runs:
     return segmentation.activity_profiles(daily, tables.listeners(spark, folder), as_of, runs)
 
 
-def activity_profile(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def activity_profile(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return activity_profiles_at(spark, folder, as_of).select(
         "user_id", "active_days", "active_weeks", "seconds", "plays"
     )
 
 
-def value_segment_assignment(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def value_segment_assignment(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return segmentation.assign(activity_profiles_at(spark, folder, as_of)).select(
         "user_id", "frequency_band", "duration_band", "user_segment"
     )
 
 
-def value_segment_rows(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def value_segment_rows(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     """The day's Value Segment observations, one per account, dated ``as_of``."""
     return value_segment_assignment(spark, folder, as_of).select(
         "user_id",
@@ -72,19 +82,23 @@ def value_segment_rows(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
     )
 
 
-def segment_grid(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def segment_grid(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return segmentation.grid(value_segment_assignment(spark, folder, as_of))
 
 
-def segment_summary(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def segment_summary(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return segmentation.summary(value_segment_assignment(spark, folder, as_of))
 
 
-def segment_strategy(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def segment_strategy(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return segmentation.with_strategy(segment_summary(spark, folder, as_of))
 
 
-def segmentation_history(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+@dated
+def segmentation_history(spark: SparkSession, folder: str, as_of: dt.date,
                          runs: int = HISTORY_RUNS) -> DataFrame:
     """Weekly Value Segment of every account over ``runs`` run dates, as a log."""
     return segmentation.assign(activity_profiles_at(spark, folder, as_of, runs)).select(
@@ -95,7 +109,8 @@ def segmentation_history(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     )
 
 
-def assigned_vs_logged(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def assigned_vs_logged(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     """Assigned segment against the latest logged Value Segment before ``as_of``."""
     logged = (
         observation_log(spark, folder)
@@ -115,13 +130,15 @@ def assigned_vs_logged(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
     )
 
 
-def silent_listeners(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def silent_listeners(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return listening.silent_accounts(tables.listeners(spark, folder), tables.listens(spark, folder), as_of)
 
 
 # --- listening by segment -------------------------------------------------
 
-def top_tracks_by_segment(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def top_tracks_by_segment(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return listening.top_tracks(
         _unique(spark, folder, _period_start(as_of), as_of),
         _current_value_segment(spark, folder),
@@ -129,7 +146,8 @@ def top_tracks_by_segment(spark: SparkSession, folder: str, as_of: dt.date = AS_
     )
 
 
-def genre_mix_by_segment(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def genre_mix_by_segment(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return listening.genre_mix(
         _unique(spark, folder, _period_start(as_of), as_of),
         _current_value_segment(spark, folder),
@@ -137,7 +155,8 @@ def genre_mix_by_segment(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     )
 
 
-def device_mix_by_segment(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def device_mix_by_segment(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return listening.device_mix(
         _unique(spark, folder, _period_start(as_of), as_of), _current_value_segment(spark, folder)
     )
@@ -153,9 +172,10 @@ def current_segment_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def segment_listening_volume(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                             start: dt.date = LISTENING_START, end: dt.date = AS_OF) -> DataFrame:
-    """Daily listening by the Value Segment held that day, for days in [start, end)."""
+@dated
+def segment_listening_volume(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """Daily listening by the Value Segment held that day, from the first of the full months to the run date."""
+    start, end = _months_before(as_of)[0], as_of
     log = observation_log(spark, folder).where(F.col("segment_type") == F.lit(VALUE_SCHEME))
     iv = timeline.clip_interval(timeline.intervals(log, as_of), start, end)
     membership = timeline.expand_days(iv).select("user_id", "segment_date", "user_segment")
@@ -163,11 +183,13 @@ def segment_listening_volume(spark: SparkSession, folder: str, as_of: dt.date =
     return listening.listening_volume(membership, daily)
 
 
-def signup_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+@dated
+def signup_cohort_activity(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    months = _months_before(as_of)
     return listening.cohort_activity(
         tables.listeners(spark, folder),
-        period_filter(tables.listens(spark, folder), LISTENING_MONTHS[0], dt.date(2022, 7, 1)),
-        LISTENING_MONTHS,
+        period_filter(tables.listens(spark, folder), months[0], as_of.replace(day=1)),
+        months,
     )
 
 

@@ -6,12 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentflow.functions.dates import dated
 from segmentflow.operators import quality
-from segmentflow.plans.segment_reports import AS_OF, observation_log
+from segmentflow.plans.segment_reports import observation_log
 from segmentflow.sources import exports, tables
 
 
-def segment_log_quality_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def segment_log_quality_report(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return quality.log_quality(tables.segment_facts(spark, folder), as_of)
 
 
@@ -19,7 +21,8 @@ def repeated_observations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_observations(observation_log(spark, folder))
 
 
-def future_dated_facts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def future_dated_facts(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return quality.future_dated(observation_log(spark, folder), as_of)
 
 

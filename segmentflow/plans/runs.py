@@ -3,7 +3,7 @@
 Each function takes (spark, folder), runs a job into a new folder under the
 session's shared checkpoint folder (``spark.checkpoint.dir``) and returns
 what the job wrote, read back. They are the scheduled form of the jobs in
-:mod:`segmentflow.plans.jobs` with the log's natural parameters.
+:mod:`segmentflow.plans.jobs`; the run date is today unless given.
 """
 
 from __future__ import annotations
@@ -12,27 +12,32 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentflow.functions.dates import dated
 from segmentflow.plans import jobs
-from segmentflow.plans.segment_reports import AS_OF
 from segmentflow.sources.shared import new_job_folder
 
-INCREMENTAL_CUT = dt.datetime(2022, 4, 1)
+#: How long before the run date the first of two incremental runs stops reading loads.
+CUT_DAYS = 91
 
 
-def run_daily_census(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.daily_census_job(spark, folder, new_job_folder(spark, "census"), AS_OF)
+@dated
+def run_daily_census(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return jobs.daily_census_job(spark, folder, new_job_folder(spark, "census"), as_of)
 
 
-def run_census_text_export(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.census_text_export(spark, folder, new_job_folder(spark, "census_text"), AS_OF)
+@dated
+def run_census_text_export(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return jobs.census_text_export(spark, folder, new_job_folder(spark, "census_text"), as_of)
 
 
-def run_daily_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.daily_transitions_job(spark, folder, new_job_folder(spark, "transitions"), AS_OF)
+@dated
+def run_daily_transitions(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return jobs.daily_transitions_job(spark, folder, new_job_folder(spark, "transitions"), as_of)
 
 
-def run_flow_graph_export(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.flow_graph_export(spark, folder, new_job_folder(spark, "graph"), AS_OF)
+@dated
+def run_flow_graph_export(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return jobs.flow_graph_export(spark, folder, new_job_folder(spark, "graph"), as_of)
 
 
 def run_segment_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,26 +48,32 @@ def run_segment_log_curation(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.segment_log_curation(spark, folder, new_job_folder(spark, "curation"))
 
 
-def run_value_segmentation(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.value_segmentation_job(spark, folder, new_job_folder(spark, "value_log"), AS_OF)
+@dated
+def run_value_segmentation(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return jobs.value_segmentation_job(spark, folder, new_job_folder(spark, "value_log"), as_of)
 
 
-def run_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.daily_refresh(spark, folder, new_job_folder(spark, "refresh"), AS_OF)
+@dated
+def run_daily_refresh(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return jobs.daily_refresh(spark, folder, new_job_folder(spark, "refresh"), as_of)
 
 
-def run_census_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+@dated
+def run_census_incremental_refresh(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     """Store the census of loads before the cut, then bring it up to date."""
     root = new_job_folder(spark, "census_incremental")
-    jobs.census_incremental_refresh(spark, folder, root, AS_OF, loaded_before=INCREMENTAL_CUT)
-    return jobs.census_incremental_refresh(spark, folder, root, AS_OF)
+    cut = dt.datetime.combine(as_of - dt.timedelta(days=CUT_DAYS), dt.time())
+    jobs.census_incremental_refresh(spark, folder, root, as_of, loaded_before=cut)
+    return jobs.census_incremental_refresh(spark, folder, root, as_of)
 
 
-def run_transitions_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+@dated
+def run_transitions_incremental_refresh(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     """Store transitions of loads before the cut, then bring them up to date."""
     root = new_job_folder(spark, "transitions_incremental")
-    jobs.transitions_incremental_refresh(spark, folder, root, AS_OF, loaded_before=INCREMENTAL_CUT)
-    return jobs.transitions_incremental_refresh(spark, folder, root, AS_OF)
+    cut = dt.datetime.combine(as_of - dt.timedelta(days=CUT_DAYS), dt.time())
+    jobs.transitions_incremental_refresh(spark, folder, root, as_of, loaded_before=cut)
+    return jobs.transitions_incremental_refresh(spark, folder, root, as_of)
 
 
 def run_current_segment_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Every function takes a SparkSession and the folder holding the raw tables,
 reads ``segment_facts`` with its fixed schema and returns a lazy DataFrame.
-Parameters default to the natural run of the log: run date 2022-07-01 and
-terminal label 'Current Segment'.
+The run date ``as_of`` is today unless given.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentflow.functions.dates import dated
 from segmentflow.operators import census, graph, timeline, transitions
 from segmentflow.sources import facts, tables
 
-AS_OF = dt.date(2022, 7, 1)
-BACKFILL_AS_OF = dt.date(2022, 1, 1)
 VALUE_SCHEME = "Value Segment"
+LIFE_STAGE_SCHEME = "Life-stage"
 CHURNED = "Been and Gone"
 
 
@@ -37,8 +36,11 @@ def segment_fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return facts.fact_rejects(tables.segment_facts(spark, folder))
 
 
-def scoped_segment_log(spark: SparkSession, folder: str, scheme: str = VALUE_SCHEME,
-                       start: dt.date = dt.date(2022, 6, 1), end: dt.date = dt.date(2022, 6, 30)) -> DataFrame:
+@dated
+def scoped_segment_log(spark: SparkSession, folder: str, as_of: dt.date, scheme: str = VALUE_SCHEME,
+                       days: int = 30) -> DataFrame:
+    """One scheme's observations of the last ``days`` days before the run date."""
+    start, end = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
     return facts.scope(observation_log(spark, folder), scheme, start, end)
 
 
@@ -48,7 +50,8 @@ def ordered_timelines(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.ordered_timelines(observation_log(spark, folder))
 
 
-def validity_intervals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def validity_intervals(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return timeline.validity_intervals(observation_log(spark, folder), as_of)
 
 
@@ -60,45 +63,55 @@ def latest_segment(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.latest_segment(observation_log(spark, folder))
 
 
-def user_day_membership(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def user_day_membership(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return timeline.user_day_membership(observation_log(spark, folder), as_of)
 
 
 # --- census --------------------------------------------------------------
 
-def daily_census(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def daily_census(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return census.daily_census(observation_log(spark, folder), as_of)
 
 
-def census_clipped_backfill(spark: SparkSession, folder: str, as_of: dt.date = BACKFILL_AS_OF) -> DataFrame:
+@dated
+def census_clipped_backfill(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return census.daily_census(observation_log(spark, folder), as_of, clip=True)
 
 
-def sorted_census_positions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def sorted_census_positions(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return census.sorted_positions(daily_census(spark, folder, as_of))
 
 
-def scheme_daily_totals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def scheme_daily_totals(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return census.scheme_totals(daily_census(spark, folder, as_of))
 
 
-def segment_daily_share(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def segment_daily_share(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return census.daily_share(daily_census(spark, folder, as_of))
 
 
-def month_end_census(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def month_end_census(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return census.month_end(daily_census(spark, folder, as_of))
 
 
-def monthly_segment_reach(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def monthly_segment_reach(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return census.monthly_reach(observation_log(spark, folder), as_of)
 
 
-def monthly_segment_reach_approx(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def monthly_segment_reach_approx(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return census.monthly_reach_approx(observation_log(spark, folder), as_of)
 
 
-def census_by_country(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def census_by_country(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     """Daily census split by the listener's cleaned country.
 
     The country is attached to intervals (one row per stretch, not per day)
@@ -115,9 +128,24 @@ def census_by_country(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
     ).select("segment_date", "segment_type", "user_segment", "country", "users")
 
 
+@dated
+def census_restatements(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """How far late loads changed each month-end census before the run date."""
+    return census.month_end_restatements(observation_log(spark, folder), as_of)
+
+
+@dated
+def value_by_life_stage_census(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """Users per value segment and life stage held together on each day."""
+    return census.joint_census(observation_log(spark, folder), as_of, VALUE_SCHEME, LIFE_STAGE_SCHEME).select(
+        "segment_date", F.col("first_segment").alias("value_segment"), F.col("second_segment").alias("life_stage"), "users"
+    )
+
+
 # --- transitions ---------------------------------------------------------
 
-def daily_transitions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+@dated
+def daily_transitions(spark: SparkSession, folder: str, as_of: dt.date,
                       label: str = transitions.TERMINAL_LABEL) -> DataFrame:
     return transitions.daily_transitions(observation_log(spark, folder), as_of, label)
 
@@ -130,7 +158,8 @@ def current_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return transitions.current_segment_counts(observation_log(spark, folder))
 
 
-def flow_totals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def flow_totals(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return transitions.flow_totals(daily_transitions(spark, folder, as_of))
 
 
@@ -173,7 +202,8 @@ def time_to_churn(spark: SparkSession, folder: str, scheme: str = VALUE_SCHEME,
     return transitions.time_to_reach(log, target)
 
 
-def monthly_transition_rates(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def monthly_transition_rates(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     log = observation_log(spark, folder)
     return transitions.monthly_rates(transitions.segment_moves(log), census.daily_census(log, as_of))
 
@@ -184,20 +214,24 @@ def _flows(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return flow_totals(spark, folder, as_of)
 
 
-def flow_graph_nodes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def flow_graph_nodes(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return graph.nodes(_flows(spark, folder, as_of))
 
 
-def flow_graph_edges(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def flow_graph_edges(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return graph.edges(_flows(spark, folder, as_of))
 
 
-def flow_graph_summary(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def flow_graph_summary(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     flows = _flows(spark, folder, as_of)
     return graph.summary(graph.nodes(flows), graph.edges(flows))
 
 
-def flow_graph_document(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+@dated
+def flow_graph_document(spark: SparkSession, folder: str, as_of: dt.date,
                         scheme: str = VALUE_SCHEME) -> DataFrame:
     """The graph of one scheme as one row of ``nodes`` and ``edges`` arrays.
 
@@ -217,13 +251,15 @@ def segment_steady_state(spark: SparkSession, folder: str) -> DataFrame:
     return markov.steady_state(observation_log(spark, folder))
 
 
-def segment_census_forecast(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+@dated
+def segment_census_forecast(spark: SparkSession, folder: str, as_of: dt.date,
                             weeks: int = 12) -> DataFrame:
     from segmentflow.operators import markov
 
     return markov.census_forecast(observation_log(spark, folder), as_of, weeks)
 
 
-def segment_retention_curve(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+@dated
+def segment_retention_curve(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     """Share of timelines still in their first segment after 7, 30 and 90 days."""
     return transitions.retention_curve(observation_log(spark, folder), as_of)

@@ -437,3 +437,34 @@ SELECT * FROM spellings s
 WHERE (SELECT count(*) FROM spellings t WHERE t."column" = s."column"
        AND t.scheme_key IS NOT DISTINCT FROM s.scheme_key AND t.normal = s.normal) >= 2
 """
+
+CENSUS_RESTATEMENTS_SQL = OBSERVATIONS_CTE + """
+, days AS (
+    SELECT CAST(last_day(d) AS DATE) AS segment_date
+    FROM (SELECT unnest(range(date_trunc('month', min(event_date)), DATE '2022-07-01', INTERVAL 1 MONTH)) AS d FROM obs)
+)
+, seen AS (
+    SELECT segment_date, user_id, segment_type, user_segment, event_date,
+           CAST(loaded_at AS DATE) <= segment_date + 1 AS published
+    FROM days JOIN obs ON event_date <= segment_date
+)
+, held AS (
+    SELECT segment_date, segment_type, user_segment, 1 AS p, 0 AS c FROM seen WHERE published
+    QUALIFY row_number() OVER (PARTITION BY segment_date, user_id, segment_type
+                               ORDER BY event_date DESC, user_segment DESC NULLS LAST) = 1
+    UNION ALL
+    SELECT segment_date, segment_type, user_segment, 0, 1 FROM seen
+    QUALIFY row_number() OVER (PARTITION BY segment_date, user_id, segment_type
+                               ORDER BY event_date DESC, user_segment DESC NULLS LAST) = 1
+)
+SELECT segment_date, segment_type, user_segment,
+       CAST(sum(p) AS BIGINT) AS published_users, CAST(sum(c) AS BIGINT) AS current_users
+FROM held GROUP BY ALL
+"""
+
+VALUE_BY_LIFE_STAGE_CENSUS_SQL = USER_DAY_MEMBERSHIP_SQL.replace("\nSELECT user_id", "\n, held AS (SELECT user_id") + """)
+SELECT v.segment_date, v.user_segment AS value_segment, l.user_segment AS life_stage, CAST(count(*) AS BIGINT) AS users
+FROM held v JOIN held l USING (user_id, segment_date)
+WHERE v.segment_type = 'Value Segment' AND l.segment_type = 'Life-stage'
+GROUP BY ALL
+"""

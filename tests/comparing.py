@@ -19,6 +19,9 @@ def as_set(df, cols=None):
     return sorted((tuple(r) for r in sel.collect()), key=repr)
 
 
+#: The day after the last regular rows of the test tables.
+RUN_DATE = day("2022-07-01")
+
 RAW_TABLES = ["segment_facts", "segment_exports", "listens", "listeners", "tracks"]
 
 

@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from comparing import day
+from comparing import RUN_DATE, day
 
+from segmentflow.functions import dates
 from segmentflow.sources.schemas import CANONICAL_LOG
 
 
@@ -39,6 +40,12 @@ def sf001(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(autouse=True)
+def run_date(monkeypatch):
+    """Reports without a run date take that of the test tables for today."""
+    monkeypatch.setattr(dates, "today", lambda: RUN_DATE)
+
+
 @pytest.fixture
 def make_log(spark):
     """Build a canonical log from (user_id, scheme, segment, 'YYYY-MM-DD') tuples

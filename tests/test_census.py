@@ -117,3 +117,36 @@ def test_text_lines(make_log):
     rows = [(U1, MOOD, None, "2021-03-11")]
     lines = [r.line for r in census.text_lines(census.daily_census(make_log(rows), AS_OF)).collect()]
     assert lines == ["2021-03-11\tMood\t\\N\t1"]
+
+
+def test_restatements_by_hand(spark):
+    """Made-up loads: an on-time row, one loaded late, one that corrects an earlier day, and a reload."""
+    from segmentflow.sources.schemas import CANONICAL_LOG
+
+    rows = [
+        (1, "S", "A", "2021-01-10", "2021-01-11"),
+        (1, "S", "B", "2021-01-20", "2021-02-02"),  # not known when January was published on 1 February
+        (2, "S", None, "2021-01-31", "2021-02-01"),
+        (2, "S", None, "2021-01-31", "2021-03-09"),
+        (3, "S", "A", "2021-02-05", "2021-02-06"),
+        (3, "S", "B", "2021-01-05", "2021-02-20"),
+    ]
+    log = spark.createDataFrame([(u, t, s, day(d), dt.datetime.fromisoformat(x)) for u, t, s, d, x in rows], CANONICAL_LOG)
+    january, february = day("2021-01-31"), day("2021-02-28")
+    assert as_set(census.month_end_restatements(log, day("2021-03-01"))) == sorted([
+        (january, "S", "A", 1, 0), (january, "S", "B", 0, 2), (january, "S", None, 1, 1),
+        (february, "S", "B", 1, 1), (february, "S", "A", 1, 1), (february, "S", None, 1, 1),
+    ], key=repr)
+
+
+def test_joint_census_by_hand(make_log):
+    rows = [
+        (1, "V", "A", "2021-03-01"), (1, "V", "B", "2021-03-04"), (1, "L", None, "2021-03-03"),
+        (1, "L", None, "2021-03-03"), (2, "V", "A", "2021-03-01"), (3, "L", "x", "2021-03-04"), (3, "V", "B", "2021-03-04"),
+        (3, "v", "C", "2021-03-05"), (3, "V", "A", "2021-03-20"),
+    ]
+    found = as_set(census.joint_census(make_log(rows), day("2021-03-06"), "V", "L"))
+    days = [day(f"2021-03-0{n}") for n in range(1, 7)]
+    assert found == sorted([
+        (days[2], "A", None, 1), (days[3], "B", None, 1), (days[4], "B", None, 1), (days[3], "B", "x", 1), (days[4], "B", "x", 1),
+    ], key=repr)

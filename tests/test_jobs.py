@@ -7,11 +7,11 @@ import json
 import os
 
 import pytest
+from comparing import RUN_DATE as AS_OF
 from comparing import rows
 
 from segmentflow.operators import census, incremental, timeline, transitions
 from segmentflow.plans import jobs, quality_reports, segment_reports
-from segmentflow.plans.segment_reports import AS_OF
 from segmentflow.plans.store import VersionedTable
 from segmentflow.sources import schemas
 

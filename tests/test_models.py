@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from comparing import rows
+from comparing import RUN_DATE, rows
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ def test_churn_model_beats_activity_baseline_on_later_window(spark, sf001):
 
 def test_preview_with_whole_sample_equals_graph(spark, sf001):
     log = segment_reports.observation_log(spark, sf001)
-    whole = models.sampled_edges(log, segment_reports.AS_OF, 1.0).select(
+    whole = models.sampled_edges(log, RUN_DATE, 1.0).select(
         "segment_type", "before_segment", "after_segment", "sampled_users", "value", "visible"
     )
     edges = segment_reports.flow_graph_edges(spark, sf001).select(

@@ -7,8 +7,10 @@ query, compared without order; doubles are compared to 1e-9.
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
-from comparing import duck, rows
+from comparing import day, duck, rows
 
 from segmentflow.plans import segment_reports as R
 from segmentflow.plans import segment_sql as S
@@ -27,12 +29,14 @@ CASES = {
     "daily_transitions": (R.daily_transitions, S.DAILY_TRANSITIONS_SQL),
     "segment_moves": (R.segment_moves, S.SEGMENT_MOVES_SQL),
     "current_segment_counts": (R.current_segment_counts, S.CURRENT_SEGMENT_COUNTS_SQL),
-    "census_clipped_backfill": (R.census_clipped_backfill, S.CENSUS_CLIPPED_BACKFILL_SQL),
+    "census_clipped_backfill": (partial(R.census_clipped_backfill, as_of=day("2022-01-01")), S.CENSUS_CLIPPED_BACKFILL_SQL),
     "sorted_census_positions": (R.sorted_census_positions, S.SORTED_CENSUS_POSITIONS_SQL),
     "scheme_daily_totals": (R.scheme_daily_totals, S.SCHEME_DAILY_TOTALS_SQL),
     "segment_daily_share": (R.segment_daily_share, S.SEGMENT_DAILY_SHARE_SQL),
     "month_end_census": (R.month_end_census, S.MONTH_END_CENSUS_SQL),
     "monthly_segment_reach": (R.monthly_segment_reach, S.MONTHLY_SEGMENT_REACH_SQL),
+    "census_restatements": (R.census_restatements, S.CENSUS_RESTATEMENTS_SQL),
+    "value_by_life_stage_census": (R.value_by_life_stage_census, S.VALUE_BY_LIFE_STAGE_CENSUS_SQL),
     "census_by_country": (R.census_by_country, S.CENSUS_BY_COUNTRY_SQL),
     "flow_totals": (R.flow_totals, S.FLOW_TOTALS_SQL),
     "flow_graph_nodes": (R.flow_graph_nodes, S.FLOW_GRAPH_NODES_SQL),
