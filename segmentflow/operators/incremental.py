@@ -1,19 +1,19 @@
 """Incremental maintenance of timeline results as new observations arrive.
 
-State is the table of observations (``user_id, segment_type, event_date,
-user_segment, copies``), kept append-only: each load adds its own distinct
-observations and nothing is rewritten. A load touches some timelines; only
-those are recomputed. Their old and new contributions to a result (census
+State is the history of observations (``user_id, segment_type, event_date,
+user_segment, copies``), to which each load adds its own, and the last
+observation of every timeline. A load touches some timelines. Most of them only
+grow at their end, so their last observation says all that is needed; the history
+is read only for timelines with late observations. Their old and new contributions to a result (census
 end-points, transition counts, current segments) are differenced and the
 difference is applied to the stored result. What is stored does not depend on
 the run date, which is applied when a result is written. So a late row that splits a
 stretch, cancels a move or changes a current segment is handled exactly and
 the updated result equals a full recompute.
 
-Work per load is a scan of the state to find the touched timelines, the
-windows over those timelines only, and a rewrite of the stored results
-(aggregates bounded by segments and days, or one row per timeline for
-current segments); the state itself only grows by the load's additions.
+Work per load is a join with the last observations, a scan of the history if any
+row is late, windows over what changed, and a rewrite of the stored results
+(aggregates bounded by segments and days, and one row per timeline).
 """
 
 from __future__ import annotations
@@ -68,16 +68,39 @@ def _merge_copies(obs: DataFrame) -> DataFrame:
     )
 
 
-def split_state(state: DataFrame, new_obs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The timelines a load touches, before and after it.
+def touched_timelines(current: DataFrame, new_obs: DataFrame) -> DataFrame:
+    """One row for each timeline of a load, with its stored last observation.
 
-    ``state`` may hold one observation in several rows (it is the union of
-    the additions of earlier loads); both results are distinct observations
-    with summed copies. The key set is one row per touched timeline; the
-    semi-join shuffles the state on the timeline key.
+    ``late`` marks timelines with a new observation that stands before the stored
+    last one. All others only grow at their end.
     """
-    keys = new_obs.select(*timeline.TIMELINE).distinct()
-    before = _merge_copies(state.join(keys, list(timeline.TIMELINE), "left_semi"))
+    last = current.select(
+        *timeline.TIMELINE, F.col("user_segment").alias("last_segment"), "last_date", "since_date"
+    )
+    first_new = F.min(F.struct("event_date", "user_segment")).alias("first_new")
+    before_last = F.col("first_new") < F.struct(F.col("last_date").alias("event_date"), F.col("last_segment").alias("user_segment"))
+    return (
+        new_obs.groupBy(*timeline.TIMELINE).agg(first_new)
+        .join(last, list(timeline.TIMELINE), "left")
+        .withColumn("late", F.col("last_date").isNotNull() & before_last)
+        .drop("first_new")
+    )
+
+
+def split_load(touched: DataFrame, history: DataFrame | None, new_obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The part of the touched timelines that a load changes, before and after it.
+
+    Where a timeline only grows, its last observation is enough: everything before
+    it contributes the same to any result. ``history`` (None if no timeline is late)
+    is scanned for late timelines only.
+    """
+    before = touched.where(~F.col("late") & F.col("last_date").isNotNull()).select(
+        *timeline.TIMELINE, F.col("last_date").alias("event_date"), F.col("last_segment").alias("user_segment"),
+        F.lit(1).cast("long").alias("copies"),
+    )
+    if history is not None:
+        late = touched.where("late").select(*timeline.TIMELINE)
+        before = before.unionByName(_merge_copies(history.join(late, list(timeline.TIMELINE), "left_semi")))
     after = _merge_copies(before.unionByName(new_obs.select(*STATE_SCHEMA.fieldNames())))
     return before, after
 
@@ -189,8 +212,22 @@ def current_segments(obs: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current(current: DataFrame, after: DataFrame) -> DataFrame:
-    """Replace the rows of touched timelines with their recomputed state."""
-    fresh = current_segments(after)
-    kept = current.join(fresh.select(*timeline.TIMELINE), list(timeline.TIMELINE), "left_anti")
-    return kept.unionByName(fresh.select(*CURRENT_SCHEMA.fieldNames()))
+def upsert_current(current: DataFrame, touched: DataFrame, after: DataFrame) -> DataFrame:
+    """Replace the rows of touched timelines; a segment that goes on keeps its start."""
+    goes_on = (
+        ~F.col("late")
+        & (F.col("fresh.since_date") == F.col("touched.last_date"))
+        & F.col("fresh.user_segment").eqNullSafe(F.col("touched.last_segment"))
+    )
+    fresh = (
+        current_segments(after).alias("fresh")
+        .join(touched.alias("touched"), list(timeline.TIMELINE))
+        .select(
+            *timeline.TIMELINE,
+            "fresh.user_segment",
+            F.when(goes_on, F.col("touched.since_date")).otherwise(F.col("fresh.since_date")).alias("since_date"),
+            "fresh.last_date",
+        )
+    )
+    kept = current.join(touched.select(*timeline.TIMELINE), list(timeline.TIMELINE), "left_anti")
+    return kept.unionByName(fresh)

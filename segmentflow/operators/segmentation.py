@@ -186,20 +186,43 @@ def summary(assigned: DataFrame) -> DataFrame:
     return segs.unionByName(total_row)
 
 
-def with_strategy(summary_df: DataFrame) -> DataFrame:
-    """Segment rows of the summary with rank, action and strategy (map literals)."""
+def strategy_of(segment: str, idx: int, dtype: str) -> Column:
+    """Rank (0), action (1) or strategy (2) of the segment in a column, from a map literal."""
+    pairs = []
+    for seg, vals in SEGMENT_STRATEGY.items():
+        pairs += [F.lit(seg), F.lit(vals[idx]).cast(dtype)]
+    return F.element_at(F.create_map(*pairs), F.col(segment))
 
-    def lookup(idx: int, dtype: str) -> Column:
-        pairs = []
-        for seg, vals in SEGMENT_STRATEGY.items():
-            pairs += [F.lit(seg), F.lit(vals[idx]).cast(dtype)]
-        return F.element_at(F.create_map(*pairs), F.col("user_segment"))
 
+def with_strategy(summary_df: DataFrame) -> DataFrame:
+    """Segment rows of the summary with rank, action and strategy (map literals)."""
     return summary_df.where(F.col("user_segment") != F.lit("Total")).select(
         "user_segment",
-        lookup(0, "int").alias("rank"),
+        strategy_of("user_segment", 0, "int").alias("rank"),
         "users",
         "share",
-        lookup(1, "string").alias("action"),
-        lookup(2, "string").alias("strategy"),
+        strategy_of("user_segment", 1, "string").alias("action"),
+        strategy_of("user_segment", 2, "string").alias("strategy"),
+    )
+
+
+def segment_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Listeners (``user_id``, ``user_segment``) whose segment differs between two assignments.
+
+    ``direction`` is ``up`` or ``down`` by the segments' ranks, null if either has
+    none; action and strategy are those of the new segment.
+    """
+    old = before.select("user_id", F.col("user_segment").alias("before_segment"))
+    rank, old_rank = strategy_of("user_segment", 0, "int"), strategy_of("before_segment", 0, "int")
+    return (
+        now.join(old, "user_id")
+        .where(~F.col("user_segment").eqNullSafe(F.col("before_segment")))
+        .select(
+            "user_id",
+            "before_segment",
+            "user_segment",
+            F.when(rank > old_rank, "up").when(rank < old_rank, "down").alias("direction"),
+            strategy_of("user_segment", 1, "string").alias("action"),
+            strategy_of("user_segment", 2, "string").alias("strategy"),
+        )
     )

@@ -249,6 +249,27 @@ def value_segmentation_job(spark: SparkSession, folder: str, log_path: str, as_o
     )
 
 
+CONTACTS_SCHEMA = T.StructType(
+    [T.StructField("user_id", T.LongType())]
+    + [T.StructField(n, T.StringType()) for n in ("before_segment", "user_segment", "direction", "action", "strategy")]
+)
+
+
+def segment_move_campaign(spark: SparkSession, folder: str, output: str, as_of: dt.date | None = None) -> DataFrame:
+    """Write contact lists of listeners whose value segment changed, one per strategy.
+
+    The lists of a run date are one version of its own table, in a folder per
+    strategy. A rerun replaces all of them at once, so a list that has become
+    empty is gone, and other run dates keep theirs.
+    """
+    as_of = as_of or dt.date.today()
+    lists = VersionedTable(spark, _join(output, f"contacts/{as_of}"), {"lists": CONTACTS_SCHEMA})
+    version = lists.next_version()
+    lists.write_part(version, "lists", listening_reports.segment_moves_to_contact(spark, folder, as_of), ["strategy"])
+    lists.record(version, {"as_of": as_of})
+    return lists.read("lists")
+
+
 # --- one run date end to end ------------------------------------------------
 
 def daily_refresh(spark: SparkSession, folder: str, output: str, as_of: dt.date | None = None) -> DataFrame:
@@ -305,78 +326,78 @@ def _max_loaded(rows: DataFrame, previous: dt.datetime | None) -> dt.datetime |
     return latest if previous is None else max(previous, latest)
 
 
-def _add_state(store: VersionedTable, version: int, new_rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Write the load's distinct observations as this version's addition to
-    the state; return them with the state committed before this load."""
-    state = store.read_all("state_add")
-    added = store.write_part(
-        version, "state_add",
-        timeline.distinct_observations(new_rows).select(*incremental.STATE_SCHEMA.fieldNames()),
-    )
-    return added, state
+RESULT_SCHEMAS = {
+    "history": incremental.STATE_SCHEMA,
+    "current": incremental.CURRENT_SCHEMA,
+    "endpoints": incremental.ENDPOINTS_SCHEMA,
+    "census": schemas.CENSUS,
+    "flows": incremental.FLOWS_SCHEMA,
+    "transitions": schemas.TRANSITIONS,
+}
 
 
-def apply_to_census(spark: SparkSession, root: str, new_rows: DataFrame, as_of: dt.date,
-                    meta: dict | None = None) -> int:
-    """Apply canonical log rows to a stored census; returns the new version.
+def merge_load(store: VersionedTable, version: int, new_rows: DataFrame, as_of: dt.date | None = None,
+               results: tuple[str, ...] = (), label: str = transitions.TERMINAL_LABEL) -> DataFrame:
+    """Merge canonical log rows into the parts of an uncommitted version; returns the load's distinct observations.
 
-    Parts: ``state_add`` (the load's distinct observations, append-only),
-    ``endpoints`` (census end-point deltas, for any run date) and ``census``
-    (what readers use, at ``as_of``).
+    Parts: ``history`` (all distinct observations, only added to), ``current`` (one row
+    per timeline) and for each of ``results`` what its table needs for any run date
+    (``endpoints`` for the census, ``flows`` for transitions) and the table at ``as_of``.
     """
-    store = VersionedTable(
-        spark,
-        root,
-        {"state_add": incremental.STATE_SCHEMA, "endpoints": incremental.ENDPOINTS_SCHEMA, "census": schemas.CENSUS},
-    )
-    version = store.next_version()
-    added, state = _add_state(store, version, new_rows)
-    if state is not None:
-        before, after = incremental.split_state(state, added)
-        after = store.write_part(version, "touched", after)
-        delta = incremental.census_endpoint_delta(before, after)
-        endpoints = incremental.combine_endpoints(store.read("endpoints"), delta)
+    current, history = (store.read("current"), store.read_all("history")) if store.exists() else (None, None)
+    distinct = timeline.distinct_observations(new_rows).select(*incremental.STATE_SCHEMA.fieldNames())
+    added = store.append(version, "history", distinct)
+    if current is None:
+        before, after = None, added
+        store.write_part(version, "current", incremental.current_segments(added))
     else:
-        endpoints = incremental.endpoints(added)
-    endpoints = store.write_part(version, "endpoints", endpoints.select(*incremental.ENDPOINTS_SCHEMA.fieldNames()))
-    now = census.census_from_deltas(incremental.endpoints_at(endpoints, as_of))
-    store.write_part(version, "census", now.select(*schemas.CENSUS.fieldNames()))
+        touched = store.write_part(version, "touched", incremental.touched_timelines(current, added))
+        late = not touched.where("late").isEmpty()
+        before, after = incremental.split_load(touched, history if late else None, added)
+        if late:
+            after = store.write_part(version, "after", after)
+        store.write_part(version, "current", incremental.upsert_current(current, touched, after))
+    if "census" in results:
+        endpoints = incremental.endpoints(after)
+        if before is not None:
+            endpoints = incremental.combine_endpoints(
+                store.read("endpoints"), incremental.census_endpoint_delta(before, after)
+            )
+        endpoints = store.write_part(version, "endpoints", endpoints.select(*incremental.ENDPOINTS_SCHEMA.fieldNames()))
+        now = census.census_from_deltas(incremental.endpoints_at(endpoints, as_of))
+        store.write_part(version, "census", now.select(*schemas.CENSUS.fieldNames()))
+    if "transitions" in results:
+        flows = incremental.transition_counts(after, label)
+        if before is not None:
+            flows = incremental.combine_transitions(store.read("flows"), incremental.transition_delta(before, after, label))
+        flows = store.write_part(version, "flows", flows.select(*schemas.TRANSITIONS.fieldNames()))
+        store.write_part(version, "transitions", incremental.transitions_at(flows, as_of))
+    return added
+
+
+def apply_to_census(spark: SparkSession, root: str, new_rows: DataFrame, as_of: dt.date,
+                    meta: dict | None = None) -> int:
+    """Apply canonical log rows to a stored census; returns the new version."""
+    store = VersionedTable(spark, root, RESULT_SCHEMAS)
+    version = store.next_version()
+    merge_load(store, version, new_rows, as_of, ("census",))
     return store.record(version, {"as_of": as_of, **(meta or {})})
 
 
 def apply_to_transitions(spark: SparkSession, root: str, new_rows: DataFrame, as_of: dt.date,
                          label: str = transitions.TERMINAL_LABEL, meta: dict | None = None) -> int:
     """Apply canonical log rows to stored transitions; returns the new version."""
-    store = VersionedTable(
-        spark, root, {"state_add": incremental.STATE_SCHEMA, "flows": incremental.FLOWS_SCHEMA, "transitions": schemas.TRANSITIONS},
-    )
+    store = VersionedTable(spark, root, RESULT_SCHEMAS)
     version = store.next_version()
-    added, state = _add_state(store, version, new_rows)
-    if state is not None:
-        before, after = incremental.split_state(state, added)
-        after = store.write_part(version, "touched", after)
-        delta = incremental.transition_delta(before, after, label)
-        flows = incremental.combine_transitions(store.read("flows"), delta)
-    else:
-        flows = incremental.transition_counts(added, label)
-    flows = store.write_part(version, "flows", flows.select(*schemas.TRANSITIONS.fieldNames()))
-    store.write_part(version, "transitions", incremental.transitions_at(flows, as_of))
+    merge_load(store, version, new_rows, as_of, ("transitions",), label)
     return store.record(version, {"as_of": as_of, "label": label, **(meta or {})})
 
 
 def apply_to_current(spark: SparkSession, root: str, new_rows: DataFrame, meta: dict | None = None) -> int:
     """Merge canonical log rows into a stored current-segment table."""
-    store = VersionedTable(
-        spark, root, {"state_add": incremental.STATE_SCHEMA, "current": incremental.CURRENT_SCHEMA}
-    )
+    store = VersionedTable(spark, root, RESULT_SCHEMAS)
     version = store.next_version()
-    added, state = _add_state(store, version, new_rows)
-    if state is not None:
-        _, after = incremental.split_state(state, added)
-        after = store.write_part(version, "touched", after)
-        store.write_part(version, "current", incremental.upsert_current(store.read("current"), after))
-    else:
-        store.write_part(version, "current", incremental.current_segments(added))
+    merge_load(store, version, new_rows)
     return store.record(version, meta or {})
 
 

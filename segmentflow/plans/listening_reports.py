@@ -50,11 +50,14 @@ def listen_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return daily_activity(_unique(spark, folder))
 
 
-def activity_profiles_at(spark: SparkSession, folder: str, as_of: dt.date, runs: int = 1) -> DataFrame:
-    """Profiles of every account at ``runs`` weekly run dates ending ``as_of``."""
+def activity_profiles_at(spark: SparkSession, folder: str, as_of: dt.date, runs: int = 1,
+                         accounts: DataFrame | None = None) -> DataFrame:
+    """Profiles of every account (or of ``accounts``) at ``runs`` weekly run dates ending ``as_of``."""
     first = as_of - dt.timedelta(days=segmentation.WEEK_DAYS * (runs - 1) + segmentation.PERIOD_DAYS)
     daily = daily_activity(_unique(spark, folder, first, as_of))
-    return segmentation.activity_profiles(daily, tables.listeners(spark, folder), as_of, runs)
+    return segmentation.activity_profiles(
+        daily, tables.listeners(spark, folder) if accounts is None else accounts, as_of, runs
+    )
 
 
 @dated
@@ -216,3 +219,18 @@ def orphan_user_references(spark: SparkSession, folder: str) -> DataFrame:
     ).unionByName(
         listening.orphan_references(tables.segment_facts(spark, folder).select("user_id"), accounts, "segment_facts")
     )
+
+
+@dated
+def segment_moves_to_contact(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """Opted-in listeners whose value segment changed since the four weeks before.
+
+    The two periods don't overlap, so every listen is read and counted once.
+    """
+    opted_in = tables.listeners(spark, folder).where("marketing_opt_in")
+
+    def assigned(day: dt.date) -> DataFrame:
+        profiles = activity_profiles_at(spark, folder, day, accounts=opted_in)
+        return segmentation.assign(profiles).select("user_id", "user_segment")
+
+    return segmentation.segment_changes(assigned(_period_start(as_of)), assigned(as_of))

@@ -133,13 +133,16 @@ SEGMENT_SUMMARY_SQL = _SUMMARY_CTE + """
 SELECT * FROM summary
 """
 
-SEGMENT_STRATEGY_SQL = _SUMMARY_CTE + """
+STRATEGY_CTE = """
 , strategy(user_segment, rank, action, strategy) AS (
     VALUES ('Superstars', 7, 'Treat me like royalty', 'Retain'), ('Loyals', 6, 'Reward and retain', 'Retain'),
            ('Casual', 5, 'Keep me interested', 'Grow'), ('Up and coming', 4, 'Encourage me', 'Grow'),
            ('Getting to grips', 3, 'Give me a reason', 'Grow'), ('Unconvinced', 2, 'Give me some guidance', 'Engage'),
            ('Been and Gone', 1, 'Help me', 'Engage'), ('Not streamed', 0, NULL, NULL)
 )
+"""
+
+SEGMENT_STRATEGY_SQL = _SUMMARY_CTE + STRATEGY_CTE + """
 SELECT s.user_segment, CAST(g.rank AS INTEGER) AS rank, s.users, s.share,
        CAST(g.action AS VARCHAR) AS action, CAST(g.strategy AS VARCHAR) AS strategy
 FROM summary s LEFT JOIN strategy g USING (user_segment)
@@ -387,3 +390,26 @@ EXPORT_ORDER_VIOLATIONS_SQL = _EXPORT_CTE + """
 )
 SELECT * FROM ordered WHERE event_date < previous_date
 """
+
+SEGMENT_MOVE_CAMPAIGN_SQL = f"""
+WITH now AS ({_profile_ctes(AS_OF)} SELECT * FROM assigned),
+before AS ({_profile_ctes(AS_OF - dt.timedelta(days=28))} SELECT * FROM assigned)
+{STRATEGY_CTE}
+SELECT user_id, b.user_segment AS before_segment, n.user_segment,
+       CASE WHEN s.rank > o.rank THEN 'up' WHEN s.rank < o.rank THEN 'down' END AS direction,
+       CAST(s.action AS VARCHAR) AS action, CAST(s.strategy AS VARCHAR) AS strategy
+FROM listeners JOIN now n USING (user_id) JOIN before b USING (user_id)
+LEFT JOIN strategy s ON s.user_segment = n.user_segment LEFT JOIN strategy o ON o.user_segment = b.user_segment
+WHERE marketing_opt_in AND n.user_segment <> b.user_segment
+"""
+
+EXPORT_BACKFILL_SQL = OBSERVATIONS_CTE + """
+, exported AS (""" + SEGMENT_EXPORT_INGEST_SQL + """)
+, both_sources AS (
+    SELECT user_id, segment_type, user_segment, event_date, true AS l, false AS e FROM obs
+    UNION ALL
+    SELECT user_id, segment_type, user_segment, event_date, false, true FROM exported
+)
+SELECT user_id, segment_type, user_segment, event_date, bool_or(l) AS in_log, bool_or(e) AS in_exports
+FROM both_sources GROUP BY ALL
+"""

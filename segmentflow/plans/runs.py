@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentflow.functions.dates import dated
-from segmentflow.plans import jobs
+from segmentflow.plans import catch_up, jobs
 from segmentflow.sources.shared import new_job_folder
 
+#: Daily runs that a catch-up covers.
+MISSED_RUNS = 7
 #: How long before the run date the first of two incremental runs stops reading loads.
 CUT_DAYS = 91
 
@@ -78,3 +80,20 @@ def run_transitions_incremental_refresh(spark: SparkSession, folder: str, as_of:
 
 def run_current_segment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.current_segment_upsert(spark, folder, new_job_folder(spark, "current_segment"), days_per_merge=92)
+
+
+@dated
+def run_missed_runs_catch_up(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """Run the last week's daily runs one after the other, each with what was loaded by its date."""
+    days = [as_of - dt.timedelta(days=n) for n in reversed(range(MISSED_RUNS))]
+    return catch_up.missed_runs_catch_up(spark, folder, new_job_folder(spark, "missed_runs"), days)
+
+
+@dated
+def run_export_backfill(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return catch_up.export_backfill_job(spark, folder, new_job_folder(spark, "export_backfill"), as_of)
+
+
+@dated
+def run_segment_move_campaign(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return jobs.segment_move_campaign(spark, folder, new_job_folder(spark, "campaign"), as_of)

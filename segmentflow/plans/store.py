@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ class VersionedTable:
     """
 
     DEFAULT_PART = "data"
+    #: Additions of one size class that are rewritten as one.
+    FOLD = 8
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
@@ -46,7 +49,7 @@ class VersionedTable:
         self.schemas = schemas or {}
         self._log: list[dict] | None = None
         self._attempt = uuid.uuid4().hex[:12]
-        self._written: dict[int, list[str]] = {}
+        self._added: dict[str, list[list]] = {}
 
     @property
     def _log_path(self) -> str:
@@ -71,7 +74,9 @@ class VersionedTable:
         if self._log is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log_path).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log = sorted(
                 (self._entry(r.version, r.meta) for r in rows if r.version is not None),
@@ -110,21 +115,37 @@ class VersionedTable:
         return reader.parquet(self._part_path(version, part))
 
     def read_all(self, part: str) -> DataFrame | None:
-        """Union of ``part`` over every committed version that wrote it.
-
-        Append-only parts (each version adds rows) are read this way, in one
-        scan over all their folders; None when no version has the part.
-        """
-        paths = []
-        for c in self.commits():
-            if part in c["meta"].get("_parts", []):
-                paths.append(f"{self.root}/{c['folder']}/{part}")
-        if not paths:
+        """All rows ever added to ``part`` with :meth:`append`, in one scan; None before the first."""
+        folders = self._additions(part)
+        if not folders:
             return None
         reader = self.spark.read
         if part in self.schemas:
             reader = reader.schema(self.schemas[part])
-        return reader.parquet(*paths)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder, _ in folders))
+
+    def _additions(self, part: str) -> list[list]:
+        """Folders that together hold ``part``, oldest first, each with its size class."""
+        head = self.current()
+        return list((head["meta"].get("_additions") or {}).get(part, [])) if head else []
+
+    def append(self, version: int, part: str, df: DataFrame) -> DataFrame:
+        """Add rows to a part that only grows; returns the added rows read back.
+
+        Whenever ``FOLD`` folders of one size class have come together, they are
+        rewritten as one folder of the next class. So after any number of additions
+        few folders are read, and a row is rewritten only as often as the
+        logarithm of that number.
+        """
+        added = self.write_part(version, part, df)
+        folders = [*self._additions(part), [f"{self._folder(version)}/{part}", 0]]
+        while len(same := [f for f in folders if f[1] == folders[-1][1]]) >= self.FOLD:
+            size = same[0][1] + 1
+            whole = self.spark.read.schema(added.schema).parquet(*(f"{self.root}/{folder}" for folder, _ in same))
+            self.write_part(version, f"{part}_{size}", whole)
+            folders = [f for f in folders if f not in same] + [[f"{self._folder(version)}/{part}_{size}", size]]
+        self._added[part] = folders
+        return added
 
     def meta(self) -> dict:
         head = self.current()
@@ -134,24 +155,21 @@ class VersionedTable:
         head = self.current()
         return (head["version"] if head else 0) + 1
 
-    def _note_part(self, version: int, part: str) -> None:
-        self._written.setdefault(version, []).append(part)
-
-    def write_part(self, version: int, part: str, df: DataFrame) -> DataFrame:
+    def write_part(self, version: int, part: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write one part of an uncommitted version and return it read back,
         which also cuts the lineage of whatever produced it.
 
         Each attempt writes into a folder of its own, so nothing written
         before (by a stopped run, say) is ever overwritten or deleted.
         """
-        df.write.mode("errorifexists").parquet(self._part_path(version, part))
-        self._note_part(version, part)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self._part_path(version, part))
         return self.read_version(version, part)
 
     def record(self, version: int, meta: dict | None = None) -> int:
         """Mark ``version`` committed; call after all its parts are written."""
-        parts = self._written.get(version, [])
-        stored = json.dumps({**(meta or {}), "_folder": self._folder(version), "_parts": parts}, default=str)
+        head = self.current()
+        additions = {**((head["meta"].get("_additions") or {}) if head else {}), **self._added}
+        stored = json.dumps({**(meta or {}), "_folder": self._folder(version), "_additions": additions}, default=str)
         row = self.spark.createDataFrame(
             [(version, stored, dt.datetime.now(dt.timezone.utc).isoformat())],
             COMMIT_SCHEMA,

@@ -75,6 +75,21 @@ def scope(log: DataFrame, scheme: str | None = None, start: dt.date | None = Non
     return out
 
 
+def merged_log(log: DataFrame, exported: DataFrame) -> DataFrame:
+    """Distinct observations of the log and of the old exports, with where each occurs.
+
+    Copies within either source add nothing; they are combined before the shuffle.
+    """
+    columns = ("user_id", "segment_type", "user_segment", "event_date")
+
+    def marked(source: DataFrame, in_log: bool) -> DataFrame:
+        return source.select(*columns, F.lit(in_log).alias("in_log"), F.lit(not in_log).alias("in_exports"))
+
+    return marked(log, True).unionByName(marked(exported, False)).groupBy(*columns).agg(
+        F.bool_or("in_log").alias("in_log"), F.bool_or("in_exports").alias("in_exports")
+    )
+
+
 def curated_log(log: DataFrame) -> DataFrame:
     """One row per distinct observation with its earliest load and copy count.
 

@@ -76,7 +76,7 @@ def apply_listens(spark: SparkSession, root: str, batch: DataFrame, meta: dict,
     fresh = unique_listens(batch).select(*SEEN_SCHEMA.fieldNames())
     seen = store.read_all("seen_add")
     if seen is not None:
-        new = store.write_part(version, "seen_add", fresh.join(seen, same_listen(fresh, seen), "left_anti"))
+        new = store.append(version, "seen_add", fresh.join(seen, same_listen(fresh, seen), "left_anti"))
         touched = (
             new.where(F.col("user_id").isNotNull())
             .select("user_id", F.to_date("started_at").alias("activity_date"))
@@ -90,7 +90,7 @@ def apply_listens(spark: SparkSession, root: str, batch: DataFrame, meta: dict,
         kept = store.read("activity").join(touched, ["user_id", "activity_date"], "left_anti")
         activity = store.write_part(version, "activity", kept.unionByName(recomputed))
     else:
-        new = store.write_part(version, "seen_add", fresh)
+        new = store.append(version, "seen_add", fresh)
         activity = store.write_part(version, "activity", daily_activity(new))
     if accounts is not None and as_of is not None:
         profile = segmentation.activity_profiles(activity, accounts, as_of).select(*PROFILE_SCHEMA.fieldNames())

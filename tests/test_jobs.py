@@ -180,3 +180,42 @@ def test_strict_order_audit(spark, sf):
     assert quality_reports.export_order_violations(spark, sf).count()
     with pytest.raises(ValueError, match="backwards"):
         quality_reports.export_order_violations(spark, sf, strict=True)
+
+
+def test_folders_stay_few(spark, tmp_path, monkeypatch):
+    """Many small additions are read from few folders, and none is lost."""
+    monkeypatch.setattr(VersionedTable, "FOLD", 3)
+    root, schema = str(tmp_path / "grown"), "n long"
+    for n in range(14):
+        store = VersionedTable(spark, root)
+        version = store.next_version()
+        store.append(version, "rows", spark.createDataFrame([(n,)], schema).coalesce(1))
+        store.record(version)
+        assert len(store.read_all("rows").inputFiles()) <= 6
+    assert sorted(r.n for r in store.read_all("rows").collect()) == list(range(14))
+
+
+def test_history_is_read_for_late_rows_only(spark, make_log, tmp_path, monkeypatch):
+    """Made-up loads: growing timelines need their last observation only."""
+    asked = []
+    split = incremental.split_load
+    monkeypatch.setattr(incremental, "split_load", lambda t, history, n: asked.append(history is not None) or split(t, history, n))
+    loads = [
+        [(1, "S", "A", "2022-05-01"), (2, "S", None, "2022-05-01")],
+        [(1, "S", "A", "2022-05-03"), (2, "S", None, "2022-05-01"), (3, "S", "B", "2022-05-03")],
+        [(1, "S", "B", "2022-05-02"), (3, "S", "B", "2022-05-03")],
+        [(1, "S", "A", "2022-05-09"), (2, "S", "A", "2022-05-01"), (2, "S", "B", "2022-05-04")],
+    ]
+    seen = []
+    for n, new in enumerate(loads):
+        seen += new
+        as_of = dt.date(2022, 5, 4 + n)
+        jobs.apply_to_census(spark, str(tmp_path / "c"), make_log(new), as_of)
+        jobs.apply_to_transitions(spark, str(tmp_path / "t"), make_log(new), as_of)
+        for root, part, full in (("c", "census", census.daily_census), ("t", "transitions", transitions.daily_transitions)):
+            stored = VersionedTable(spark, str(tmp_path / root)).read(part)
+            expected = full(make_log(seen), as_of)
+            assert rows(stored.select(*expected.columns).collect()) == rows(expected.collect())
+        now = VersionedTable(spark, str(tmp_path / "c")).read("current")
+        assert rows(now.collect()) == rows(incremental.current_segments(timeline.distinct_observations(make_log(seen))).collect())
+    assert asked == [False, False, True, True, False, False]

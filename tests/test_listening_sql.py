@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
-from comparing import duck, rows
+from comparing import duck
+from comparing import rows as sorted_rows
 
 from segmentflow.plans import listening_reports as L
 from segmentflow.plans import listening_sql as S
 from segmentflow.plans import quality_reports as Q
+from segmentflow.plans import runs
 
 CASES = {
     "listen_daily_activity": (L.listen_daily_activity, S.LISTEN_DAILY_ACTIVITY_SQL),
@@ -26,6 +28,8 @@ CASES = {
     "device_mix_by_segment": (L.device_mix_by_segment, S.DEVICE_MIX_BY_SEGMENT_SQL),
     "signup_cohort_activity": (L.signup_cohort_activity, S.SIGNUP_COHORT_ACTIVITY_SQL),
     "hot_account_share": (L.hot_account_share, S.HOT_ACCOUNT_SHARE_SQL),
+    "segment_move_campaign": (runs.run_segment_move_campaign, S.SEGMENT_MOVE_CAMPAIGN_SQL),
+    "export_backfill": (runs.run_export_backfill, S.EXPORT_BACKFILL_SQL),
     "late_listens": (L.late_listens, S.LATE_LISTENS_SQL),
     "listen_redeliveries": (L.listen_redeliveries, S.LISTEN_REDELIVERIES_SQL),
     "orphan_user_references": (L.orphan_user_references, S.ORPHAN_USER_REFERENCES_SQL),
@@ -47,4 +51,4 @@ def test_report_matches_reference_sql(spark, folder, name):
     got = report(spark, folder)
     expected = duck(folder).execute(sql)
     assert [c[0] for c in expected.description] == got.columns
-    assert rows(got.collect()) == rows(expected.fetchall())
+    assert sorted_rows(got.collect()) == sorted_rows(expected.fetchall())
