@@ -37,6 +37,11 @@ MAX_REPEAT_PERCENT = 50
 MAX_LOST_SHARE = 0.3
 MAX_MARKS_PER_WORD = 0.3
 MIN_SEPARATOR_SHARE = 0.2
+#: Least separators of one kind in a menu, and most words of an entry.
+MIN_SEPARATORS = 2
+MAX_ENTRY_WORDS = 4
+#: Marks that tell code from a menu.
+CODE = re.compile(r"[=(){};]|:\s*$")
 BOILERPLATE_WORDS = 20
 MIN_BOILERPLATE_SHARE = 0.5
 
@@ -65,12 +70,27 @@ def is_junk(line: str, n_words: int) -> bool:
     return sum(map(line.count, MARKS)) > max(2, sum(map(str.isalnum, line)))
 
 
+def is_menu(line: str, words: list[bytes]) -> bool:
+    """Whether a line is a row of short entries between equal separators.
+
+    Rows of tables (``| a | b |``), quotes, single list items and code are not.
+    """
+    mark = max(SEPARATORS, key=words.count)
+    if words.count(mark) < MIN_SEPARATORS or (words[0] == mark and (words[-1] == mark or mark != b"|")) or CODE.search(line):
+        return False
+    longest = length = 0
+    for word in words:
+        length = 0 if word == mark else length + 1
+        longest = max(longest, length)
+    return longest <= MAX_ENTRY_WORDS
+
+
 def line_fault(line: str, words: list[bytes]) -> str | None:
     """The rule that a line with words fails, or None."""
     marks = sum(line.count(c) for c in MARKS) + line.count("!!") + line.count("??")
     if marks > MAX_MARKS_PER_WORD * len(words) and is_junk(line, len(words)):
         return "punctuation"
-    if sum(words.count(s) for s in SEPARATORS) >= MIN_SEPARATOR_SHARE * len(words):
+    if sum(words.count(s) for s in SEPARATORS) >= MIN_SEPARATOR_SHARE * len(words) and is_menu(line, words):
         return "navigation"
     if len(words) <= BOILERPLATE_WORDS:
         lower = line.lower()
@@ -81,7 +101,7 @@ def line_fault(line: str, words: list[bytes]) -> str | None:
     return None
 
 
-def judge_text(text: str | None) -> tuple:
+def judge_text(text: str | None, min_words: int = MIN_WORDS) -> tuple:
     """The measures, verdicts and cleaned text of one document."""
     text = text or ""
     words = text.encode("utf-8", "replace").split()
@@ -97,7 +117,7 @@ def judge_text(text: str | None) -> tuple:
                 continue
         kept.append(line)
     repeats = repeated_words(words)
-    failed = n_words < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n_words
+    failed = n_words < min_words or 100 * repeats > MAX_REPEAT_PERCENT * n_words
     return (
         n_words,
         len(text) - sum(text.count(c) for c in SPACES),
@@ -128,15 +148,16 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     )
 
 
-def clean_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
+def clean_documents(documents: DataFrame, text_column: str = "text", min_words: int = 1) -> DataFrame:
     """The documents that are kept, with their failed lines removed.
 
     All columns of ``documents`` come back in their order; only the text
-    changes. A document without text is rejected.
+    changes. A document with fewer than ``min_words`` words is rejected; short ones
+    are as often good as long ones, so by default only those without text go.
     """
 
     def clean(text):
-        *_, kept, _, cleaned = judge_text(text)
+        *_, kept, _, cleaned = judge_text(text, min_words)
         return cleaned if kept else None
 
     # Spark would run a deterministic function once for the filter and once for the result

@@ -28,11 +28,13 @@ from xxhash import xxh64_hexdigest
 from segmentflow.llm.batches import map_rows
 from segmentflow.llm.url_filter import split_address
 
+#: Quotes hold a value only after an equals sign; a stray one is a letter like any other.
+ATTRIBUTES = r"(?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|textarea|select|iframe|svg)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{ATTRIBUTES})>"
     r"|<[!?][^>]*>"
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
@@ -52,7 +54,7 @@ CLOSED_BY = {
     "tr": {"tr"}, "option": {"option"}, "head": {"body"}, "p": BLOCKS,
     **{f"h{i}": {f"h{j}" for j in range(1, 7)} for i in range(1, 7)},
 }
-#: Elements, and words in the names of classes and ids, that hold no part of an article.
+#: Elements, and names of classes and ids, that hold no part of an article.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav title".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs byline comment comments consent cookie cookies "
@@ -62,6 +64,11 @@ ASIDE_NAMES = frozenset(
 )
 MAIN_TAGS = frozenset(("article", "main"))
 MAIN_NAMES = frozenset(("article", "main"))
+#: Words that such names are joined with. Any other word makes another name: ``no-sidebar`` is no sidebar.
+JOINED = frozenset(
+    "area bar block body bottom box container content group inner item items left link links list page primary right "
+    "section secondary site slot text top unit wrap wrapper".split()
+)
 
 #: Pages on which a text must be the same before it counts as the site's own.
 CONSTANT_FROM = 5
@@ -81,17 +88,24 @@ def deal_of(url: str | None) -> int:
     return int(digest_of(url or ""), 16) % DEALS
 
 
+def means(name: str, kinds: frozenset[str]) -> bool:
+    """Whether a class, id or role is one of ``kinds``, alone or joined with words that say nothing else."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    return not kinds.isdisjoint(words) and all(w in kinds or w in JOINED or w in MAIN_NAMES for w in words)
+
+
 def label_of(tag: str, attributes: str) -> str:
     """The element's tag and first name, marked ``-`` if it is no part of an article and ``+`` if it is one.
 
     Names are the words of its class, id and role; numbers in them differ from page to page and are left out.
     """
-    texts = (m[1] or m[2] or m[3] or "" for m in NAMES.finditer(attributes))
-    names = [w for text in texts for w in re.split(r"[^a-z]+", text.lower()) if w]
-    label = f"{tag}.{names[0]}" if names else tag
-    if tag in ASIDE_TAGS or HIDDEN.search(attributes) or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names):
+    names = [name for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    first = next((w for name in names for w in re.split(r"[^a-z]+", name) if w), None)
+    label = f"{tag}.{first}" if first else tag
+    named = () if tag in ("html", "body") else names
+    if tag in ASIDE_TAGS or HIDDEN.search(attributes) or any(means(name, ASIDE_NAMES) for name in named):
         return f"{label}-"
-    return f"{label}+" if tag in MAIN_TAGS or tag != "body" and not MAIN_NAMES.isdisjoint(names) else label
+    return f"{label}+" if tag in MAIN_TAGS or any(means(name, MAIN_NAMES) for name in named) else label
 
 
 def text_blocks(page: str | None) -> Iterator[tuple[tuple[tuple[str, int], ...], str, int]]:
@@ -99,7 +113,8 @@ def text_blocks(page: str | None) -> Iterator[tuple[tuple[tuple[str, int], ...],
 
     A path holds the label and number of each element around the block. One
     inside another with the same label counts as the outer one, so that paths are
-    no longer than there are labels. White space is one space, a line break too.
+    no longer than there are labels; an element between them that holds no part of an
+    article stays in the path. White space is one space, a line break too.
     """
     stack: list[tuple[str, tuple]] = []
     path: tuple[tuple[str, int], ...] = ()
@@ -141,11 +156,30 @@ def text_blocks(page: str | None) -> Iterator[tuple[tuple[tuple[str, int], ...],
             label = label_of(tag, token["attributes"])
             number += 1
             around = next((i for i, (other, _) in enumerate(path) if other == label), None)
-            path = (*path, (label, number)) if around is None else path[: around + 1]
+            if around is None:
+                path = (*path, (label, number))
+            else:
+                path = path[: around + 1] + tuple(e for e in path[around + 1 :] if e[0].endswith("-"))[:1]
     if text := block():
         yield path, text, linked
 
 
+def page_blocks(page: str | None) -> list[tuple]:
+    """Blocks as of :func:`text_blocks`; a form around the article or most of the page counts as any element."""
+    blocks = list(text_blocks(page))
+    held: dict[tuple[str, int], int] = {}
+    for path, text, _ in blocks:
+        for place, element in enumerate(path):
+            if element[0].startswith("form") and element[0].endswith("-"):
+                marked = any(label.endswith("+") for label, _ in path[place:])
+                held[element] = held.get(element, 0) + (len(page) if marked else len(text))
+    total = sum(len(text) for _, text, _ in blocks)
+    around = {element: (element[0][:-1], element[1]) for element, size in held.items() if size >= MAIN_SHARE * total}
+    if around:
+        blocks = [(tuple(around.get(e, e) for e in path), text, linked) for path, text, linked in blocks]
+    return blocks
+
+
 class Wrapper:
     """What may stand within an element: a regular expression without alternatives."""
 
@@ -275,7 +309,7 @@ class Wrapper:
 
 def article_text(page: str | None, article: set[str], own: set[str]) -> str:
     """The page's text in the elements that it marks, else in those of ``article``, or of ``own`` if much lies elsewhere."""
-    blocks = [([label for label, _ in path], text) for path, text, _ in text_blocks(page)]
+    blocks = [([label for label, _ in path], text) for path, text, _ in page_blocks(page)]
     blocks = [(path, text) for path, text in blocks if not any(x.endswith("-") for x in path)]
     found = [text for path, text in blocks if any(x.endswith("+") for x in path)]
     if not found:
@@ -298,7 +332,7 @@ def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str =
         found: dict[str, Wrapper] = {}
         for batch in batches:
             for url, page in zip(*(c.to_pylist() for c in batch.columns)):
-                found.setdefault(split_address(url)[0], Wrapper()).align(list(text_blocks(page)))
+                found.setdefault(split_address(url)[0], Wrapper()).align(page_blocks(page))
                 if len(found) > HOSTS_AT_ONCE:
                     yield rows(found, deal_of(url))
                     found = {}

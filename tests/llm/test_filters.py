@@ -83,3 +83,12 @@ def test_documents(spark):
     assert cleaned.columns == documents.columns
     assert [r.text for r in cleaned.collect()] == [good] * 3
     assert line_quality.clean_documents(documents.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("line", "menu"), [
+    ("| Name | Age |", False), ("if a > b:", False), ("y = a / b", False), ("> yes, I agree", False), ("\u2022 Buy milk", False),
+    ("> > quoted twice", False), ("ratio = a / b / c", False), ("either this long part of a sentence | or that one | both", False),
+    ("Home > News > World", True), ("Home | About us | Contact | Shop", True), ("shop / cart / pay |", True),
+])
+def test_menus(line, menu):
+    assert (line_quality.line_fault(line, line.encode().split()) == "navigation") == menu

@@ -57,6 +57,33 @@ def test_elements_without_text_end(start):
     assert [text for _, text, _ in page_text.text_blocks(f"{start}<p>text</p><svg>y</svg>")] == ["text"]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='site no-sidebar'><article><p>Story</p></article></div>", "Story"),
+    ("<div class='has-fixed-header'><article><p>Story</p></article></div>", "Story"),
+    ("<body><form id=page><nav>Menu</nav><article><p>Story</p></article></form>", "Story"),
+    ("<body><form><p>A page within a form, as some servers write it</p></form><p>End</p>", "A page within a form, as some servers write it\nEnd"),
+    ("<body><p>A page with a form to search it</p><form><p>Search</p></form>", "A page with a form to search it"),
+    ("<article><div><p>Story</p><div class='ad'><div>Buy now</div></div></div></article>", "Story"),
+    ("<article><div>Story</div><nav><div>Menu</div></nav></article>", "Story"),
+    ("<article><p>Story</p><section class='comments-list'><article><p>Nice</p></article></section></article>", "Story"),
+    ("<article><p title='it's'>Story</p><p>It isn't over</p></article>", "Story\nIt isn't over"),
+    ("<article><p title='a > b' data-x=\"c>d\">Story</p></article>", "Story"),
+])
+def test_article_of_one_page(page, text):
+    paths = {"/".join(label for label, _ in path) for path, *_ in page_text.page_blocks(page)}
+    assert page_text.article_text(page, paths, paths) == text
+
+
+def test_articles_without_their_mark(spark, data_root):
+    """Wrappers find the same text on pages of the test tables when the article isn't marked."""
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    marked = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    bare = pages.withColumn("html", F.regexp_replace("html", "</?article>", ""))
+    found = {r.page_id: r.text for r in page_text.extract_text(bare).collect()}
+    same = sum(found[page] == text for page, text in marked.items())
+    assert same >= 0.99 * len(marked)
+
+
 def test_wrapper_expression():
     wrapper = page_text.Wrapper()
     for page in ("<ul><li>a<li>b</ul><p>x", "<ul><li>c</ul><h2>new</h2><p>x"):
