@@ -23,8 +23,10 @@ class Remembered(dict):
         if isinstance(key, str) and len(key) > self.LONGEST:
             return self.compute(key)
         value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
+        return self.keep(key, self.compute(key) if value is None else value)
+
+    def keep(self, key, value):
+        """Remember a value that was computed elsewhere."""
         if len(self) >= self.size:
             self.older = dict(self)
             self.clear()

@@ -2,8 +2,9 @@
 
 A file is a row of segments. Each starts with the bytes ``TKID``, the lengths of
 its two parts (4 bytes each) and their checksum. The first part is a compressed
-index with the ids and token counts of its documents and the lengths of its blocks;
-the second holds the blocks, as :mod:`segmentflow.llm.range_coder` writes them:
+index with the ids and token counts of its documents, the lengths of its blocks and
+its token ids from the most frequent on; the blocks code an id by its rank among
+these, so that the coder can expect low numbers. The second part holds the blocks, as :mod:`segmentflow.llm.range_coder` writes them:
 each starts anew and has a checksum of its own. A line feed ends the segment.
 
 That line feed is what Spark's text writer puts after each row, so that files may
@@ -33,10 +34,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAGIC = b"TKID"
 HEAD = struct.Struct("<4sIII")
 END_ID = 2
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 #: Ids in a segment; more blocks at once are faster, but need more memory.
 SEGMENT_IDS = 4_000_000
 REMEMBERED = 300_000
+#: Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 500
 
 
 class Words:
@@ -54,6 +57,14 @@ class Words:
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
+    def learn(self, texts: list[str]) -> None:
+        """Encode the words of some texts that aren't remembered yet, all in one call."""
+        known = self.words
+        new = {word for text in texts for word in text.split(" ")[1:] if len(word) <= known.LONGEST and word not in known}
+        new = [word for word in new if word not in known.older]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)):
+            known.keep(word, np.array(found.ids, np.int32).tobytes())
+
     def encode(self, text: str) -> np.ndarray:
         if LOOSE_SPACE.search(text):
             return np.frombuffer(self.encode_whole(text), np.int32)
@@ -63,14 +74,21 @@ class Words:
 
 @lru_cache(maxsize=2)
 def words_of(file: bytes) -> Words:
+    # Spark runs a task on each core already
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Words(file)
 
 
 def pack_segment(docs: list, ids: list[np.ndarray]) -> bytes:
     """One segment, without the line feed that ends it."""
     total = sum(map(len, ids))
-    blocks = encode_blocks(np.concatenate(ids), -(-total // BLOCK_IDS)) if total else []
-    index = {"docs": docs, "tokens": [len(i) for i in ids], "blocks": [len(b) for b in blocks]}
+    every = np.concatenate(ids)
+    counts = np.bincount(every)
+    frequent = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    ranks = np.zeros(len(counts), np.int32)
+    ranks[frequent] = np.arange(len(frequent))
+    blocks = encode_blocks(ranks[every], -(-total // BLOCK_IDS)) if total else []
+    index = {"docs": docs, "tokens": [len(i) for i in ids], "blocks": [len(b) for b in blocks], "ids": frequent.tolist()}
     packed, body = zlib.compress(json.dumps(index).encode()), b"".join(blocks)
     return HEAD.pack(MAGIC, len(packed), len(body), zlib.crc32(packed)) + packed + body
 
@@ -88,7 +106,8 @@ def read_segments(data: bytes) -> Iterator[tuple[object, np.ndarray]]:
         ends = np.cumsum([0, *index["blocks"]]) + at
         blocks = [data[a:b] for a, b in zip(ends, ends[1:])]
         places = np.cumsum([0, *index["tokens"]])
-        ids = decode_blocks(blocks, -(-int(places[-1]) // len(blocks))) if blocks else np.array([], np.int64)
+        ranks = decode_blocks(blocks, -(-int(places[-1]) // len(blocks))) if blocks else np.array([], np.int64)
+        ids = np.array(index["ids"], np.int64)[ranks]
         for doc, start, end in zip(index["docs"], places, places[1:]):
             yield doc, ids[start:end]
         at += body_size + 1
@@ -114,12 +133,15 @@ def write_tokens(
         tokenizer = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = words_of(tokenizer.value).encode
+        words = words_of(tokenizer.value)
         docs, ids, total = [], [], 0
         for batch in batches:
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = list(zip(*(c.to_pylist() for c in batch.columns)))
+            for n, (doc, text) in enumerate(rows):
+                if n % TEXTS_AT_ONCE == 0:
+                    words.learn([t or "" for _, t in rows[n : n + TEXTS_AT_ONCE]])
                 docs.append(doc)
-                ids.append(np.append(encode(text or ""), np.int32(end_id)))
+                ids.append(np.append(words.encode(text or ""), np.int32(end_id)))
                 total += len(ids[-1])
                 if total >= SEGMENT_IDS:
                     yield pa.RecordBatch.from_pydict({"segment": [pack_segment(docs, ids)]})

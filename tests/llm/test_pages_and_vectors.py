@@ -138,6 +138,14 @@ def test_mixed_corpus_is_in_order(spark):
     assert len(found) == 300 and found == sorted(found)
 
 
+def test_tokens_keep_the_order_of_training(spark):
+    """The place of token rows restores the order of the mixed corpus, however Spark reads its files."""
+    texts = [(i, f"text {i} " * (1 + 400 * (i % 50 == 0))) for i in range(300)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id")
+    tokens = corpus_pipeline.token_ids(spark, stored(documents, "mixed"), "").collect()
+    assert [r.doc_id for r in sorted(tokens, key=lambda r: r.place)] == list(range(300))
+
+
 def test_top_products(spark):
     random = np.random.default_rng(4)
     vectors = random.normal(size=(300, 8)) * random.lognormal(size=(300, 1))
