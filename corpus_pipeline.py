@@ -39,8 +39,19 @@ def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return prefix_bpe.encode_texts(docs)
+    """Token ids of every document in the order of training, with its ``place`` in it.
+
+    Spark reads files in any order, so a row's place is that of its file among those
+    of the mixed corpus, of its block in the file, and its own in the block.
+    """
+    place = F.struct(
+        F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).try_cast("long").alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    # sorted before encoding, since sorting reads its input twice
+    rows = docs.select(F.struct(place.alias("place"), F.col("doc_id")).alias("key"), "text").orderBy("key.place")
+    return prefix_bpe.encode_texts(rows, "key").select("key.doc_id", "ids", "key.place")
 
 
 def counted(docs: DataFrame) -> DataFrame:
