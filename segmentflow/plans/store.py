@@ -142,7 +142,8 @@ class VersionedTable:
         while len(same := [f for f in folders if f[1] == folders[-1][1]]) >= self.FOLD:
             size = same[0][1] + 1
             whole = self.spark.read.schema(added.schema).parquet(*(f"{self.root}/{folder}" for folder, _ in same))
-            self.write_part(version, f"{part}_{size}", whole)
+            # few files of a good size instead of one for each that was read
+            self.write_part(version, f"{part}_{size}", whole.hint("rebalance"))
             folders = [f for f in folders if f not in same] + [[f"{self._folder(version)}/{part}_{size}", size]]
         self._added[part] = folders
         return added
