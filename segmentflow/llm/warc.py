@@ -20,13 +20,15 @@ from base64 import b32encode
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentflow.llm.batches import map_batches, map_rows
+from segmentflow.llm.batches import map_batches
+from segmentflow.sources.shared import stored
 
-#: An archive is held in memory when it is read back, so it gets this many records at most.
-RECORDS_PER_FILE = 10_000
+#: An archive is held in memory when it is read back, so a new one begins at this size.
+ARCHIVE_BYTES = 64 << 20
 DATE = "2024-01-01T00:00:00Z"
 ID = "urn:page:"
 CHUNK = 1 << 16
@@ -66,6 +68,30 @@ def page_record(page, url: str | None, payload: str | None, first, is_revisit: b
     return record
 
 
+def pack_records(archive_bytes: int):
+    """Function that turns the pages of a partition into records, numbering the archives they fill."""
+
+    def packed(volume: int, records: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"volume": pa.array([volume] * len(records), pa.int32()), "record": records})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        volume = filled = 0
+        for batch in batches:
+            waiting: list[bytes] = []
+            for page in zip(*(c.to_pylist() for c in batch.columns)):
+                record = page_record(*page)
+                if filled and filled + len(record) > archive_bytes:
+                    if waiting:
+                        yield packed(volume, waiting)
+                    volume, filled, waiting = volume + 1, 0, []
+                filled += len(record)
+                waiting.append(record[:-1])
+            if waiting:
+                yield packed(volume, waiting)
+
+    return run
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -73,9 +99,12 @@ def write_archives(
     url_column: str = "url",
     payload_column: str = "html",
     min_revisit_bytes: int = 0,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write a record for every page into new archives in the folder ``path``.
 
+    No archive is larger than ``archive_bytes``, unless a single record is.
+
     Of pages with equal contents of at least ``min_revisit_bytes`` the one with
     the smallest id is stored whole and the others as its revisits. A null
     content is an empty one. Rows that repeat the smallest id are all stored
@@ -86,22 +115,18 @@ def write_archives(
         F.col(id_column).alias("page"), F.col(url_column).cast("string").alias("url"), payload.alias("payload"),
         F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"),
     )
-    firsts = (
+    # written, so that the join below knows its size, and can split a content that many pages share
+    firsts = stored(
         own.where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("found"))
-        .where("found > 1").drop("found")
+        .where("found > 1").drop("found"),
+        "warc_firsts",
     )
-    rows = own.join(firsts, "digest", "left")
     is_revisit = F.col("first").isNotNull() & ~F.col("page").eqNullSafe(F.col("first"))
-    map_rows(
-        rows,
-        {"page": F.col("page"), "url": F.col("url"), "payload": F.col("payload"),
-         "first": F.col("first"), "is_revisit": is_revisit},
-        lambda *page: (page_record(*page)[:-1],),
-        "record binary",
-    ).select(F.col("record").cast("string").alias("value")).write.option("lineSep", "\0").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(path)
+    rows = own.join(firsts, "digest", "left").select("page", "url", "payload", "first", is_revisit.alias("is_revisit"))
+    rows.mapInArrow(pack_records(archive_bytes), "volume int, record binary").select(
+        "volume", F.col("record").cast("string").alias("value")
+    ).write.partitionBy("volume").option("lineSep", "\0").text(path)
 
 
 def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import math
+import random
 
 import numpy as np
 import pytest
@@ -91,6 +92,18 @@ def test_wrapper_expression():
     assert wrapper.expression() == '<ul>((<li>(#))+) <h2>(")? <p>(")'
 
 
+def test_archives_of_a_content_that_half_the_pages_share(spark, tmp_path):
+    """A new archive begins once one is full, and every page is found again with the page that holds its content."""
+    chance = random.Random(3)
+    texts = ["shared" if i % 2 else chance.randbytes(2000).hex() for i in range(600)]
+    pages = spark.createDataFrame([(i, "http://a.b/", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    warc.write_archives(pages.repartition(2), str(tmp_path / "a"), archive_bytes=100_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "a").rglob("part-*")]
+    assert len(sizes) > 6 and max(sizes) <= 100_000
+    found = {(int(r.page), r.refers_to, r.payload_bytes) for r in warc.read_archives(spark, str(tmp_path / "a")).collect()}
+    assert found == {(i, "1" if i % 2 and i > 1 else None, len(t)) for i, t in enumerate(texts)}
+
+
 def test_archives(spark, tmp_path):
     noise = "".join(map(chr, np.random.default_rng(1).integers(33, 1000, 300)))
     rows = [(3, "u", "same"), (1, "u\n", "same"), (2, None, None), (None, "v", "same"), (4, "w", ""), (5, "x", noise), (5, "x", noise)]
