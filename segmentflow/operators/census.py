@@ -158,6 +158,35 @@ def month_end(census: DataFrame) -> DataFrame:
     return census.where(F.col("segment_date") == F.last_day("segment_date"))
 
 
+def change_scores(census: DataFrame, as_of: dt.date, days: int = 28) -> DataFrame:
+    """How unusual each day's change in a segment's users is against the ``days`` changes before it.
+
+    A segment has 0 users on days without a census row, from its first census day
+    to the day before ``as_of``. Days with fewer earlier changes are left out; the
+    score is null where all earlier changes are equal.
+    """
+    series = Window.partitionBy(*CENSUS_KEYS).orderBy("segment_date")
+    earlier = series.rowsBetween(-days, -1)
+    last = F.coalesce(F.date_sub(F.lead("segment_date").over(series), 1), F.lit(as_of - dt.timedelta(days=1)))
+    # each census row also stands for the empty days up to the next one
+    filled = (
+        census.where(F.col("segment_date") < F.lit(as_of))
+        .withColumn("last", last)
+        .withColumn("day", F.explode(F.sequence("segment_date", "last")))
+        .select(*CENSUS_KEYS, F.col("day").alias("segment_date"),
+                F.when(F.col("day") == F.col("segment_date"), F.col("users")).otherwise(F.lit(0)).cast("long").alias("users"))
+    )
+    changes = filled.withColumn("change", F.col("users") - F.lag("users").over(series))
+    spread = F.when(F.max("change").over(earlier) != F.min("change").over(earlier), F.stddev_samp("change").over(earlier))
+    return (
+        changes.withColumn("known", F.count("change").over(earlier))
+        .withColumn("usual_change", F.avg("change").over(earlier))
+        .withColumn("score", (F.col("change") - F.col("usual_change")) / spread)
+        .where(F.col("known") == days)
+        .select(*CENSUS_KEYS, "segment_date", "users", "change", "usual_change", "score")
+    )
+
+
 def monthly_reach(log: DataFrame, as_of: dt.date) -> DataFrame:
     """Distinct users holding each segment on at least one day of each month.
 

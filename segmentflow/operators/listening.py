@@ -118,6 +118,34 @@ def listening_volume(membership: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def around_moves(moves: DataFrame, daily: DataFrame, days: int) -> DataFrame:
+    """Mean active days and seconds in the ``days`` before each kind of move, and in those from it on.
+
+    ``moves`` has one row per user's move. Moves and active days share one window
+    per user, so no range join is needed; a user has at most one active row a day.
+    """
+    none = F.lit(0).cast("long")
+    rows = moves.select(
+        "user_id", "before_segment", "after_segment", F.unix_date("change_date").alias("day"),
+        F.lit(True).alias("is_move"), none.alias("days"), none.alias("seconds"),
+    ).unionByName(
+        daily.select(
+            "user_id", F.unix_date("activity_date").alias("day"), F.lit(False).alias("is_move"),
+            F.lit(1).cast("long").alias("days"), "seconds",
+        ),
+        allowMissingColumns=True,
+    )
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    periods = {"before": by_day.rangeBetween(-days, -1), "after": by_day.rangeBetween(0, days - 1)}
+    sums = {f"{c}_{p}": F.coalesce(F.sum(c).over(w), none) for c in ("days", "seconds") for p, w in periods.items()}
+    return (
+        rows.withColumns(sums)
+        .where("is_move")
+        .groupBy("before_segment", "after_segment")
+        .agg(F.count(F.lit(1)).alias("moves"), *(F.avg(c).alias(f"mean_{c}") for c in sums))
+    )
+
+
 def cohort_activity(accounts: DataFrame, listens: DataFrame, months: list[dt.date]) -> DataFrame:
     """Share of each sign-up month's accounts active in each listed month.
 

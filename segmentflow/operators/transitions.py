@@ -172,8 +172,8 @@ def completed_stays(log: DataFrame) -> DataFrame:
     )
 
 
-def dwell_times(stays: DataFrame) -> DataFrame:
-    return stays.groupBy("segment_type", "user_segment").agg(
+def dwell_times(stays: DataFrame, keys: tuple[str, ...] = ("segment_type", "user_segment")) -> DataFrame:
+    return stays.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("stays"),
         F.avg("days").cast("double").alias("mean_days"),
         F.min("days").cast("int").alias("min_days"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentflow.functions.dates import dated
-from segmentflow.operators import listening, segmentation, timeline
+from segmentflow.operators import listening, segmentation, timeline, transitions
 from segmentflow.plans.segment_reports import VALUE_SCHEME, observation_log
 from segmentflow.sources import tables
 from segmentflow.sources.listening import daily_activity, period_filter, unique_listens
@@ -234,3 +234,21 @@ def segment_moves_to_contact(spark: SparkSession, folder: str, as_of: dt.date) -
         return segmentation.assign(profiles).select("user_id", "user_segment")
 
     return segmentation.segment_changes(assigned(_period_start(as_of)), assigned(as_of))
+
+
+@dated
+def listening_around_moves(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """Listening in the four weeks before a move between value segments against the four weeks from it.
+
+    Covers moves for which both periods lie within the ``MONTHS`` full months before the run date.
+    """
+    start, period = _months_before(as_of)[0], dt.timedelta(days=segmentation.PERIOD_DAYS)
+    log = observation_log(spark, folder).where(F.col("segment_type") == F.lit(VALUE_SCHEME))
+    moves = transitions.transition_events(timeline.timeline_neighbours(log), None).where(
+        F.col("change_date").between(F.lit(start + period), F.lit(as_of - period))
+    )
+    daily = daily_activity(period_filter(tables.listens(spark, folder), start, as_of))
+    return listening.around_moves(moves, daily, segmentation.PERIOD_DAYS).select(
+        "before_segment", "after_segment", "moves",
+        "mean_days_before", "mean_days_after", "mean_seconds_before", "mean_seconds_after",
+    )

@@ -413,3 +413,28 @@ EXPORT_BACKFILL_SQL = OBSERVATIONS_CTE + """
 SELECT user_id, segment_type, user_segment, event_date, bool_or(l) AS in_log, bool_or(e) AS in_exports
 FROM both_sources GROUP BY ALL
 """
+
+# A range join of moves with active days; the Spark plan sums over windows instead.
+LISTENING_AROUND_MOVES_SQL = OBSERVATIONS_CTE + f"""
+, daily AS ({LISTEN_DAILY_ACTIVITY_SQL})
+, moves AS (
+    SELECT row_number() OVER () AS move, user_id, prev_segment AS before_segment, user_segment AS after_segment, event_date
+    FROM nb
+    WHERE segment_type = 'Value Segment' AND prev_date IS NOT NULL AND prev_segment IS DISTINCT FROM user_segment
+      AND event_date BETWEEN DATE '2022-01-29' AND DATE '2022-06-03'
+)
+, sums AS (
+    SELECT move, before_segment, after_segment,
+           count(activity_date) FILTER (activity_date < event_date) AS days_before,
+           count(activity_date) FILTER (activity_date >= event_date) AS days_after,
+           coalesce(sum(seconds) FILTER (activity_date < event_date), 0) AS seconds_before,
+           coalesce(sum(seconds) FILTER (activity_date >= event_date), 0) AS seconds_after
+    FROM moves m LEFT JOIN daily d
+      ON d.user_id = m.user_id AND d.activity_date >= m.event_date - 28 AND d.activity_date < m.event_date + 28
+    GROUP BY ALL
+)
+SELECT before_segment, after_segment, CAST(count(*) AS BIGINT) AS moves,
+       avg(days_before) AS mean_days_before, avg(days_after) AS mean_days_after,
+       avg(seconds_before) AS mean_seconds_before, avg(seconds_after) AS mean_seconds_after
+FROM sums GROUP BY ALL
+"""

@@ -97,3 +97,15 @@ def run_export_backfill(spark: SparkSession, folder: str, as_of: dt.date) -> Dat
 @dated
 def run_segment_move_campaign(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     return jobs.segment_move_campaign(spark, folder, new_job_folder(spark, "campaign"), as_of)
+
+
+@dated
+def run_result_change_feed(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """What each of the last week's daily runs changed."""
+    days = [as_of - dt.timedelta(days=n) for n in reversed(range(MISSED_RUNS))]
+    return catch_up.result_change_feed(spark, folder, new_job_folder(spark, "change_feed"), days)
+
+
+@dated
+def run_segment_name_repair(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    return catch_up.segment_name_repair(spark, folder, new_job_folder(spark, "name_repair"), as_of)

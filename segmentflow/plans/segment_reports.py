@@ -110,6 +110,14 @@ def monthly_segment_reach_approx(spark: SparkSession, folder: str, as_of: dt.dat
     return census.monthly_reach_approx(observation_log(spark, folder), as_of)
 
 
+def _with_country(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the listener's cleaned country; null without an account."""
+    accounts = tables.listeners(spark, folder).select(
+        F.col("user_id").alias("_uid"), F.upper(F.trim("country")).alias("country")
+    )
+    return rows.join(accounts, rows["user_id"] == accounts["_uid"], "left").drop("_uid")
+
+
 @dated
 def census_by_country(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     """Daily census split by the listener's cleaned country.
@@ -119,12 +127,8 @@ def census_by_country(spark: SparkSession, folder: str, as_of: dt.date) -> DataF
     are ever joined.
     """
     iv = timeline.intervals(observation_log(spark, folder), as_of)
-    accounts = tables.listeners(spark, folder).select(
-        F.col("user_id").alias("_uid"), F.upper(F.trim("country")).alias("country")
-    )
-    with_country = iv.join(accounts, iv["user_id"] == accounts["_uid"], "left").drop("_uid")
     return census.census_from_intervals(
-        with_country, ("segment_type", "user_segment", "country")
+        _with_country(spark, folder, iv), ("segment_type", "user_segment", "country")
     ).select("segment_date", "segment_type", "user_segment", "country", "users")
 
 
@@ -134,6 +138,12 @@ def census_restatements(spark: SparkSession, folder: str, as_of: dt.date) -> Dat
     return census.month_end_restatements(observation_log(spark, folder), as_of)
 
 
+@dated
+def census_change_scores(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """How unusual each day's change in a segment's users is, to notice a faulty load early."""
+    return census.change_scores(daily_census(spark, folder, as_of), as_of)
+
+
 @dated
 def value_by_life_stage_census(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
     """Users per value segment and life stage held together on each day."""
@@ -179,6 +189,12 @@ def segment_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
     return transitions.dwell_times(transitions.completed_stays(observation_log(spark, folder)))
 
 
+def dwell_time_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed stays per segment and the listener's country."""
+    stays = _with_country(spark, folder, transitions.completed_stays(observation_log(spark, folder)))
+    return transitions.dwell_times(stays, ("segment_type", "user_segment", "country"))
+
+
 def dwell_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return transitions.dwell_quantiles(transitions.completed_stays(observation_log(spark, folder)))
 

@@ -297,7 +297,7 @@ STAYS_CTE = OBSERVATIONS_CTE + """
     SELECT * FROM nb WHERE prev_date IS NULL OR prev_segment IS DISTINCT FROM user_segment
 )
 , stays AS (
-    SELECT segment_type, user_segment, event_date,
+    SELECT user_id, segment_type, user_segment, event_date,
            lead(event_date) OVER (PARTITION BY user_id, segment_type ORDER BY event_date, user_segment NULLS FIRST) AS nxt
     FROM starts
 )
@@ -310,6 +310,62 @@ SELECT segment_type, user_segment, CAST(count(*) AS BIGINT) AS stays,
 FROM stays WHERE nxt IS NOT NULL GROUP BY ALL
 """
 
+DWELL_TIME_BY_COUNTRY_SQL = STAYS_CTE + """
+SELECT segment_type, user_segment, upper(trim(country)) AS country, CAST(count(*) AS BIGINT) AS stays,
+       CAST(avg(nxt - event_date) AS DOUBLE) AS mean_days,
+       CAST(min(nxt - event_date) AS INTEGER) AS min_days, CAST(max(nxt - event_date) AS INTEGER) AS max_days
+FROM stays LEFT JOIN listeners USING (user_id) WHERE nxt IS NOT NULL GROUP BY ALL
+"""
+
+# A calendar for each segment, joined with its census; the Spark plan fills gaps between census rows.
+CENSUS_CHANGE_SCORES_SQL = f"""
+WITH census AS ({DAILY_CENSUS_SQL}),
+days AS (
+    SELECT segment_type, user_segment,
+           CAST(unnest(range(min(segment_date), DATE '2022-07-01', INTERVAL 1 DAY)) AS DATE) AS segment_date
+    FROM census WHERE segment_date < DATE '2022-07-01' GROUP BY segment_type, user_segment
+),
+series AS (
+    SELECT d.*, coalesce(c.users, 0) AS users
+    FROM days d LEFT JOIN census c ON c.segment_type = d.segment_type AND c.segment_date = d.segment_date
+        AND c.user_segment IS NOT DISTINCT FROM d.user_segment
+),
+changes AS (
+    SELECT *, users - lag(users) OVER (PARTITION BY segment_type, user_segment ORDER BY segment_date) AS change FROM series
+)
+SELECT segment_type, user_segment, segment_date, CAST(users AS BIGINT) AS users, CAST(change AS BIGINT) AS change,
+       CAST(avg(change) OVER w AS DOUBLE) AS usual_change,
+       CASE WHEN max(change) OVER w > min(change) OVER w
+            THEN (change - avg(change) OVER w) / stddev_samp(change) OVER w END AS score
+FROM changes
+WINDOW w AS (PARTITION BY segment_type, user_segment ORDER BY segment_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+QUALIFY count(change) OVER w = 28
+"""
+
+SEGMENT_NAME_REPAIR_SQL = OBSERVATIONS_CTE + """
+, types AS (
+    SELECT lower(trim(segment_type)) AS scheme, trim(segment_type) AS shown, count(*) AS n FROM obs GROUP BY ALL
+)
+, best_types AS (
+    SELECT scheme, shown FROM types QUALIFY row_number() OVER (PARTITION BY scheme ORDER BY n DESC, shown) = 1
+)
+, segments AS (
+    SELECT lower(trim(segment_type)) AS scheme, lower(trim(user_segment)) AS segment, trim(user_segment) AS shown,
+           count(*) AS n
+    FROM obs GROUP BY ALL
+)
+, best_segments AS (
+    SELECT scheme, segment, shown FROM segments
+    QUALIFY row_number() OVER (PARTITION BY scheme, segment ORDER BY n DESC, shown) = 1
+)
+SELECT user_id, t.shown AS segment_type, s.shown AS user_segment, event_date,
+       bool_or(o.segment_type IS DISTINCT FROM t.shown OR o.user_segment IS DISTINCT FROM s.shown) AS renamed
+FROM obs o
+JOIN best_types t ON t.scheme = lower(trim(o.segment_type))
+JOIN best_segments s ON s.scheme = t.scheme AND s.segment IS NOT DISTINCT FROM lower(trim(o.user_segment))
+GROUP BY user_id, t.shown, s.shown, event_date
+"""
+
 COMMON_SEGMENT_PATHS_SQL = OBSERVATIONS_CTE + """
 , steps AS (
     SELECT user_id, segment_type, user_segment, event_date FROM nb

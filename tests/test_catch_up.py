@@ -94,3 +94,50 @@ def test_empty_lists_go(spark, data_root, tmp_path, monkeypatch):
     after = jobs.segment_move_campaign(spark, f"{data_root}/sf0.001", output, RUN_DATE)
     assert after.count() and not after.where("strategy = 'Engage'").count()
     assert VersionedTable(spark, f"{output}/contacts/2022-06-01").read("lists").count() == other
+
+
+def as_table(spark, folder, as_of):
+    """{row key: users} of both results, computed from all facts loaded by the run date."""
+    counts, moves = recomputed(spark, folder, as_of)
+    return {("census", t, s, None, d): n for d, t, s, n in counts} | {("transitions", t, a, b, d): n for t, a, b, d, n in moves}
+
+
+def test_feed_leads_from_run_to_run(spark, tmp_path):
+    """Late, repeated and null segments: the feed is what differs, and applying it gives the last run's results."""
+    folder, root = str(tmp_path / "raw"), str(tmp_path / "feed")
+    add_facts(spark, folder, [(1, "A", 1, (1, 9)), (2, None, 1, (1, 9)), (1, "B", 3, (3, 9)), (1, "B", 3, (3, 9)), (2, "A", 2, (4, 9))])
+    days = [dt.date(2022, 5, d) for d in (2, 3, 4)]
+    feed = catch_up.result_change_feed(spark, folder, root, days).collect()
+    tables_by_day = [as_table(spark, folder, d) for d in days]
+    expected = [
+        (day, *key, old.get(key), new.get(key))
+        for day, old, new in zip(days[1:], tables_by_day, tables_by_day[1:])
+        for key in old.keys() | new.keys() if old.get(key) != new.get(key)
+    ]
+    assert rows(feed) == rows(expected)
+    for _ in range(2):
+        copy = VersionedTable(spark, f"{root}/copy").read().collect()
+        assert {tuple(r)[:-1]: r.users for r in copy} == tables_by_day[-1]
+        assert rows(catch_up.result_change_feed(spark, folder, root, days).collect()) == rows(feed)
+    assert len(VersionedTable(spark, f"{root}/feeds/{days[-1]}").commits()) == 1
+    add_facts(spark, folder, [(3, "A", 4, (4, 23))])
+    catch_up.result_change_feed(spark, folder, root, days)
+    copy = VersionedTable(spark, f"{root}/copy").read().collect()
+    assert {tuple(r)[:-1]: r.users for r in copy} == as_table(spark, folder, days[-1])
+
+
+def test_names_are_joined_once(spark, tmp_path):
+    """Most rows decide the spelling, ties the order of code points; null differs from an empty name."""
+    folder, root = str(tmp_path / "raw"), str(tmp_path / "names")
+    add_facts(spark, folder, [(1, "b ", 1, (1, 9)), (1, "B", 2, (2, 9)), (1, "b", 2, (2, 9)), (2, " Cc", 1, (1, 9)), (2, "cC", 2, (2, 9)),
+                              (3, None, 1, (1, 9)), (3, "", 2, (2, 9))])
+    found = catch_up.segment_name_repair(spark, folder, root, dt.date(2022, 5, 4))
+    first, second = dt.date(2022, 5, 1), dt.date(2022, 5, 2)
+    assert rows(found.collect()) == rows([
+        (1, "S", "b", first, True), (1, "S", "b", second, True), (2, "S", "Cc", first, True), (2, "S", "Cc", second, True),
+        (3, "S", None, first, False), (3, "S", "", second, False),
+    ])
+    store = VersionedTable(spark, root)
+    moves = store.read("transitions").where("after_segment <> 'Current Segment'").collect()
+    assert [(r.before_segment, r.after_segment) for r in moves] == [(None, "")]
+    assert store.read("names").where("joined_segment = 'b'").count() == 3

@@ -30,6 +30,7 @@ CASES = {
     "hot_account_share": (L.hot_account_share, S.HOT_ACCOUNT_SHARE_SQL),
     "segment_move_campaign": (runs.run_segment_move_campaign, S.SEGMENT_MOVE_CAMPAIGN_SQL),
     "export_backfill": (runs.run_export_backfill, S.EXPORT_BACKFILL_SQL),
+    "listening_around_moves": (L.listening_around_moves, S.LISTENING_AROUND_MOVES_SQL),
     "late_listens": (L.late_listens, S.LATE_LISTENS_SQL),
     "listen_redeliveries": (L.listen_redeliveries, S.LISTEN_REDELIVERIES_SQL),
     "orphan_user_references": (L.orphan_user_references, S.ORPHAN_USER_REFERENCES_SQL),

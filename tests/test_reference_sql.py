@@ -15,6 +15,7 @@ from comparing import day, duck, rows
 from segmentflow.plans import segment_reports as R
 from segmentflow.plans import segment_sql as S
 from segmentflow.plans import quality_reports as Q
+from segmentflow.plans import runs
 
 CASES = {
     "canonical_segment_log": (R.canonical_segment_log, S.CANONICAL_SEGMENT_LOG_SQL),
@@ -46,6 +47,9 @@ CASES = {
     "segment_daily_flow": (R.segment_daily_flow, S.SEGMENT_DAILY_FLOW_SQL),
     "first_entry_counts": (R.first_entry_counts, S.FIRST_ENTRY_COUNTS_SQL),
     "segment_dwell_times": (R.segment_dwell_times, S.SEGMENT_DWELL_TIMES_SQL),
+    "dwell_time_by_country": (R.dwell_time_by_country, S.DWELL_TIME_BY_COUNTRY_SQL),
+    "census_change_scores": (R.census_change_scores, S.CENSUS_CHANGE_SCORES_SQL),
+    "segment_name_repair": (runs.run_segment_name_repair, S.SEGMENT_NAME_REPAIR_SQL),
     "common_segment_paths": (R.common_segment_paths, S.COMMON_SEGMENT_PATHS_SQL),
     "winback_moves": (R.winback_moves, S.WINBACK_MOVES_SQL),
     "time_to_churn": (R.time_to_churn, S.TIME_TO_CHURN_SQL),
