@@ -213,15 +213,20 @@ def without_near_duplicates(
     A document without an id stays only if none of its group has one, and of
     rows that repeat both id and text only one stays.
     """
-    chosen = grouped(documents, id_column, text_column, shingle, threshold).select("first.key").distinct()
+    chosen = grouped(documents, id_column, text_column, shingle, threshold).select(
+        F.col("first.key").alias("chosen_key"), F.col("first.id").alias("chosen_id")
+    ).distinct()
     columns = documents.columns
     rows = documents.select(
+        F.col(id_column).alias("id"),
         F.xxhash64(id_column, F.col(text_column).cast("string")).alias("key"),
         F.struct(*(documents[c] for c in columns)).alias("row"),
     )
-    once = Window.partitionBy("key").orderBy("key")
+    # the hash alone could be that of another document too
+    same = (F.col("key") == F.col("chosen_key")) & F.col("id").eqNullSafe(F.col("chosen_id"))
+    once = Window.partitionBy("key", "id").orderBy("key")
     return (
-        rows.join(chosen, "key", "left_semi")
+        rows.join(chosen, same, "left_semi")
         .withColumn("copy", F.row_number().over(once))
         .where("copy = 1")
         .select(*(F.col(f"row.`{c}`").alias(c) for c in columns))
