@@ -150,7 +150,8 @@ def near_pairs(prints: DataFrame, threshold: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(reached), pa.array(some[places])], schema=anchors)
 
     at_home = prints.select("print").mapInArrow(homes, "anchor long, low long")
-    copied = prints.select("print").mapInArrow(copies, "anchor long, high long")
+    # Spark takes the copies for as small as the fingerprints, and would send them all to every executor
+    copied = prints.select("print").mapInArrow(copies, "anchor long, high long").hint("merge")
     return at_home.join(copied, "anchor").where(
         (F.col("low") < F.col("high")) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= threshold)
     ).select("low", "high")

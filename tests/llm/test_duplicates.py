@@ -40,6 +40,13 @@ def test_all_near_pairs_are_found(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_copies_of_fingerprints_are_not_broadcast(spark, capsys):
+    """There are over a hundred copies of each, more than Spark's driver could hold."""
+    simhash.near_pairs(spark.range(1000).withColumnRenamed("id", "print"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups(spark):
     text = " ".join(f"w{i}" for i in range(400))
     rows = [(5, text), (3, text.upper()), (9, text), (9, text), (4, "other words here"), (None, text), (7, None), (6, " \n")]
