@@ -32,7 +32,11 @@ COORDINATE_FROM = 0.4
 #: Products up to this size are exact in floating point.
 EXACT = float(1 << 53)
 
-PACKED = pa.schema([("size", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()), ("longest", pa.float64())])
+#: ``width`` is the number of bytes of a component.
+PACKED = pa.schema(
+    [("size", pa.int32()), ("ids", pa.binary()), ("width", pa.int32()), ("vectors", pa.binary()), ("longest", pa.float64())]
+)
+PACKED_TYPE = "size int, ids binary, width int, vectors binary, longest double"
 
 
 def whole_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -57,7 +61,8 @@ def pack(size: int):
         counts = np.diff(vectors.offsets.to_numpy())
         matrix = np.zeros((len(ids), width), np.int64)
         matrix[np.arange(width) < counts[:, None]] = vectors.flatten().to_numpy()
-        row = [[len(ids)], [ids.to_numpy().tobytes()], [matrix.tobytes()], [lengths.to_numpy().max()]]
+        matrix = next(m for m in map(matrix.astype, (np.int16, np.int32, np.int64)) if (m == matrix).all())
+        row = [[len(ids)], [ids.to_numpy().tobytes()], [matrix.itemsize], [matrix.tobytes()], [lengths.to_numpy().max()]]
         return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, PACKED)], schema=PACKED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,6 +79,11 @@ def pack(size: int):
     return run
 
 
+def unpacked(vectors: bytes, width: int, size: int) -> np.ndarray:
+    """The matrix of ``size`` packed vectors."""
+    return np.frombuffer(vectors, f"i{width}").astype(np.int64).reshape(size, -1)
+
+
 def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Exact inner products; a shorter vector counts as filled up with zeros."""
     width = min(vectors.shape[1], len(query))
@@ -136,14 +146,12 @@ def top_products(
     buckets = stored(
         rows.repartitionByRange(F.col("length").desc(), "id")
         .sortWithinPartitions(F.col("length").desc(), "id")
-        .mapInArrow(pack(BUCKET), "size int, ids binary, vectors binary, longest double"),
+        .mapInArrow(pack(BUCKET), PACKED_TYPE),
         "buckets",
     )
     asked = whole_vectors(vectors.where(is_query), id_column, vector_column, scale).dropDuplicates(["id"])
     queries = stored(asked, "queries")
-    blocks = queries.repartition(max(1, -(-queries.count() // BLOCK)), "id").mapInArrow(
-        pack(BLOCK), "size int, ids binary, vectors binary, longest double"
-    )
+    blocks = queries.repartition(max(1, -(-queries.count() // BLOCK)), "id").mapInArrow(pack(BLOCK), PACKED_TYPE)
     groups = max(1, min(GROUPS, buckets.count()))
     meetings = (
         buckets.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
@@ -151,11 +159,11 @@ def top_products(
             blocks.select(
                 F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"),
                 F.xxhash64("ids").alias("block"), F.col("size").alias("asked"),
-                F.col("ids").alias("own"), F.col("vectors").alias("queries"),
-            ),
+                F.col("ids").alias("own"), F.col("width").alias("own_width"), F.col("vectors").alias("queries"),
+            ).hint("merge"),  # Spark overlooks that each group has a copy, and would broadcast all of them
             "group",
         )
-        .select("block", "asked", "own", "queries", "longest", "size", "ids", "vectors")
+        .select("block", "asked", "own", "own_width", "queries", "longest", "size", "ids", "width", "vectors")
         .sortWithinPartitions("block", F.col("longest").desc())
     )
 
@@ -163,13 +171,13 @@ def top_products(
         current, best = None, []
         for batch in batches:
             for i in range(batch.num_rows):
-                block, asked, own, queries, _, size, ids, packed = (c[i].as_py() for c in batch.columns)
+                block, asked, own, own_width, queries, _, size, ids, width, vectors = (c[i].as_py() for c in batch.columns)
                 if block != current:
                     yield from found(best)
-                    questions = np.frombuffer(queries, np.int64).reshape(asked, -1)
+                    questions = unpacked(queries, own_width, asked)
                     current = block
                     best = [Best(q, v, k) for q, v in zip(np.frombuffer(own, np.int64).tolist(), questions)]
-                matrix = np.frombuffer(packed, np.int64).reshape(size, -1)
+                matrix = unpacked(vectors, width, size)
                 lengths = np.sqrt((matrix.astype(np.float64) ** 2).sum(axis=1))
                 for query in best:
                     query.search(np.frombuffer(ids, np.int64), matrix, lengths)

@@ -174,3 +174,13 @@ def test_top_products(spark):
         expected += [(q, n, i, -score) for n, (score, i) in enumerate(best, 1)]
     assert sorted(map(tuple, found.collect())) == expected
     assert top_products.top_products(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_are_not_broadcast(spark, capsys):
+    """Each group of buckets has a copy of them all, together more than Spark's driver could hold."""
+    table = spark.range(300).selectExpr("id vec_id", "array(id, 1L << id % 20, 1) embedding")
+    found = top_products.top_products(table, F.col("vec_id") % 20 == 0)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.count() == 150
