@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from comparing import RUN_DATE, rows
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -68,6 +69,13 @@ def test_next_segment_predictions_cover_value_timelines(spark, sf001):
     assert pred.where((F.col("probability") <= 0) | (F.col("probability") > 1)).count() == 0
 
 
+def test_bands_of_all_run_dates_are_not_broadcast(spark, sf001, capsys):
+    """There is one for each listener and run date, more than Spark's driver could hold."""
+    model_reports.next_segment_model(spark, sf001).explain()
+    joins = re.findall(r"(\w+Join) \[user_id#\w+, run_date#\w+\]", capsys.readouterr().out)
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_next_segment_beats_most_common_one_on_later_moves(spark, sf001):
     cut = dt.date(2022, 4, 1)
     log = segment_reports.observation_log(spark, sf001).where(F.col("segment_type") == "Value Segment")
