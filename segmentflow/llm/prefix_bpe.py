@@ -50,7 +50,8 @@ class Vocabulary:
         """``ranks_file``: one base64 token and its rank on each line."""
         self.tokens = tokens_from(ranks_file)
         self.ranks = {token: rank for rank, token in self.tokens.items()}
-        self.longest = max(map(len, self.ranks))
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
+        self.longest = max(self.lengths.values())
         #: Finds all tokens that end at each byte; bytes are looked up as the characters of Latin-1.
         self.endings = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
@@ -119,6 +120,8 @@ class Vocabulary:
         return array("i", Prefixes(self, raw).ids() if whole is None else [whole]).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
+        if word.isalpha():  # letters only, so the split pattern takes it as one piece
+            return self._encode_piece(" " + word)
         pieces = SPLIT.findall(" " + word)
         # a word of one piece is remembered as a word only
         encode = self._encode_piece if len(pieces) == 1 else self.pieces.__getitem__
@@ -156,10 +159,11 @@ class Prefixes:
         skip = max(0, len(last) - self.vocabulary.longest)
         missing = len(last) - skip - 1
         self.text += more
+        add = last.append
         # each match is a token that ends at the byte with the given number
         for end, (length, rank) in self.vocabulary.endings.iter(self.text[skip:].decode("latin-1")):
             if end == missing and beside[last[-length] << 32 | rank]:
-                last.append(rank)
+                add(rank)
                 missing += 1
         if len(last) <= len(self.text):
             raise ValueError("the vocabulary must hold all single bytes")
@@ -186,11 +190,12 @@ class Prefixes:
 
     def ids(self) -> list[int]:
         """The encoding of the whole text."""
-        last, tokens = self.last, self.vocabulary.tokens
+        last, lengths = self.last, self.vocabulary.lengths
         found, end = [], len(self.text)
         while end:
-            found.append(last[end])
-            end -= len(tokens[last[end]])
+            token = last[end]
+            found.append(token)
+            end -= lengths[token]
         found.reverse()
         return found
 
