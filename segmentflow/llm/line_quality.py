@@ -158,7 +158,8 @@ def clean_documents(documents: DataFrame, text_column: str = "text", min_words:
 
     def clean(text):
         *_, kept, _, cleaned = judge_text(text, min_words)
-        return cleaned if kept else None
+        # other white space than that of ASCII counts as a word, but is no text
+        return cleaned if kept and not cleaned.isspace() else None
 
     # Spark would run a deterministic function once for the filter and once for the result
     cleaned = F.pandas_udf(lambda texts: texts.map(clean), "string").asNondeterministic()
