@@ -47,6 +47,16 @@ def test_copies_of_fingerprints_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_grouping_shuffles_the_copies_of_fingerprints(spark, monkeypatch, capsys):
+    """Near-duplicates of a whole table are linked without broadcasting the copies."""
+    link = simhash.connected_components
+    monkeypatch.setattr(simhash, "connected_components", lambda pairs, *names: (pairs.explain(), link(pairs, *names))[1])
+    documents = spark.createDataFrame([(i, f"some words {i // 2}") for i in range(6)], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in simhash.near_duplicates(documents).collect()}
+    assert groups == {i: i // 2 * 2 for i in range(6)}
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_groups(spark):
     text = " ".join(f"w{i}" for i in range(400))
     rows = [(5, text), (3, text.upper()), (9, text), (9, text), (4, "other words here"), (None, text), (7, None), (6, " \n")]
