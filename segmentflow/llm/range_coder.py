@@ -1,16 +1,17 @@
-"""Adaptive arithmetic coding of token ids.
-
-Ids are predicted from what the same block held before: order 2 proposes the id
-that last followed the two previous ids, order 1 the one that last followed the
-previous id, and order 0 knows how large ids have been so far (vocabularies
-number frequent tokens low). How far to trust a proposal is learned for each
-count of its successes; where both orders have an opinion, their probabilities
-are mixed with a weight that moves towards the one that was right.
-
-Each block starts with empty predictions and can be decoded alone. Blocks are
-coded side by side, one column of numpy arrays each, so that a step of Python
-handles an id of every block. All arithmetic is in whole numbers: the same input
-gives the same bytes on every machine.
+"""Arithmetic coding of token ids by mixed contexts.
+
+What is known about the ids of a call is learned first and stored with them: the
+id that most often follows the last two ids (order 2), the one that most often
+follows the last id (order 1), and how frequent each id is otherwise (order 0).
+Order 2 proposes the next id, or else order 1. How far to trust the proposal
+depends on both: for each mix of how reliable the two are and whether they agree,
+it is measured how often the proposal was right. Any other id is coded by its
+frequency among those that were not proposed.
+
+Each block can be decoded alone, given what was learned. Blocks are coded side by
+side, one column of numpy arrays each, so that a step of Python handles an id of
+every block. All arithmetic is in whole numbers: the same input gives the same
+bytes on every machine.
 """
 
 from __future__ import annotations
@@ -19,49 +20,57 @@ import zlib
 
 import numpy as np
 
-#: Ids must be below this: an id's lower bits are coded in one step of at most 16 bits.
-LARGEST = 1 << 17
-#: Slots for proposals of one order in one block.
-SLOTS = 1 << 12
-PROBABILITY_BITS = 12
-ONE = 1 << PROBABILITY_BITS
-FULL = 1 << 48
-LOW = (1 << 32) - 1
-#: After so many ids the counts of id sizes are halved.
-AGE = 256
+#: Ids must be below this.
+ID_BITS = 17
+LARGEST = 1 << ID_BITS
+#: Hash values of two ids.
+PAIRS = 1 << 16
+#: A context proposes an id that has followed it so many times at least.
+LEAST = 4
+CHANCE_BITS = 12
+ONE = 1 << CHANCE_BITS
+COUNT_BITS = 20
+#: A range is kept from here to 2^16 times as much.
+SMALLEST = 1 << 46
 
 
 class Encoder:
-    """Range coder for one symbol of each block at a time; collects words of 16 bits."""
+    """Range coder for one id of each block at a time; collects words of 16 bits."""
 
     def __init__(self, blocks: int, steps: int):
         self.low = np.zeros(blocks, np.int64)
-        self.range = np.full(blocks, FULL, np.int64)
+        self.range = np.full(blocks, SMALLEST << 16, np.int64)
         self.used = np.zeros(blocks, np.int64)
-        self.words = np.zeros((blocks, 3 * steps + 4), np.int64)
-        self.all = np.arange(blocks)
-
-    def code(self, start, size, unit) -> None:
-        """Narrow each range to ``size`` units from unit ``start`` on."""
+        # an id takes CHANCE_BITS + COUNT_BITS at most
+        self.words = np.zeros((blocks, 2 * steps + 3), np.int32)
+
+    def put_word(self, some) -> None:
+        low = self.low[some]
+        self.words[some, self.used[some]] = low >> 46
+        self.low[some] = (low & SMALLEST - 1) << 16
+        self.used[some] += 1
+
+    def code(self, start, size, place, count) -> None:
+        """Narrow each range to ``size`` of ONE parts from ``start`` on, and that to ``count`` parts from ``place`` on."""
+        unit = self.range >> CHANCE_BITS
         self.low += unit * start
-        self.range = unit * size
-        small = np.nonzero(self.range <= LOW)[0]
-        if len(small):
-            low = self.low[small]
-            self.words[small, self.used[small]] = low >> 32
-            self.low[small] = (low & LOW) << 16
+        unit = unit * size >> COUNT_BITS
+        self.low += unit * place
+        self.range = unit * count
+        small = np.flatnonzero(self.range < SMALLEST)
+        while len(small):
+            self.put_word(small)
             self.range[small] <<= 16
-            self.used[small] += 1
+            small = small[self.range[small] < SMALLEST]
 
     def finish(self) -> list[bytes]:
-        for _ in range(3):
-            self.words[self.all, self.used] = self.low >> 32
-            self.low = (self.low & LOW) << 16
-            self.used += 1
+        # the next number that ends in zeros is still in the range, and zeros needn't be written
+        self.low += SMALLEST - 1
+        self.put_word(np.arange(len(self.low)))
         # a word over 16 bits carries into the one before
         for at in range(int(self.used.max()) - 1, 0, -1):
             self.words[:, at - 1] += self.words[:, at] >> 16
-        words = (self.words & 0xFFFF).astype("<u2")
+        words = self.words.astype("<u2")
         return [words[i, :n].tobytes() for i, n in enumerate(self.used.tolist())]
 
 
@@ -69,130 +78,139 @@ class Decoder:
     """Reads back what :class:`Encoder` wrote."""
 
     def __init__(self, payloads: list[bytes]):
-        longest = max(map(len, payloads)) // 2
-        self.words = np.zeros((len(payloads), longest + 4), np.int64)
+        words = np.zeros((len(payloads), max(map(len, payloads)) // 2 + 6), np.int64)
         for i, payload in enumerate(payloads):
-            self.words[i, : len(payload) // 2] = np.frombuffer(payload, "<u2")
-        self.value = self.words[:, 0] << 32 | self.words[:, 1] << 16 | self.words[:, 2]
-        self.range = np.full(len(payloads), FULL, np.int64)
-        self.used = np.full(len(payloads), 3, np.int64)
-        self.last = self.words.shape[1] - 1
-
-    def code(self, start, size, unit) -> None:
-        self.value -= unit * start
-        self.range = unit * size
-        small = np.nonzero(self.range <= LOW)[0]
-        if len(small):
-            self.value[small] = self.value[small] << 16 | self.words[small, np.minimum(self.used[small], self.last)]
-            self.range[small] <<= 16
+            words[i, : len(payload) // 2] = np.frombuffer(payload, "<u2")
+        self.value = words[:, 0] << 46 | words[:, 1] << 30 | words[:, 2] << 14 | words[:, 3] >> 2
+        # 62 bits are read, so the next 16 begin with the last two of a word
+        self.words = ((words[:, 3:-1] & 3) << 14 | words[:, 4:] >> 2).astype(np.int32)
+        self.range = np.full(len(payloads), SMALLEST << 16, np.int64)
+        self.unit = self.range
+        self.used = np.zeros(len(payloads), np.int64)
+
+    def look(self, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each block's next id is the proposed one, and the place in the range that is left."""
+        unit = self.range >> CHANCE_BITS
+        start = unit * chance
+        hit = self.value < start
+        self.value -= np.where(hit, 0, start)
+        self.unit = unit * np.where(hit, chance, ONE - chance) >> COUNT_BITS
+        return hit, np.where(hit, 0, self.value // self.unit)
+
+    def take(self, place: np.ndarray, count: np.ndarray) -> None:
+        self.value -= self.unit * place
+        self.range = self.unit * count
+        small = np.flatnonzero(self.range < SMALLEST)
+        while len(small):
+            self.value[small] = self.value[small] << 16 | self.words[small, self.used[small]]
             self.used[small] += 1
+            self.range[small] <<= 16
+            small = small[self.range[small] < SMALLEST]
+
+
+def learn(contexts: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
+    """For each context the id that most often follows it, times 8, plus how reliably it does (1 to 7); 0 for none."""
+    keys = np.sort((contexts << ID_BITS | ids).ravel())
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    counts, keys = np.diff(first, append=len(keys)), keys[first]
+    contexts = keys >> ID_BITS
+    first = np.flatnonzero(np.diff(contexts, prepend=-1))
+    best = np.maximum.reduceat(counts << ID_BITS | keys & LARGEST - 1, first)
+    hits = best >> ID_BITS
+    table = np.zeros(size, np.int32)
+    reliable = 1 + 6 * hits // np.add.reduceat(counts, first)
+    table[contexts[first]] = np.where(hits >= LEAST, (best & LARGEST - 1) << 3 | reliable, 0)
+    return table
+
+
+def pair(last: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    return last * 40503 + previous * 210077 >> 3 & PAIRS - 1
+
+
+class Model:
+    """What is known about ids, which are numbered from the most frequent on."""
+
+    def __init__(self, names, order1, order2, chances=None, counts=None):
+        self.names, self.order1, self.order2, self.chances, self.counts = names, order1, order2, chances, counts
+
+    def propose(self, last: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next id by the last two, and what both orders think of it. Without a proposal it is the most frequent id."""
+        one, two = self.order1[last], self.order2[pair(last, previous)]
+        return np.where(two, two, one) >> 3, (two & 7) << 4 | (one & 7) << 1 | ((one ^ two) < 8)
+
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each id's part of the range begins and how large it is; last the whole range, for what was proposed."""
+        counts = np.append(self.counts, 1 << COUNT_BITS).astype(np.int64)
+        places = np.cumsum(counts) - counts
+        places[-1] = 0
+        return places, counts
+
+    def pack(self) -> bytes:
+        parts = [np.asarray(p, "<i4") for p in (self.names, self.order1, self.order2, self.chances, self.counts)]
+        # bytes of the same weight are alike
+        return zlib.compress(np.concatenate(parts).view(np.uint8).reshape(-1, 4).T.tobytes())
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Model:
+        numbers = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+        n = (len(numbers) - PAIRS - 128) // 3
+        return cls(*np.split(numbers, np.cumsum([n, n, PAIRS, 128])))
 
 
-class Predictions:
-    """What a number of blocks have learned about their ids, and how the next id is coded by it."""
-
-    def __init__(self, blocks: int):
-        self.all = np.arange(blocks)
-        self.slots = self.all * SLOTS
-        self.proposals = [np.zeros(blocks * SLOTS, np.int32) for _ in range(2)]  # id * 8 + successes, 0 for none
-        self.trust = [np.full(blocks * 8, ONE // 2, np.int32) for _ in range(2)]
-        self.weight = np.full(blocks, 128, np.int64)
-        self.sizes = np.ones((blocks, 18), np.int64)
-        self.before = np.zeros((2, blocks), np.int64)
-        self.seen = 0
-
-    def step(self, coder: Encoder | Decoder, ids: np.ndarray | None) -> np.ndarray:
-        """Code one id of each block; without ``ids`` they are decoded. Returns the ids."""
-        reading = ids is None
-        last, previous = self.before
-        at1 = self.slots + ((last * 40503 >> 4) & SLOTS - 1)
-        at2 = self.slots + ((last * 40503 + previous * 30011 >> 3) & SLOTS - 1)
-        order1, order2 = self.proposals[0][at1], self.proposals[1][at2]
-        id1, id2 = order1 >> 3, order2 >> 3
-        in1, in2 = self.all * 8 + (order1 & 7), self.all * 8 + (order2 & 7)
-        trust1, trust2 = self.trust[0][in1], self.trust[1][in2]
-
-        # is it what order 2 proposes? Order 1 has a say if it proposes the same
-        agree = id1 == id2
-        mixed = (self.weight * trust2 + (256 - self.weight) * trust1) >> 8
-        chance = np.where(order2 == 0, 0, np.where(agree, mixed, trust2))
-        hit2 = self._decide(coder, chance, None if reading else (ids == id2) & (order2 > 0))
-        # if not, is it what order 1 proposes?
-        chance = np.where(hit2 | (order1 == 0) | agree & (order2 > 0), 0, trust1)
-        hit1 = self._decide(coder, chance, None if reading else (ids == id1) & (chance > 0))
-        rest = np.nonzero(~(hit1 | hit2))[0]
-        found = np.where(hit2, id2, id1).astype(np.int64)
-        if len(rest):
-            found[rest] = self._decide_id(coder, rest, None if reading else ids[rest])
-
-        right1, right2 = found == id1, found == id2
-        self.trust[0][in1] += np.where(right1, ONE - 32 - trust1, 32 - trust1) >> 4
-        self.trust[1][in2] += np.where(right2, ONE - 32 - trust2, 32 - trust2) >> 4
-        closer = np.where(right2, trust2 - trust1, trust1 - trust2)
-        self.weight += np.where(agree & (order2 > 0), np.sign(closer), 0)
-        np.clip(self.weight, 16, 240, out=self.weight)
-        new = found << 3 | 1
-        self.proposals[0][at1] = np.where(right1 & (order1 > 0), order1 + ((order1 & 7) < 7), new)
-        self.proposals[1][at2] = np.where(right2 & (order2 > 0), order2 + ((order2 & 7) < 7), new)
-        self.before = np.stack([found, last])
-        self.seen += 1
-        if self.seen % AGE == 0:
-            self.sizes = (self.sizes + 1) >> 1
-        return found
-
-    @staticmethod
-    def _decide(coder: Encoder | Decoder, chance: np.ndarray, answer: np.ndarray | None) -> np.ndarray:
-        """Code yes or no, yes with ``chance``; a chance of 0 means no and costs nothing."""
-        unit = coder.range >> PROBABILITY_BITS
-        if answer is None:
-            answer = coder.value < unit * chance
-        coder.code(np.where(answer, 0, chance), np.where(answer, chance, ONE - chance), unit)
-        return answer
-
-    def _decide_id(self, coder: Encoder | Decoder, rest: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        """Code an id by its number of bits, as often as seen so far, and then those bits."""
-        ends = self.sizes[rest].cumsum(axis=1)
-        unit = coder.range.copy()
-        unit[rest] //= ends[:, -1]
-        if ids is None:
-            place = coder.value[rest] // unit[rest]
-            bits = np.minimum((ends <= place[:, None]).sum(axis=1), 17)
-        else:
-            bits = np.frexp(ids.astype(np.float64))[1].astype(np.int64)
-        start, size = np.zeros(len(unit), np.int64), np.ones(len(unit), np.int64)
-        counts = self.sizes[rest, bits]
-        start[rest], size[rest] = ends[np.arange(len(rest)), bits] - counts, counts
-        coder.code(start, size, unit)
-        self.sizes[rest, bits] += 8
-
-        lower = np.maximum(bits - 1, 0)
-        first = np.where(bits > 0, 1 << lower, 0)
-        unit = coder.range.copy()
-        unit[rest] >>= lower
-        start[rest] = coder.value[rest] // unit[rest] if ids is None else ids - first
-        size[:] = 1
-        coder.code(start, size, unit)
-        return first + start[rest]
+def sealed(data: bytes) -> bytes:
+    return zlib.crc32(data).to_bytes(4, "little") + data
 
 
 def encode_blocks(ids: np.ndarray, blocks: int) -> list[bytes]:
-    """Cut ``ids`` into ``blocks`` of equal length, the last filled up with zeros, and encode each."""
+    """What was learned about ``ids``, and then ``blocks`` parts of equal length, the last filled up."""
     if len(ids) and not 0 <= ids.min() <= ids.max() < LARGEST:
         raise ValueError(f"ids must be from 0 to {LARGEST - 1}")
+    seen = np.bincount(ids)
+    names = np.argsort(-seen, kind="stable")[: np.count_nonzero(seen)]
+    numbers = np.zeros(len(seen), np.int64)
+    numbers[names] = np.arange(len(names))
     steps = -(-len(ids) // blocks)
-    columns = np.zeros(blocks * steps, np.int64)
-    columns[: len(ids)] = ids
-    columns = np.ascontiguousarray(columns.reshape(blocks, steps).T)
-    coder, predictions = Encoder(blocks, steps), Predictions(blocks)
-    for column in columns:
-        predictions.step(coder, column)
-    return [zlib.crc32(payload).to_bytes(4, "little") + payload for payload in coder.finish()]
-
-
-def decode_blocks(blocks: list[bytes], steps: int) -> np.ndarray:
-    """The ids of some blocks of ``steps`` ids each, one after the other."""
-    payloads = [block[4:] for block in blocks]
-    if any(zlib.crc32(p) != int.from_bytes(b[:4], "little") for b, p in zip(blocks, payloads)):
+    filled = np.zeros(blocks * steps, np.int64)
+    filled[: len(ids)] = numbers[ids]
+    # two rows of zeros stand before the first ids
+    rows = np.zeros((steps + 2, blocks), np.int64)
+    rows[2:] = filled.reshape(blocks, steps).T
+    last, previous, rows = rows[1:-1], rows[:-2], rows[2:]
+    model = Model(names, learn(last, rows, len(names)), learn(pair(last, previous), rows, PAIRS))
+
+    # twice the opinion, plus one if the proposal is right
+    cases = np.zeros(rows.shape, np.uint8)
+    for i, row in enumerate(rows):
+        proposal, opinions = model.propose(last[i], previous[i])
+        cases[i] = opinions << 1 | (proposal == row)
+    misses, hits = np.bincount(cases.ravel(), minlength=256).reshape(-1, 2).T
+    model.chances = np.clip(hits * ONE // np.maximum(hits + misses, 1), 1, ONE - 1)
+    others = np.bincount(rows[cases & 1 == 0], minlength=len(names))
+    model.counts = others * ((1 << COUNT_BITS) - len(names)) // max(1, others.sum()) + (others > 0)
+    model.counts[0] += (1 << COUNT_BITS) - model.counts.sum()
+
+    coder, (places, counts) = Encoder(blocks, steps), model.shares()
+    starts = np.stack([model.chances, np.zeros_like(model.chances)], axis=1).ravel()
+    sizes = np.stack([ONE - model.chances, model.chances], axis=1).ravel()
+    for row, case in zip(rows, cases):
+        other = np.where(case & 1, len(names), row)
+        coder.code(starts[case], sizes[case], places[other], counts[other])
+    return [sealed(part) for part in (model.pack(), *coder.finish())]
+
+
+def decode_blocks(parts: list[bytes], steps: int) -> np.ndarray:
+    """The ids of some blocks of ``steps`` ids each, one after the other; first comes what was learned about them."""
+    if any(sealed(part[4:]) != part for part in parts):
         raise ValueError("a block has changed since it was written")
-    coder, predictions = Decoder(payloads), Predictions(len(blocks))
-    return np.stack([predictions.step(coder, None) for _ in range(steps)], axis=1).ravel()
+    model, blocks = Model.unpack(parts[0][4:]), len(parts) - 1
+    chances, (places, counts) = model.chances.astype(np.int64), model.shares()
+    at = np.repeat(np.arange(len(model.names)), model.counts)
+    coder = Decoder([part[4:] for part in parts[1:]])
+    rows = np.zeros((steps + 2, blocks), np.int64)
+    for i in range(2, steps + 2):
+        proposal, opinion = model.propose(rows[i - 1], rows[i - 2])
+        hit, place = coder.look(chances[opinion])
+        other = np.where(hit, len(model.names), at[place])
+        rows[i] = np.where(hit, proposal, other)
+        coder.take(places[other], counts[other])
+    return model.names[rows[2:]].T.ravel()

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -65,6 +66,26 @@ def test_blocks_come_back(count, blocks):
         range_coder.decode_blocks([coded[0][:-1] + bytes([coded[0][-1] ^ 1])], 1)
 
 
+def test_words_are_encoded_once(monkeypatch):
+    """The ids are those of whole texts, though a word goes to the tokenizer once, whatever marks follow it."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), "rb") as file:
+        words = token_files.Words(file.read())
+    whole, given = words.encode_whole, []
+    monkeypatch.setattr(words, "encode_whole", lambda texts: (given.extend(texts), whole(texts))[1])
+    words.encode(pa.array(["a na\u00efve2 na\u00efve2, na\u00efve2. na\u00efve2?!"] * 9))
+    assert " ".join(given).count("na\u00efve2") == 1
+    chance = random.Random(7)
+    texts = ["".join(chance.choice(" aeiothns'sB.\n\t,;\u00df\u6f220\u00b2?!:") for _ in range(chance.randint(0, 25))) for _ in range(3000)]
+    for text, ids in zip([*TEXTS, *texts], words.encode(pa.array([*TEXTS, *texts]))):
+        assert ids.tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_coded_ids_are_small():
+    """Ids that follow from the one before take under 4 bits, though no block holds any of them twice."""
+    ids = np.random.default_rng(1).permutation(2000)[np.arange(64_000) % 2000]
+    assert sum(map(len, range_coder.encode_blocks(ids, 64))) < len(ids) / 2
+
+
 def test_files(spark, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
