@@ -129,7 +129,7 @@ class VersionedTable:
         head = self.current()
         return list((head["meta"].get("_additions") or {}).get(part, [])) if head else []
 
-    def append(self, version: int, part: str, df: DataFrame) -> DataFrame:
+    def append(self, version: int, part: str, df: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a part that only grows; returns the added rows read back.
 
         Whenever ``FOLD`` folders of one size class have come together, they are
@@ -137,13 +137,13 @@ class VersionedTable:
         few folders are read, and a row is rewritten only as often as the
         logarithm of that number.
         """
-        added = self.write_part(version, part, df)
+        added = self.write_part(version, part, df, sort_by=sort_by)
         folders = [*self._additions(part), [f"{self._folder(version)}/{part}", 0]]
         while len(same := [f for f in folders if f[1] == folders[-1][1]]) >= self.FOLD:
             size = same[0][1] + 1
             whole = self.spark.read.schema(added.schema).parquet(*(f"{self.root}/{folder}" for folder, _ in same))
             # few files of a good size instead of one for each that was read
-            self.write_part(version, f"{part}_{size}", whole.hint("rebalance"))
+            self.write_part(version, f"{part}_{size}", whole.hint("rebalance"), sort_by=sort_by)
             folders = [f for f in folders if f not in same] + [[f"{self._folder(version)}/{part}_{size}", size]]
         self._added[part] = folders
         return added
@@ -156,14 +156,19 @@ class VersionedTable:
         head = self.current()
         return (head["version"] if head else 0) + 1
 
-    def write_part(self, version: int, part: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_part(self, version: int, part: str, df: DataFrame, partition_by: Sequence[str] = (),
+                   sort_by: Sequence[str] = ()) -> DataFrame:
         """Write one part of an uncommitted version and return it read back,
         which also cuts the lineage of whatever produced it.
 
+        Each file is sorted by ``sort_by``, so a reader that filters on these
+        columns skips the rest of the file.
+
         Each attempt writes into a folder of its own, so nothing written
         before (by a stopped run, say) is ever overwritten or deleted.
         """
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self._part_path(version, part))
+        rows = df.sortWithinPartitions(*sort_by) if sort_by else df
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(self._part_path(version, part))
         return self.read_version(version, part)
 
     def record(self, version: int, meta: dict | None = None) -> int:

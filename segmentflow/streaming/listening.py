@@ -33,6 +33,7 @@ SEEN_SCHEMA = T.StructType(
         T.StructField("seconds", T.IntegerType()),
         T.StructField("device", T.StringType()),
         T.StructField("arrived_at", T.TimestampNTZType()),
+        T.StructField("activity_date", T.DateType()),
     ]
 )
 
@@ -46,6 +47,9 @@ ACTIVITY_SCHEMA = T.StructType(
     ]
 )
 
+#: Loads and profiles need a few weeks of the stored rows; sorted files let them skip the others.
+BY_DAY = ("activity_date",)
+
 PROFILE_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -65,6 +69,19 @@ def _store(spark: SparkSession, root: str) -> VersionedTable:
     )
 
 
+def stored_on_days_of(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Stored listens from the first to the last day on which a listen of ``batch`` started.
+
+    Copies of a listen and the other listens of its user's day share its day, so a
+    load needs no others. Parquet skips dates but not timestamps without a zone,
+    hence the stored date. Listens without one are always kept.
+    """
+    day = F.to_date("started_at")
+    first, last = batch.agg(F.min(day), F.max(day)).first()
+    stored = F.col("activity_date")
+    return seen.where(stored.isNull() | stored.between(F.lit(first), F.lit(last)))
+
+
 def apply_listens(spark: SparkSession, root: str, batch: DataFrame, meta: dict,
                   accounts: DataFrame | None = None, as_of: dt.date | None = None) -> int:
     """Add a batch of raw listens to the stored totals; returns the version.
@@ -73,25 +90,22 @@ def apply_listens(spark: SparkSession, root: str, batch: DataFrame, meta: dict,
     """
     store = _store(spark, root)
     version = store.next_version()
-    fresh = unique_listens(batch).select(*SEEN_SCHEMA.fieldNames())
+    fresh = unique_listens(batch).withColumn("activity_date", F.to_date("started_at")).select(*SEEN_SCHEMA.fieldNames())
     seen = store.read_all("seen_add")
     if seen is not None:
-        new = store.append(version, "seen_add", fresh.join(seen, same_listen(fresh, seen), "left_anti"))
-        touched = (
-            new.where(F.col("user_id").isNotNull())
-            .select("user_id", F.to_date("started_at").alias("activity_date"))
-            .distinct()
-        )
-        all_seen = seen.unionByName(new)
-        recomputed = daily_activity(
-            all_seen.join(touched, (all_seen["user_id"] == touched["user_id"])
-                          & (F.to_date(all_seen["started_at"]) == touched["activity_date"]), "left_semi")
-        )
-        kept = store.read("activity").join(touched, ["user_id", "activity_date"], "left_anti")
-        activity = store.write_part(version, "activity", kept.unionByName(recomputed))
+        seen = stored_on_days_of(batch, seen)
+        unseen = fresh.join(seen, same_listen(fresh, seen), "left_anti")
+        new = store.append(version, "seen_add", unseen, sort_by=BY_DAY)
+        totals = store.read("activity")
+        touched = new.where(F.col("user_id").isNotNull()).select("user_id", "activity_date").distinct()
+        earlier = seen.join(touched, (seen["user_id"] == touched["user_id"])
+                            & (F.to_date(seen["started_at"]) == touched["activity_date"]), "left_semi")
+        recomputed = daily_activity(earlier.unionByName(new.where(F.col("activity_date").isNotNull())))
+        kept = totals.join(touched, ["user_id", "activity_date"], "left_anti")
+        activity = store.write_part(version, "activity", kept.unionByName(recomputed), sort_by=BY_DAY)
     else:
-        new = store.append(version, "seen_add", fresh)
-        activity = store.write_part(version, "activity", daily_activity(new))
+        new = store.append(version, "seen_add", fresh, sort_by=BY_DAY)
+        activity = store.write_part(version, "activity", daily_activity(new), sort_by=BY_DAY)
     if accounts is not None and as_of is not None:
         profile = segmentation.activity_profiles(activity, accounts, as_of).select(*PROFILE_SCHEMA.fieldNames())
         store.write_part(version, "profile", profile)
