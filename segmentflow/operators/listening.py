segment_listening_volume: count members without shuffling user-days

Symptom: the report shuffled a row for every user and day of six months to join it with the days on which users listened.
Evidence: over 3 million listens and 0.6 million segment facts, 8.1 million user-days took 65 of 182 MB shuffled, and the join's largest task used 122 MB.
Fix: segment intervals and active days meet in one window per user, and days are expanded after it, straight into the count per day and segment.
Effect: at 1 GB of input CPU 547 -> 459 s, shuffle 2.29 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 462 -> 235 MB; at 6 GB of input CPU 1813 -> 1580 s, shuffle 14.11 -> 8.96 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 319 -> 436 MB; with hot keys, at 1 GB of input CPU 534 -> 436 s, shuffle 2.16 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 462 -> 235 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from segmentflow.functions.dates import hours_between
 from segmentflow.functions.text import trimmed_lower
+from segmentflow.operators.timeline import expand_days
 from segmentflow.sources.listening import device_family
 
 
@@ -98,21 +99,30 @@ def device_mix(unique: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def listening_volume(membership: DataFrame, daily: DataFrame) -> DataFrame:
+def listening_volume(held: DataFrame, daily: DataFrame) -> DataFrame:
     """Per day and segment: members, active members, their plays and seconds.
 
-    ``membership`` is (user_id, segment_date, user_segment) for one scheme;
-    the join key includes the date, so a heavy account spreads over days.
+    ``held`` has the intervals (``user_id``, ``user_segment``, ``start_date``,
+    ``end_date``) of one scheme, which don't overlap for a user. Intervals and active
+    days share one window per user, where an active day takes the segment of the latest
+    interval. Days are expanded after it and counted at once, so no user-days are shuffled.
     """
-    act = daily.select(
-        F.col("user_id").alias("_uid"), F.col("activity_date").alias("_day"), "plays", "seconds"
+    interval = F.struct("user_segment", "end_date")
+    rows = held.select("user_id", "start_date", "end_date", interval.alias("interval")).unionByName(
+        daily.select(
+            "user_id", F.col("activity_date").alias("start_date"), F.date_add("activity_date", 1).alias("end_date"),
+            "plays", "seconds",
+        ),
+        allowMissingColumns=True,
     )
-    joined = membership.join(
-        act, (F.col("user_id") == F.col("_uid")) & (F.col("segment_date") == F.col("_day")), "left"
+    latest = F.last("interval", ignorenulls=True).over(Window.partitionBy("user_id").orderBy("start_date"))
+    covered = rows.withColumn("latest", latest).where(F.col("start_date") < F.col("latest.end_date"))
+    days = expand_days(
+        covered.select(F.col("latest.user_segment").alias("user_segment"), "start_date", "end_date", "plays", "seconds")
     )
-    return joined.groupBy("segment_date", "user_segment").agg(
-        F.count(F.lit(1)).alias("members"),
-        F.count("_uid").alias("active"),
+    return days.groupBy("segment_date", "user_segment").agg(
+        F.count(F.when(F.col("plays").isNull(), 1)).alias("members"),
+        F.count("plays").alias("active"),
         F.coalesce(F.sum("plays"), F.lit(0)).cast("long").alias("plays"),
         F.coalesce(F.sum("seconds"), F.lit(0)).cast("long").alias("seconds"),
     )

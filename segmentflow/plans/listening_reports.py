@@ -180,10 +180,9 @@ def segment_listening_volume(spark: SparkSession, folder: str, as_of: dt.date) -
     """Daily listening by the Value Segment held that day, from the first of the full months to the run date."""
     start, end = _months_before(as_of)[0], as_of
     log = observation_log(spark, folder).where(F.col("segment_type") == F.lit(VALUE_SCHEME))
-    iv = timeline.clip_interval(timeline.intervals(log, as_of), start, end)
-    membership = timeline.expand_days(iv).select("user_id", "segment_date", "user_segment")
+    held = timeline.clip_interval(timeline.intervals(log, as_of), start, end)
     daily = daily_activity(_unique(spark, folder, start, end))
-    return listening.listening_volume(membership, daily)
+    return listening.listening_volume(held, daily)
 
 
 @dated
