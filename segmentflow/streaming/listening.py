@@ -69,15 +69,19 @@ def _store(spark: SparkSession, root: str) -> VersionedTable:
     )
 
 
-def stored_on_days_of(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Stored listens from the first to the last day on which a listen of ``batch`` started.
+def days_of(batch: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """First and last day on which a listen of ``batch`` started."""
+    day = F.to_date("started_at")
+    return tuple(batch.agg(F.min(day), F.max(day)).first())
+
+
+def stored_on_days(seen: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Stored listens from the ``first`` to the ``last`` day of a load's listens.
 
     Copies of a listen and the other listens of its user's day share its day, so a
     load needs no others. Parquet skips dates but not timestamps without a zone,
     hence the stored date. Listens without one are always kept.
     """
-    day = F.to_date("started_at")
-    first, last = batch.agg(F.min(day), F.max(day)).first()
     stored = F.col("activity_date")
     return seen.where(stored.isNull() | stored.between(F.lit(first), F.lit(last)))
 
@@ -93,11 +97,18 @@ def apply_listens(spark: SparkSession, root: str, batch: DataFrame, meta: dict,
     fresh = unique_listens(batch).withColumn("activity_date", F.to_date("started_at")).select(*SEEN_SCHEMA.fieldNames())
     seen = store.read_all("seen_add")
     if seen is not None:
-        seen = stored_on_days_of(batch, seen)
+        first, last = days_of(batch)
+        seen = stored_on_days(seen, first, last)
         unseen = fresh.join(seen, same_listen(fresh, seen), "left_anti")
         new = store.append(version, "seen_add", unseen, sort_by=BY_DAY)
         totals = store.read("activity")
-        touched = new.where(F.col("user_id").isNotNull()).select("user_id", "activity_date").distinct()
+        # listens of later days have no stored ones beside them
+        stored_to = totals.where(F.col("activity_date").between(F.lit(first), F.lit(last))).agg(F.max("activity_date")).first()[0]
+        touched = (
+            new.where(F.col("user_id").isNotNull() & (F.col("activity_date") <= F.lit(stored_to)))
+            .select("user_id", "activity_date")
+            .distinct()
+        )
         earlier = seen.join(touched, (seen["user_id"] == touched["user_id"])
                             & (F.to_date(seen["started_at"]) == touched["activity_date"]), "left_semi")
         recomputed = daily_activity(earlier.unionByName(new.where(F.col("activity_date").isNotNull())))

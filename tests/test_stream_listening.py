@@ -50,10 +50,10 @@ def test_a_load_reads_stored_listens_of_its_days_only(spark, tmp_path):
     for n, load in enumerate((first, second)):
         listening.apply_listens(spark, str(tmp_path), load, {"batch_id": n})
     seen = listening._store(spark, str(tmp_path)).read_all("seen_add")
-    near = listening.stored_on_days_of(third, seen)
+    near = listening.stored_on_days(seen, *listening.days_of(third))
     assert sorted(r.listen_id for r in near.collect()) == [4, 5, 6]
     # the filter reaches the files, whose rows are sorted by day
     assert "GreaterThanOrEqual(activity_date,2022-02-20)" in near._jdf.queryExecution().executedPlan().toString()
     # listens stored without a day are compared with every load
     undated = seen.withColumn("activity_date", F.lit(None).cast("date"))
-    assert listening.stored_on_days_of(third, undated).count() == seen.count()
+    assert listening.stored_on_days(undated, *listening.days_of(third)).count() == seen.count()
